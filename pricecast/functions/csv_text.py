@@ -52,6 +52,7 @@ def field_positions(names: Column) -> Column:
     return F.struct(*positions)
 
 
-def pick_fields(fields: Column, positions: Column) -> dict[str, Column]:
-    """The text of each of ``LINE_COLUMNS`` in a split line; null where it is empty or absent."""
-    return {n: F.nullif(unquote(F.get(fields, positions[n])), F.lit("")) for n in LINE_COLUMNS}
+def pick_fields(fields: Column, positions: Column) -> Column:
+    """A struct with the text of each of ``LINE_COLUMNS``; null where it is empty or absent."""
+    texts = {name: unquote(F.get(fields, positions[name])) for name in LINE_COLUMNS}
+    return F.struct(*[F.nullif(text, F.lit("")).alias(name) for name, text in texts.items()])

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from pricecast.functions.prices import PRICES, is_finite
 from pricecast.operators.daily import with_direction
 from pricecast.operators.neighbors.cells import K, Search
-from pricecast.operators.neighbors.join import knn_join, neighbor_rows, pair_distances
+from pricecast.operators.neighbors.join import (
+    knn_join,
+    neighbor_rows,
+    other_neighbors,
+    pair_distances,
+)
 from pricecast.operators.series import WINDOW_LENGTH
 from pricecast.operators.splits import is_test, is_train
 from pricecast.operators.windows import labelled_windows, usable_windows

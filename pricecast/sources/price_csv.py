@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions import csv_text
+from pricecast.functions.arrays import computed_here
 from pricecast.functions.parsing import FIELDS
 from pricecast.operators.skew import salted_join
 from pricecast.sources.workspace import checkpoint
@@ -91,7 +92,7 @@ def _scan_text(spark: SparkSession, folder: str) -> DataFrame:
 def _read_header(files: DataFrame) -> DataFrame:
     names = F.col("header")
     return (
-        files.withColumn("header", csv_text.header_names(names))
+        files.withColumn("header", computed_here(csv_text.header_names(names)))
         .withColumn("bad_columns", csv_text.bad_columns(names))
         .withColumn("positions", csv_text.field_positions(names))
         .drop("header")
@@ -99,8 +100,10 @@ def _read_header(files: DataFrame) -> DataFrame:
 
 
 def _read_fields(lines: DataFrame) -> DataFrame:
+    picked = csv_text.pick_fields(F.col("fields"), F.col("positions"))
     return (
         lines.withColumn("fields", csv_text.split_fields(F.col("line")))
-        .withColumns(csv_text.pick_fields(F.col("fields"), F.col("positions")))
+        .withColumn("fields", computed_here(picked))
+        .select("*", "fields.*")
         .drop("fields", "positions")
     )

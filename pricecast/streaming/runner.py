@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricecast.sources.tables import Table
+from pricecast.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,8 @@ def write_batches(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Counting also runs a replayed batch in full, which Spark needs to commit its state.
-        try:
-            if batch.persist().count():
-                store(batch, number)
-        finally:
-            batch.unpersist()
+        # Runs the batch once and in full, even on a replay: Spark needs that to commit its state.
+        store(checkpoint(batch), number)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
