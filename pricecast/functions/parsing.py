@@ -27,16 +27,27 @@ def parse_trade_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
+def is_price(text: Column) -> Column:
+    """True for a decimal or scientific number that is finite as a double."""
+    # Text that runs from a digit 1-9 to a digit leaves the cast no room for leniency.
+    plain = (text >= "1") & (text < ":") & text.substr(-1, 1).between("0", "9")
+    return (plain | text.rlike(PRICE_PATTERN)) & (F.abs(text.try_cast("double")) < math.inf)
+
+
 def parse_price(text: Column) -> Column:
-    """A decimal or scientific number; null unless it is finite as a double."""
-    number = F.when(text.rlike(PRICE_PATTERN), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    """The price in a text; null unless it is valid."""
+    return F.when(is_price(text), text.try_cast("double"))
 
 
 def parse_field(name: str) -> Column:
     return parse_trade_date(F.col(name)) if name == "date" else parse_price(F.col(name))
 
 
+def is_valid(name: str) -> Column:
+    text = F.col(name)
+    return parse_trade_date(text).isNotNull() if name == "date" else text.isNotNull() & is_price(text)
+
+
 def is_missing(name: str) -> Column:
     """True for a null or blank field, and for a price written as NaN."""
     text = F.trim(F.coalesce(name, F.lit("")))
@@ -45,4 +56,4 @@ def is_missing(name: str) -> Column:
 
 def is_malformed(*names: str) -> Column:
     """True if any of the text fields is neither valid nor missing."""
-    return reduce(or_, (parse_field(name).isNull() & ~is_missing(name) for name in names))
+    return reduce(or_, (~is_valid(name) & ~is_missing(name) for name in names))

@@ -17,18 +17,32 @@ from pricecast.validation import require_counts
 STATES = ("forget_gate", "input_gate", "candidate", "output_gate", "cell", "hidden")
 
 
-def forecast(model: np.ndarray, x: Column | str = "x", skip_first: bool = True) -> Column:
-    """One model's forecast for a window; null for a null window."""
-    return _per_window(lambda batch: cell.predict(model, batch, skip_first), "double", x)
+def forecast(model: np.ndarray, skip_first: bool = True) -> Column:
+    """One model's forecast for the window ``x``."""
+    return _per_window(lambda batch: cell.predict(model, batch, skip_first), "double")
 
 
-def encoding(model: np.ndarray, x: Column | str = "x") -> Column:
-    """The hidden state after a window's last step."""
-    return _per_window(lambda batch: cell.forward(model, batch).hidden[-1].T, "array<double>", x)
+def chosen_forecast(models: Sequence[np.ndarray], choice: Column) -> Column:
+    """The forecast of the model at position ``choice``. Where that is null, ``x`` is not read."""
 
+    @F.arrow_udf("double")
+    def lstm(windows: pa.Array, choices: pa.Array) -> pa.Array:
+        choices, forecasts = choices.fill_null(-1).to_numpy(), np.zeros(len(windows))
+        for place in np.unique(choices[choices >= 0]):
+            chosen = choices == place
+            forecasts[chosen] = cell.predict(models[place], to_matrix(windows.filter(chosen)))
+        return pa.array(forecasts, mask=choices < 0)
 
-def forecast_path(model: np.ndarray, steps: int, x: Column | str = "x") -> Column:
-    """The next ``steps`` values, each forecast from a window that includes the earlier ones."""
+    return lstm("x", choice.cast("int"))
+
+
+def encoding(model: np.ndarray) -> Column:
+    """The hidden state after the last step of the window ``x``."""
+    return _per_window(lambda batch: cell.forward(model, batch).hidden[-1].T, "array<double>")
+
+
+def forecast_path(model: np.ndarray, steps: int) -> Column:
+    """The ``steps`` values after ``x``, each forecast from a window that has the earlier ones."""
     require_counts(steps=steps)
 
     def roll(batch: np.ndarray) -> np.ndarray:
@@ -36,7 +50,7 @@ def forecast_path(model: np.ndarray, steps: int, x: Column | str = "x") -> Colum
             batch = np.column_stack([batch, cell.predict(model, batch[:, step:])])
         return batch[:, -steps:]
 
-    return _per_window(roll, "array<double>", x)
+    return _per_window(roll, "array<double>")
 
 
 def lstm_score(windows: DataFrame, model: np.ndarray, skip_first: bool = True) -> DataFrame:
@@ -95,17 +109,13 @@ def unfold_states(windows: DataFrame, model: np.ndarray, id_cols: Sequence[str])
     return spread.mapInArrow(unfold, schema)
 
 
-def _per_window(compute: Callable[[np.ndarray], np.ndarray], returns: str, x: Column | str) -> Column:
-    """Wrap a function of a batch of windows as a column expression."""
+def _per_window(compute: Callable[[np.ndarray], np.ndarray], returns: str) -> Column:
+    """Wrap a function of a batch of windows as an expression on the column ``x``."""
 
     @F.arrow_udf(returns)
     def lstm(windows: pa.Array) -> pa.Array:
-        present = np.asarray(windows.is_valid())
-        if not present.any():
-            return pa.nulls(len(windows))
-        matrix = to_matrix(windows.drop_null())
+        matrix = to_matrix(windows)
         values = np.concatenate([compute(matrix[part]) for part in cell.batches(len(matrix))])
-        values = pa.array(values) if values.ndim == 1 else to_lists(values)
-        return values.take(pa.array(present.cumsum() - 1, mask=~present))
+        return pa.array(values) if values.ndim == 1 else to_lists(values)
 
-    return lstm(x)
+    return lstm("x")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.skew import salted_join, task_count
+from pricecast.operators.skew import salted_join
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
@@ -25,7 +25,7 @@ K = 7
 CELL = "_cell"
 CELL_ROWS = 16_384
 SAMPLES_PER_CELL = 256
-MAX_FANOUT = 512
+MAX_FANOUT = 64
 MAX_BROADCAST_BYTES = 32 << 20
 
 # Distances that differ by more than this cannot be equal once they are rounded.
@@ -70,32 +70,27 @@ class Level(NamedTuple):
 
 
 class CellIndex(ABC):
-    """Candidates arranged as one sorted array per cell, the cell's *shelf*."""
+    """The ``candidates`` of a search, each marked with its cell. Runs jobs when it is built."""
 
     def __init__(self, train: DataFrame, search: Search):
         self.search = search
         self.cell_keys = [*search.keys, CELL]
         self.levels: list[Level] = []
-
-        sizes = train.groupBy(*search.keys).count().agg(F.max("count"), F.sum("count")).first()
-        self.largest, total = (size or 1 for size in sizes)
+        self._is_kept = False
 
         described = {"neighbor_id": search.id_col, **{f"neighbor_{c}": c for c in search.carry}}
         self.described = list(described)
-        candidates = self._at_root(train, search.id_col).select(
+        self.candidates = self._at_root(train, search.id_col).select(
             *self.cell_keys, "_point", *[F.col(old).alias(new) for new, old in described.items()]
         )
-        if self.largest <= CELL_ROWS:
-            tasks = task_count(train.sparkSession)
-            candidates = self._without_surplus(candidates.repartition(tasks, *self.cell_keys))
-        else:
-            candidates = self._cut(checkpoint(self._without_surplus(candidates)), total)
-        shelf = F.sort_array(F.collect_list(F.struct(*self._shelf_order())))
-        self.shelves = candidates.groupBy(*self.cell_keys).agg(shelf.alias("_shelf"))
+        sizes = train.groupBy(*search.keys).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        if total and largest > CELL_ROWS:
+            self._cut(largest, total)
 
     def kept(self) -> CellIndex:
-        """Build the shelves now, for an index that will be searched many times."""
-        self.shelves = checkpoint(self.shelves)
+        """Store the placed candidates, for an index that many small searches will use."""
+        self.candidates, self._is_kept = checkpoint(self.candidates), True
         return self
 
     @abstractmethod
@@ -106,13 +101,9 @@ class CellIndex(ABC):
     def _point(self) -> Column:
         """A row's features as one value."""
 
-    @abstractmethod
-    def _shelf_order(self) -> list[str]:
-        """A candidate's columns, in the order that sorts a shelf."""
-
     @abstractmethod
     def _guide(self, sample: Column, fanout: int) -> Column:
-        """How to cut a cell into at most ``fanout`` parts, given a sorted sample of its points."""
+        """How to cut a cell into about ``fanout`` parts at most, from a sorted sample of it."""
 
     @abstractmethod
     def _place_candidates(self, candidates: DataFrame, level: Level) -> DataFrame:
@@ -122,29 +113,36 @@ class CellIndex(ABC):
         # Always 0, but not a literal: without other keys that would leave no equi-join.
         return rows.withColumns({CELL: F.xxhash64(id_col) % 1, "_point": self._point()})
 
+    def _candidates_for(self, queries: DataFrame) -> DataFrame:
+        if not self._is_kept:
+            return self.candidates
+        visited = queries.select(*self.cell_keys).distinct()
+        return self.candidates.join(visited, self.cell_keys, "left_semi")
+
     def _without_surplus(self, candidates: DataFrame) -> DataFrame:
         """Of any number of candidates at one point, only the k smallest ids can be neighbours."""
         at_point = [*self.cell_keys, "_point"]
         return first_per_group(candidates, at_point, ["neighbor_id"], self.search.k).drop("rank")
 
-    def _cut(self, candidates: DataFrame, total: int) -> DataFrame:
-        size = self.largest
+    def _cut(self, size: int, total: int) -> None:
+        # Copies of one point go first, because no cut could part them.
+        self.candidates = checkpoint(self._without_surplus(self.candidates))
         while size > CELL_ROWS:
             target = max(CELL_ROWS, math.ceil(size / MAX_FANOUT))
             fanout = math.ceil(size / target)
             draw = F.pmod(F.xxhash64("neighbor_id", F.lit(len(self.levels))), F.lit(target))
             guides = (
-                candidates.where(draw < SAMPLES_PER_CELL)
+                self.candidates.where(draw < SAMPLES_PER_CELL)
                 .groupBy(*self.cell_keys)
                 .agg(F.sort_array(F.collect_list("_point")).alias("_guide"))
                 .where(F.size("_guide") > SAMPLES_PER_CELL)
                 .withColumn("_guide", self._guide(F.col("_guide"), fanout))
             )
-            sample_bytes = total / target * SAMPLES_PER_CELL * len(self.search.features) * 8
-            level = Level(checkpoint(guides), fanout, sample_bytes <= MAX_BROADCAST_BYTES)
+            # Guides have a few entries per new cell, each a point and a few more words.
+            guide_bytes = 4 * (total / target) * 8 * (len(self.search.features) + 4)
+            level = Level(checkpoint(guides), fanout, guide_bytes <= MAX_BROADCAST_BYTES)
             self.levels.append(level)
-            candidates, size = self._place_candidates(candidates, level), target
-        return candidates
+            self.candidates, size = self._place_candidates(self.candidates, level), target
 
     def _with_guide(self, rows: DataFrame, level: Level, id_col: str) -> DataFrame:
         """Add the ``_guide`` of each row's cell; null if that cell is not cut."""

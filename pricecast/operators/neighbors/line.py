@@ -1,118 +1,120 @@
 """Exact neighbours by one feature, with built-in functions only.
 
-A cell is an interval of values. Candidates near a border are copied across it, so one equi-join
-brings a query to a shelf that holds all its neighbours, and a binary search finds them there.
+A cell is an interval of values, and candidates near a border are copied across it, so a query's
+own cell holds all its neighbours. Within the cell, queries and candidates are sorted together. A
+query then needs only the k candidates on either side of it, and those that may tie with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import computed_here
 from pricecast.functions.prices import feature_distance
 from pricecast.operators.neighbors import cells
 from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level
-from pricecast.operators.skew import salted_join
-
-SEARCH_RADIX = 8
-
-
-def count_while(rows: DataFrame, conditions: Mapping[str, str], limit: int) -> DataFrame:
-    """For each named condition, add the number of positions 0, 1, ... at which it holds.
-
-    A condition is SQL with ``{i}`` for the position. It must hold for at most ``limit`` leading
-    positions and for none after them. The search is unrolled into projections because those are
-    compiled and read a joined array in place; a lambda would have it copied for every row.
-    """
-    stride = 1
-    while stride * SEARCH_RADIX <= limit:
-        stride *= SEARCH_RADIX
-    rows = rows.withColumns({name: F.lit(0) for name in conditions})
-    while stride:
-        steps = [step for step in range(stride, stride * SEARCH_RADIX, stride) if step <= limit]
-        advanced = {}
-        for name, condition in conditions.items():
-            cases = [f"WHEN {condition.format(i=f'{name} + {s - 1}')} THEN {s}" for s in steps]
-            advanced[name] = F.expr(f"{name} + CASE {' '.join(reversed(cases))} ELSE 0 END")
-        rows, stride = rows.withColumns(advanced), stride // SEARCH_RADIX
-    return rows
+from pricecast.operators.skew import SALT, salt_hot_keys, task_count
 
 
 class LineIndex(CellIndex):
     def find(self, queries: DataFrame, query_id: str) -> DataFrame:
         placed = self._at_root(queries, query_id)
         for level in self.levels:
-            placed = (
-                self._with_guide(placed, level, query_id)
-                .transform(self._count, {"_rank": "get(_guide, {i}) < _point"})
-                .withColumn(CELL, self._child(F.col("_rank"), level))
-                .select(*placed.columns)
-            )
+            home = _child(level, lambda border: border["at"] <= F.col("_point"))
+            placed = self._with_guide(placed, level, query_id).withColumn(CELL, home).drop("_guide")
+        candidates = self._candidates_for(placed)
+        placed, candidates = salt_hot_keys(placed, candidates, self.cell_keys, query_id)
+
+        cell = [*self.cell_keys, SALT]
+        together = (
+            placed.select(*cell, "_point", F.struct(*queries.columns).alias("_query"))
+            .unionByName(candidates, allowMissingColumns=True)
+            .repartition(task_count(queries.sparkSession), *cell)
+        )
 
-        def described(candidate: Column) -> Column:
+        def measured(candidate: Column) -> Column:
             distance = feature_distance([F.col("_point")], [candidate["_point"]])
             fields = [candidate[name].alias(name) for name in self.described]
             return F.struct(distance.alias("distance"), *fields)
 
-        nearest = F.slice(F.sort_array(F.transform("_band", described)), 1, self.search.k)
+        nearest = F.slice(F.sort_array(F.transform("_band", measured)), 1, self.search.k)
+        with_bands = self._with_bands(self._ranked(together, cell), cell)
+        return with_bands.select("_query.*", computed_here(nearest).alias("neighbors"))
+
+    def _ranked(self, together: DataFrame, cell: list[str]) -> DataFrame:
+        """Add ``_rank``, the number of candidates up to a row's value. A candidate can only be a
+        neighbour of the queries whose rank lies between its ``_first`` and ``_last``."""
+        k = self.search.k
+        at_point = Window.partitionBy(*cell, "_point").orderBy(F.asc_nulls_last("neighbor_id"))
+        in_cell = ", ".join(f"`{name}`" for name in cell)
+
+        def candidates_up_to(bound: str) -> Column:
+            # In SQL, because the Python API takes only whole numbers as the bounds of a range.
+            frame = f"ORDER BY _point RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
+            return F.expr(f"count(neighbor_id) OVER (PARTITION BY {in_cell} {frame})")
+
         return (
-            salted_join(placed, self.shelves, self.cell_keys, query_id)
-            .transform(self._with_band)
-            .select(*queries.columns, computed_here(nearest).alias("neighbors"))
+            together.withColumn("_copy", F.row_number().over(at_point))
+            .where(F.col("_query").isNotNull() | (F.col("_copy") <= k))
+            .withColumns(
+                {
+                    "_rank": candidates_up_to("CURRENT ROW"),
+                    "_first": candidates_up_to(f"{SLACK} PRECEDING") - (k - 1),
+                    "_last": candidates_up_to(f"{SLACK} FOLLOWING") + (k - 1),
+                }
+            )
         )
 
-    def _with_band(self, queries: DataFrame) -> DataFrame:
-        """Add ``_band``: the k nearest candidates on the shelf, and all that may tie with them."""
-        k = self.search.k
-        below, above = "_point - get(_shelf, {i})._point", "get(_shelf, {i})._point - _point"
-        # The nearest k are consecutive. Moving that run up pays while the candidate it loses is
-        # farther away than the one it gains.
-        run_start = {"_start": f"{below} > {above.format(i=f'{{i}} + {k}')}"}
-        first, last = "_start", f"least(_start + {k}, size(_shelf)) - 1"
-        radius = F.expr(f"greatest({below.format(i=first)}, {above.format(i=last)})") + SLACK
-        borders = {"_from": f"{below} > _radius", "_to": f"{above} <= _radius"}
+    def _with_bands(self, ranked: DataFrame, cell: list[str]) -> DataFrame:
+        """The queries with ``_band``, their possible neighbours. They meet in chunks of 2k ranks."""
+        size, rank = 2 * self.search.k, F.col("_rank")
+        is_query = F.col("_query").isNotNull()
+        chunks = F.when(is_query, F.expr(f"array(_rank div {size})")).otherwise(
+            F.expr(f"sequence(greatest(_first, 0) div {size}, _last div {size})")
+        )
+        candidate = F.when(~is_query, F.struct("_first", "_last", "_point", *self.described))
+        asking = F.when(is_query, F.struct("_query", "_point", "_rank"))
+        in_reach = F.filter("_near", lambda near: rank.between(near["_first"], near["_last"]))
+        # Both lists are bounded: the candidates by the chunk's ranks, the queries by the salt.
         return (
-            queries.transform(self._count, run_start)
-            .withColumn("_radius", radius)
-            .transform(self._count, borders)
-            .withColumn("_band", computed_here(F.expr("slice(_shelf, _from + 1, _to - _from)")))
+            ranked.withColumn("_chunk", F.explode(chunks))
+            .groupBy(*cell, "_chunk")
+            .agg(F.collect_list(candidate).alias("_near"), F.collect_list(asking).alias("_asking"))
+            .where(F.size("_near") > 0)
+            .select("_near", F.inline("_asking"))
+            .select("_query", "_point", in_reach.alias("_band"))
         )
 
     def _point(self) -> Column:
         return F.col(self.search.features[0]).cast("double")
 
-    def _shelf_order(self) -> list[str]:
-        return ["_point", *self.described]
-
     def _guide(self, sample: Column, fanout: int) -> Column:
-        return sample
+        """The borders between a cell's parts. Sampled points are candidates too, so nothing more
+        than k of them away from a border, below ``low`` or above ``high``, is needed across it."""
+        step, k = cells.SAMPLES_PER_CELL, self.search.k
+
+        def border(place: Column) -> Column:
+            return F.struct(
+                F.get(sample, place).alias("at"),
+                F.coalesce(F.get(sample, place - k) - SLACK, F.lit(-math.inf)).alias("low"),
+                F.coalesce(F.get(sample, place + k - 1) + SLACK, F.lit(math.inf)).alias("high"),
+            )
+
+        last = F.least(F.size(sample) - 1, F.lit(step * (fanout - 1)))
+        return F.transform(F.sequence(F.lit(step), last, F.lit(step)), border)
 
     def _place_candidates(self, candidates: DataFrame, level: Level) -> DataFrame:
-        # Sampled points are candidates too. So a query with k of them between itself and a
-        # candidate has no use for that candidate, and only the cells before that need a copy.
-        ranks = {
-            "_low": f"get(_guide, {{i}}) < _point - {SLACK}",
-            "_high": f"get(_guide, {{i}}) <= _point + {SLACK}",
-        }
-        first = self._child(F.col("_low") - self.search.k, level)
-        last = self._child(F.col("_high") + self.search.k, level)
-        return (
-            self._with_guide(candidates, level, "neighbor_id")
-            .transform(self._count, ranks)
-            .withColumn(CELL, F.explode(F.sequence(first, last)))
-            .select(*candidates.columns)
-        )
+        first = _child(level, lambda border: border["high"] < F.col("_point"))
+        last = _child(level, lambda border: border["low"] <= F.col("_point"))
+        guided = self._with_guide(candidates, level, "neighbor_id")
+        return guided.withColumn(CELL, F.explode(F.sequence(first, last))).drop("_guide")
 
-    def _child(self, rank: Column, level: Level) -> Column:
-        """The cell of a value that has ``rank`` sampled points below it."""
-        part = F.when(F.col("_guide").isNotNull(), F.floor(rank / cells.SAMPLES_PER_CELL))
-        return F.col(CELL) * level.fanout + F.least(
-            F.greatest(part, F.lit(0)), F.lit(level.fanout - 1)
-        )
 
-    def _count(self, rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-        # No array outgrows its group, and no row can hold 2^30 doubles.
-        return count_while(rows, conditions, min(self.largest, 2**30 - 1))
+def _child(level: Level, is_passed: Callable[[Column], Column]) -> Column:
+    """The part of its cell that a row reaches by passing the borders that meet the condition."""
+    passed = F.coalesce(F.array_size(F.filter("_guide", is_passed)), F.lit(0))
+    return F.col(CELL) * level.fanout + passed

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +28,22 @@ from pricecast.sources.workspace import checkpoint
 class SpaceIndex(CellIndex):
     def find(self, queries: DataFrame, query_id: str) -> DataFrame:
         at_home = self._descend(self._at_root(queries, query_id), query_id, F.lit(0.0))
-        if not self.levels:
-            return self._search_cells(at_home, query_id).select(*queries.columns, "neighbors")
-
-        found = checkpoint(self.kept()._search_cells(at_home, query_id))
-        query_keys, k = [*self.search.keys, query_id], self.search.k
-        merged = F.slice(F.sort_array(F.concat("neighbors", "_further")), 1, k)
-        return found.join(self._search_further(found, query_id), query_keys, "left").select(
-            *queries.columns, F.coalesce(merged, "neighbors").alias("neighbors")
-        ).where(F.size("neighbors") > 0)
+        found = self._search_cells(at_home, query_id)
+        if self.levels:
+            found, query_keys = checkpoint(found), [*self.search.keys, query_id]
+            merged = F.slice(F.sort_array(F.concat("neighbors", "_further")), 1, self.search.k)
+            found = found.join(self._search_further(found, query_id), query_keys, "left")
+            found = found.withColumn("neighbors", computed_here(F.coalesce(merged, "neighbors")))
+        return found.where(F.size("neighbors") > 0).select(*queries.columns, "neighbors")
+
+    @cached_property
+    def shelves(self) -> DataFrame:
+        """One row per cell, with its candidates as the array ``_shelf`` in the order of their ids."""
+        by_cell = self.candidates.repartition(*self.cell_keys)
+        by_cell = by_cell if self.levels else self._without_surplus(by_cell)
+        shelf = F.sort_array(F.collect_list(F.struct(*self.described, "_point")))
+        shelves = by_cell.groupBy(*self.cell_keys).agg(shelf.alias("_shelf"))
+        return checkpoint(shelves) if self.levels else shelves
 
     def _search_further(self, found: DataFrame, query_id: str) -> DataFrame:
         """Per query, ``_further``: its best candidates in the other cells that its ball meets."""
@@ -94,9 +101,6 @@ class SpaceIndex(CellIndex):
     def _point(self) -> Column:
         return F.array(*self.search.features).cast("array<double>")
 
-    def _shelf_order(self) -> list[str]:
-        return [*self.described, "_point"]
-
     def _guide(self, sample: Column, fanout: int) -> Column:
         per_leaf = cells.SAMPLES_PER_CELL
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.arrays import computed_here
 from pricecast.functions.metrics import accuracy_figures
 
 
@@ -23,11 +24,6 @@ def majority(labels: Column) -> Column:
     return (2 * up_votes(labels) >= F.size(labels)).cast("int")
 
 
-def votes_right(k: int) -> Column:
-    """An aggregate: the rows whose ``label`` their k nearest neighbours predict."""
-    return F.count_if(majority(F.slice(neighbor_labels(), 1, k)) == F.col("label"))
-
-
 def knn_vote(found: DataFrame) -> DataFrame:
     """Add ``n_up``, ``n_down`` and ``prediction`` to the result of a neighbour join."""
     labels = neighbor_labels()
@@ -40,6 +36,15 @@ def knn_vote(found: DataFrame) -> DataFrame:
     )
 
 
+def votes_by_k(found: DataFrame, choices: Iterable[int], *columns: str) -> DataFrame:
+    """One row per query and ``k`` with the ``prediction`` of its k nearest neighbours."""
+    return (
+        found.select(*columns, computed_here(neighbor_labels()).alias("_labels"))
+        .withColumn("k", F.explode(F.lit(sorted(choices))))
+        .select(*columns, "k", majority(F.slice("_labels", 1, F.col("k"))).alias("prediction"))
+    )
+
+
 def accuracy(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n``, ``correct`` and ``accuracy`` per group."""
     return scored.groupBy(*by).agg(*accuracy_figures())

@@ -4,19 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricecast.sources.workspace import checkpoint
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def whole(group: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window. Keeping the order lets Spark merge it with its siblings."""
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bounded: bool = False
+) -> DataFrame:
     """Add ``idx``, each row's position from 0 within its group, and ``n``, the group's size.
 
-    ``row_number()`` would sort a whole group in one task. Here the rows are range-partitioned, so
-    a large group spans many partitions, and a window runs only over one count per partition and
-    group. Keys must not be null, and ``order`` should have no ties.
+    A window sorts a whole group in one task, which is right only if groups are ``bounded``, as a
+    daily series is by the calendar. Otherwise the rows are range-partitioned, so that a large
+    group spans many partitions, and the window runs over one count per partition and group.
+    Keys must not be null, and ``order`` should have no ties.
     """
+    if bounded:
+        group = Window.partitionBy(*keys).orderBy(*order)
+        idx = F.row_number().over(group).cast("long") - 1
+        return rows.withColumns({"idx": idx, "n": F.count("*").over(whole(group))})
+
     layout = [*keys, *order]
     # Range borders come from a sample; the checkpoint makes both uses below see the same ones.
     placed = checkpoint(
@@ -25,7 +38,6 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     group = Window.partitionBy(*keys).orderBy("_part")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows_before = F.sum("_size").over(group) - F.col("_size")
     offsets = (
         placed.groupBy(*keys, "_part")
@@ -34,7 +46,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             *keys,
             "_part",
             (rows_before - F.col("_first")).alias("_offset"),
-            F.sum("_size").over(whole_group).alias("n"),
+            F.sum("_size").over(whole(group)).alias("n"),
         )
     )
     return placed.join(offsets, [*keys, "_part"]).select(

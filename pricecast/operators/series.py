@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from pricecast.functions.prices import difference, scaled, varies
+from pricecast.operators.ordering import whole, with_position
 from pricecast.operators.splits import TEST_SHARE, chrono_split
 from pricecast.validation import require_counts
 
@@ -26,8 +26,7 @@ def select_series(daily: DataFrame, keys: Sequence[str] = (), price: str = "clos
 
 def index_series(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``idx``, the day's number from 0 ignoring calendar gaps, and ``n``, the series' days."""
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy("date")).cast("long")
-    return daily.withColumns({"idx": number - 1, "n": F.count("*").over(_whole_series(keys))})
+    return with_position(daily, keys, ["date"], bounded=True)
 
 
 def series_range(daily: DataFrame, keys: Sequence[str] = (), price: str = "close") -> DataFrame:
@@ -48,7 +47,7 @@ def minmax_scale(
     ``fit_on`` picks the rows to take it from.
     """
     fitted = F.col(price) if fit_on is None else F.when(fit_on, F.col(price))
-    series = _whole_series(keys)
+    series = whole(Window.partitionBy(*keys).orderBy("date"))
     ranges = {"lo": F.min(fitted).over(series), "hi": F.max(fitted).over(series)}
     return daily.withColumns(ranges).withColumn("value", scaled(price))
 
@@ -118,9 +117,3 @@ def latest_windows(
         )
         .withColumns({"x": F.transform("x", scaled), "left_out": left_out})
     )
-
-
-def _whole_series(keys: Sequence[str]) -> WindowSpec:
-    # Ordered like the other windows of this module, so that Spark merges them into one pass.
-    in_order = Window.partitionBy(*keys).orderBy("date")
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.sources.catalog import small_frame
+from pricecast.sources.workspace import checkpoint
 
 SALT = "_salt"
 ROWS_PER_SALT = 50_000
-# Bounds the broadcast list of hot keys. A key that is not among this many largest holds less than
-# that fraction of the rows, which an ordinary shuffle balances well enough.
-MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 10_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -31,22 +30,20 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, so that they can meet on the keys and the salt.
 
-    The rows of a hot key are dealt out by a hash of ``id_col``, and its partners are copied to
-    each salt. All other keys get salt 0 and are not copied. Runs one job to count the keys.
+    The rows of a hot key are dealt out by a hash of ``id_col``, about ``rows_per_salt`` to each
+    salt, and its partners are copied to each. All other keys get salt 0. Runs a job to count them.
     """
-    rows_per_salt = rows_per_salt or ROWS_PER_SALT
-    hot_keys = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-    )
-    found = hot_keys.collect()
+    salts_needed = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT)).alias("_salts")
+    hot_keys = rows.groupBy(*keys).agg(salts_needed).where(F.col("_salts") > 1)
+    found = hot_keys.take(MAX_BROADCAST_KEYS + 1)
     if not found:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
+    if len(found) <= MAX_BROADCAST_KEYS:
+        hot_keys = F.broadcast(small_frame(rows.sparkSession, found, hot_keys.schema))
+    else:
+        # A stored side makes this a plain shuffle join, which adaptive execution can unskew.
+        hot_keys = checkpoint(hot_keys)
 
-    hot_keys = F.broadcast(small_frame(rows.sparkSession, found, hot_keys.schema))
     salts = F.coalesce("_salts", F.lit(1))
     rows, partners = (side.join(hot_keys, list(keys), "left") for side in (rows, partners))
     return (

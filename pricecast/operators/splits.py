@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from pricecast.operators.ordering import with_position
 from pricecast.validation import require_counts
@@ -54,7 +55,8 @@ def chrono_split(series: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
 
 def _shuffled(rows: DataFrame, id_col: str, keys: Sequence[str], seed: int) -> DataFrame:
     draw = F.unhex(F.md5(F.concat(F.lit(f"{seed}|"), F.col(id_col).cast("string"))))
-    return with_position(rows.withColumn("_draw", draw), keys, ["_draw", id_col])
+    one_per_day = isinstance(rows.schema[id_col].dataType, DateType)
+    return with_position(rows.withColumn("_draw", draw), keys, ["_draw", id_col], one_per_day)
 
 
 def _split(position: Column, test_share: float) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import names_where
-from pricecast.functions.parsing import FIELDS, is_missing, parse_field
+from pricecast.functions.parsing import FIELDS, is_missing, is_valid
 from pricecast.functions.prices import PRICES
 from pricecast.operators.daily import (
     SPREADS,
@@ -79,7 +79,7 @@ def price_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def state(name: str):
-        valid = parse_field(name).isNotNull()
+        valid = is_valid(name)
         return F.when(valid, "valid").when(is_missing(name), "missing").otherwise("malformed")
 
     def tally(name: str):

@@ -26,8 +26,9 @@ from pricecast.operators.neighbors.votes import (
     accuracy,
     knn_vote,
     majority,
+    neighbor_labels,
     outcome_counts,
-    votes_right,
+    votes_by_k,
 )
 from pricecast.operators.ordering import with_position
 from pricecast.operators.series import index_series, scaled_series, sliding_windows
@@ -121,11 +122,12 @@ def knn_leave_one_out_accuracy(spark: SparkSession, data_dir: str, k: int = K) -
     """Compare each instrument's accuracy without and with a bar voting for itself."""
     bars = complete_bars(spark, data_dir, "symbol", "open", "label")
     prediction = majority(other_neighbors("bar_id", k)["neighbor_label"])
+    right_with_self = majority(F.slice(neighbor_labels(), 1, k)) == F.col("label")
     return (
         knn_join(bars, bars, Search("bar_id", SYMBOL, k=k).with_spare())
         .withColumn("prediction", prediction)
         .groupBy("symbol")
-        .agg(*accuracy_figures(), votes_right(k).alias("correct_with_self"))
+        .agg(*accuracy_figures(), F.count_if(right_with_self).alias("correct_with_self"))
         .where(F.col("n") > 1)
     )
 
@@ -151,14 +153,7 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, max_k: int = 25) -> DataFram
     """Report overall test and training accuracy for every k. One search serves them all."""
     bars = split_bars(spark, data_dir, SYMBOL, "open", "label")
     found = knn_join(bars, bars.where(is_train()), Search("bar_id", SYMBOL, k=max_k))
-    right_by_k = F.array(*[votes_right(k) for k in range(1, max_k + 1)])
-    return (
-        found.groupBy("split")
-        .agg(F.count("*").alias("n"), right_by_k.alias("right_by_k"))
-        .select("split", "n", F.posexplode("right_by_k").alias("place", "correct"))
-        .select((F.col("place") + 1).alias("k"), "split", "n", "correct")
-        .withColumn("accuracy", F.col("correct") / F.col("n"))
-    )
+    return accuracy(votes_by_k(found, range(1, max_k + 1), "split", "label"), ["k", "split"])
 
 
 def knn_cross_validated_k(
@@ -170,22 +165,13 @@ def knn_cross_validated_k(
     """Choose each instrument's k by cross-validation, and show what it gains over k = 7."""
     bars = complete_bars(spark, data_dir, "symbol", "open", "label")
     bars = checkpoint(random_folds(bars, "bar_id", SYMBOL, folds))
-    scores = [F.struct(votes_right(k).alias("right"), F.lit(-k).alias("minus_k")) for k in choices]
-    return (
-        knn_join_other_folds(bars, Search("bar_id", SYMBOL, k=max(*choices, K)), folds)
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("n"),
-            F.array_max(F.array(*scores)).alias("best"),
-            votes_right(K).alias("right_by_default"),
-        )
-        .select(
-            "symbol",
-            "n",
-            (-F.col("best.minus_k")).alias("best_k"),
-            (F.col("best.right") / F.col("n")).alias("accuracy"),
-            (F.col("right_by_default") / F.col("n")).alias("accuracy_k7"),
-        )
+    found = knn_join_other_folds(bars, Search("bar_id", SYMBOL, k=max(*choices, K)), folds)
+    scores = accuracy(votes_by_k(found, {*choices, K}, "symbol", "label"), ["symbol", "k"])
+    merit = F.when(F.col("k").isin(*choices), F.struct("correct", -F.col("k")))
+    return scores.groupBy("symbol", "n").agg(
+        F.max_by("k", merit).alias("best_k"),
+        F.max_by("accuracy", merit).alias("accuracy"),
+        F.max(F.when(F.col("k") == K, F.col("accuracy"))).alias("accuracy_k7"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.metrics import forecast_error, half_sse
 from pricecast.functions.prices import finite_or_null
 from pricecast.operators.lstm.optimizers import PLAIN_RATE
-from pricecast.operators.lstm.scoring import forecast
+from pricecast.operators.lstm.scoring import chosen_forecast
 from pricecast.operators.lstm.sequential import final_models, sequential_pass
 from pricecast.operators.windows import usable_windows, window_fault
 from pricecast.plans.inputs import SERIES
@@ -29,7 +29,7 @@ def live_forecast_errors(
         "series_id",
         "split",
         finite_or_null("y").alias("y"),
-        forecast(model, F.when(window_fault().isNull(), F.col("x"))).alias("y_pred"),
+        chosen_forecast([model], F.when(window_fault().isNull(), 0)).alias("y_pred"),
     )
 
     def sums(rows: DataFrame) -> DataFrame:
