@@ -28,7 +28,7 @@ def parse_trade_date(text: Column) -> Column:
 
 
 def is_price(text: Column) -> Column:
-    """True for a decimal or scientific number that is finite as a double."""
+    """True for a decimal or scientific number that is finite as a double, else false or null."""
     # Text that runs from a digit 1-9 to a digit leaves the cast no room for leniency.
     plain = (text >= "1") & (text < ":") & text.substr(-1, 1).between("0", "9")
     return (plain | text.rlike(PRICE_PATTERN)) & (F.abs(text.try_cast("double")) < math.inf)
@@ -44,8 +44,9 @@ def parse_field(name: str) -> Column:
 
 
 def is_valid(name: str) -> Column:
-    text = F.col(name)
-    return parse_trade_date(text).isNotNull() if name == "date" else text.isNotNull() & is_price(text)
+    if name == "date":
+        return parse_trade_date(F.col(name)).isNotNull()
+    return is_price(F.col(name)).eqNullSafe(True)
 
 
 def is_missing(name: str) -> Column:

@@ -159,9 +159,11 @@ def legacy_gradient(parameters: np.ndarray, trace: Trace, error: np.ndarray) ->
     delta_f, delta_i, delta_g, delta_o = by_gate(deltas)
     delta_f[:-1] = at_cell * trace.cells[:-1] * slope(f)
     delta_i[:-1] = at_cell * g * slope(i)
-    delta_g[:-1], delta_g[-1] = at_cell, at_cell[0]
+    delta_g[:-1] = at_cell
     delta_o[:-1] = at_hidden * np.tanh(cells) * slope(trace.hidden[1:])
 
+    # The extra step goes last, where the trace already holds the final state.
+    delta_f[-1], delta_g[-1] = at_cell[0] * cells[-1] * slope(0.0), at_cell[0]
     inputs = trace.inputs.copy()
     inputs[-1, ..., -2, :] = trace.oldest
     return _per_parameter(deltas / length, inputs, trace, error)

@@ -17,8 +17,8 @@ EPOCHS = 400
 PLAIN_RATE = 0.1
 ADAM_RATE = 0.02
 
-# Sizes expected of head and gate weights. Together with the squared error of repeating the last
-# value they set the weight penalties, which so adapt to how noisy a series is.
+# Sizes expected of head and gate weights. The weight penalties are the noise of the data divided by
+# their squares, so a noisy series is kept from overfitting and a clean one is left free.
 HEAD_PRIOR = 3.0
 GATE_PRIOR = 0.2
 
@@ -97,7 +97,7 @@ class Fit:
         hidden = self.settings.hidden_units
         moments = moments.reshape(hidden + 3, hidden + 3)
         sums, self._windows = moments[hidden], moments[hidden, hidden]
-        self._noise = moments[-1, -1] / self._windows
+        self._noise = self._estimate_noise(naive_square=moments[-1, -1] / self._windows)
         centred = moments - np.outer(sums, sums) / self._windows
         spread, with_target = centred[:hidden, :hidden], centred[:hidden, -2]
 
@@ -117,6 +117,14 @@ class Fit:
         direction = self._adam.direction((gradient_sum + penalty) / self._windows)
         self.parameters -= self.settings.learning_rate * direction
 
+    def _estimate_noise(self, naive_square: float) -> float:
+        """The mean squared error so far. Few windows are easily overfitted, so the error of
+        repeating the last value weighs in like one more window per unit."""
+        if not self.losses:
+            return naive_square
+        units = self.settings.hidden_units
+        return (2 * min(self.losses) + units * naive_square) / (self._windows + units)
+
 
 Batch = tuple[cell.Trace, np.ndarray, np.ndarray]
 

@@ -132,7 +132,7 @@ def lstm_init(
     return (
         series.select(*keys)
         .distinct()
-        .repartition(task_count(series.sparkSession), *keys)
+        .repartition(task_count(series.sparkSession))
         .withColumn("_slot", F.explode(slots))
         .select(*keys, "_slot", *_name_of_slot(F.lit(hidden)))
         .select(*keys, *PARAMETER, value.alias("value"))

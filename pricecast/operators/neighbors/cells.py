@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.skew import salted_join
+from pricecast.operators.skew import salt_hot_keys, salted_join
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
@@ -77,6 +77,8 @@ class CellIndex(ABC):
         self.cell_keys = [*search.keys, CELL]
         self.levels: list[Level] = []
         self._is_kept = False
+        # Cells must stay several times wider than a neighbourhood, or most rows cross a border.
+        self.samples_per_cell = max(SAMPLES_PER_CELL, 4 * search.k)
 
         described = {"neighbor_id": search.id_col, **{f"neighbor_{c}": c for c in search.carry}}
         self.described = list(described)
@@ -119,6 +121,12 @@ class CellIndex(ABC):
         visited = queries.select(*self.cell_keys).distinct()
         return self.candidates.join(visited, self.cell_keys, "left_semi")
 
+    def _salted(
+        self, queries: DataFrame, candidates: DataFrame, query_id: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Share out the queries of a busy cell, once that is worth a copy of its candidates."""
+        return salt_hot_keys(queries, candidates, self.cell_keys, query_id, 2 * CELL_ROWS)
+
     def _without_surplus(self, candidates: DataFrame) -> DataFrame:
         """Of any number of candidates at one point, only the k smallest ids can be neighbours."""
         at_point = [*self.cell_keys, "_point"]
@@ -132,10 +140,10 @@ class CellIndex(ABC):
             fanout = math.ceil(size / target)
             draw = F.pmod(F.xxhash64("neighbor_id", F.lit(len(self.levels))), F.lit(target))
             guides = (
-                self.candidates.where(draw < SAMPLES_PER_CELL)
+                self.candidates.where(draw < self.samples_per_cell)
                 .groupBy(*self.cell_keys)
                 .agg(F.sort_array(F.collect_list("_point")).alias("_guide"))
-                .where(F.size("_guide") > SAMPLES_PER_CELL)
+                .where(F.size("_guide") > self.samples_per_cell)
                 .withColumn("_guide", self._guide(F.col("_guide"), fanout))
             )
             # Guides have a few entries per new cell, each a point and a few more words.

@@ -10,7 +10,7 @@ from pricecast.functions.prices import DECIMALS
 from pricecast.operators.neighbors.cells import SLACK
 
 TILE_QUERIES = 128
-SEED_POINTS = 256
+SEED_POINTS = 512
 # A generous bound on the relative error of a rotation or a matrix product.
 RELATIVE_ERROR = 1e-13
 
@@ -58,25 +58,30 @@ def _contenders(queries: np.ndarray, points: np.ndarray, k: int) -> Iterator[np.
     for tile in _tiles(queries, np.arange(len(queries))):
         block, near = queries[tile], np.arange(points.shape[1])
         if len(near) > 2 * seed_count:
-            outside = points - points.clip(block.min(axis=0)[:, None], block.max(axis=0)[:, None])
-            to_box = np.einsum("ij,ij->j", outside, outside)
-            _, limits = _measure(block, points[:, to_box.argpartition(seed_count)[:seed_count]], k)
-            near = np.flatnonzero(~(to_box > limits.max()))
-        squares, limits = _measure(block, points[:, near], k)
-        rows, columns = np.divmod(np.flatnonzero(~(squares > limits[:, None])), len(near))
-        yield np.stack([tile[rows], near[columns]])
+            to_box = np.zeros(len(near))
+            for axis, low, high in zip(points, block.min(axis=0), block.max(axis=0)):
+                to_box += np.square(axis - axis.clip(low, high))
+            seeds = to_box.argpartition(seed_count)[:seed_count]
+            near = np.flatnonzero(~(to_box > _measure(block, points[:, seeds], k)[1].max()))
+        squares, limits = _measure(block, points.take(near, axis=1), k)
+        rows, columns = np.divmod(np.flatnonzero(~(squares > limits)), len(tile))
+        yield np.stack([tile[columns], near[rows]])
 
 
 def _measure(block: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances by one matrix product, and per query the square that no neighbour of it
+    """Squared distances by one matrix product, and per query a square that no neighbour of it
     exceeds, allowing for the error of that shortcut and for ties."""
     slack = SLACK + RELATIVE_ERROR * np.abs(block).max()
     block, points = block - block[0], points - block[0][:, None]
-    block_squares = np.square(block).sum(axis=1)
-    left = np.column_stack([-2 * block, block_squares, np.ones(len(block))])
-    squares = left @ np.vstack([points, np.ones(points.shape[1]), np.square(points).sum(axis=0)])
-    kth = np.abs(np.partition(squares, k - 1, axis=1)[:, k - 1])
-    return squares, np.square(np.sqrt(kth + RELATIVE_ERROR * (kth + block_squares)) + slack)
+    lengths = np.square(block).sum(axis=1)
+    left = np.vstack([points, np.ones(points.shape[1]), np.einsum("ij,ij->j", points, points)])
+    squares = left.T @ np.vstack([-2 * block.T, lengths, np.ones(len(block))])
+
+    # The k-th smallest minimum of many groups is almost as tight as the k-th smallest square.
+    groups = min(8 * k, len(squares))
+    minima = squares[len(squares) % groups :].reshape(-1, groups, len(block)).min(axis=0)
+    kth = np.abs(np.partition(minima, k - 1, axis=0)[k - 1])
+    return squares, np.square(np.sqrt(kth + RELATIVE_ERROR * (kth + lengths)) + slack)
 
 
 def _tiles(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import computed_here
 from pricecast.functions.prices import feature_distance
-from pricecast.operators.neighbors import cells
 from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level
-from pricecast.operators.skew import SALT, salt_hot_keys, task_count
+from pricecast.operators.skew import SALT, task_count
+
+CHUNK_RANKS = 32
 
 
 class LineIndex(CellIndex):
@@ -27,7 +28,7 @@ class LineIndex(CellIndex):
             home = _child(level, lambda border: border["at"] <= F.col("_point"))
             placed = self._with_guide(placed, level, query_id).withColumn(CELL, home).drop("_guide")
         candidates = self._candidates_for(placed)
-        placed, candidates = salt_hot_keys(placed, candidates, self.cell_keys, query_id)
+        placed, candidates = self._salted(placed, candidates, query_id)
 
         cell = [*self.cell_keys, SALT]
         together = (
@@ -42,51 +43,80 @@ class LineIndex(CellIndex):
             return F.struct(distance.alias("distance"), *fields)
 
         nearest = F.slice(F.sort_array(F.transform("_band", measured)), 1, self.search.k)
-        with_bands = self._with_bands(self._ranked(together, cell), cell)
-        return with_bands.select("_query.*", computed_here(nearest).alias("neighbors"))
+        return (
+            together.transform(self._ranked, cell)
+            .transform(self._beside_candidates, cell)
+            .transform(self._with_band)
+            .select("_query.*", computed_here(nearest).alias("neighbors"))
+        )
 
     def _ranked(self, together: DataFrame, cell: list[str]) -> DataFrame:
-        """Add ``_rank``, the number of candidates up to a row's value. A candidate can only be a
-        neighbour of the queries whose rank lies between its ``_first`` and ``_last``."""
-        k = self.search.k
-        at_point = Window.partitionBy(*cell, "_point").orderBy(F.asc_nulls_last("neighbor_id"))
+        """Count the candidates up to each row's value, as ``_rank``. Those that may tie with the
+        row are at the positions from ``_ties_from`` up to, but without, ``_ties_to``."""
+        in_order = Window.partitionBy(*cell).orderBy("_point", F.asc_nulls_last("neighbor_id"))
+        is_surplus = F.lag("_point", self.search.k).over(in_order).eqNullSafe(F.col("_point"))
         in_cell = ", ".join(f"`{name}`" for name in cell)
 
         def candidates_up_to(bound: str) -> Column:
             # In SQL, because the Python API takes only whole numbers as the bounds of a range.
             frame = f"ORDER BY _point RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
-            return F.expr(f"count(neighbor_id) OVER (PARTITION BY {in_cell} {frame})")
+            return F.expr(f"count(neighbor_id) OVER (PARTITION BY {in_cell} {frame})").cast("int")
 
         return (
-            together.withColumn("_copy", F.row_number().over(at_point))
-            .where(F.col("_query").isNotNull() | (F.col("_copy") <= k))
+            together.withColumn("_surplus", is_surplus & F.col("_query").isNull())
+            .where(~F.col("_surplus"))
             .withColumns(
                 {
                     "_rank": candidates_up_to("CURRENT ROW"),
-                    "_first": candidates_up_to(f"{SLACK} PRECEDING") - (k - 1),
-                    "_last": candidates_up_to(f"{SLACK} FOLLOWING") + (k - 1),
+                    "_ties_from": candidates_up_to(f"{SLACK} PRECEDING"),
+                    "_ties_to": candidates_up_to(f"{SLACK} FOLLOWING"),
                 }
             )
         )
 
-    def _with_bands(self, ranked: DataFrame, cell: list[str]) -> DataFrame:
-        """The queries with ``_band``, their possible neighbours. They meet in chunks of 2k ranks."""
-        size, rank = 2 * self.search.k, F.col("_rank")
-        is_query = F.col("_query").isNotNull()
+    def _beside_candidates(self, ranked: DataFrame, cell: list[str]) -> DataFrame:
+        """The queries with ``_near``, a sorted stretch of candidates that has all their neighbours.
+
+        Ranks are cut into chunks, and a candidate joins every chunk that it is within k ranks of.
+        Both lists of a chunk are bounded: the candidates by its ranks, the queries by the salt.
+        """
+        k, is_query = self.search.k, F.col("_query").isNotNull()
+        size = max(CHUNK_RANKS, 2 * k)
+        first, last = f"greatest(_ties_from - {k - 1}, 0)", f"(_ties_to + {k - 1})"
         chunks = F.when(is_query, F.expr(f"array(_rank div {size})")).otherwise(
-            F.expr(f"sequence(greatest(_first, 0) div {size}, _last div {size})")
+            F.expr(f"sequence({first} div {size}, {last} div {size})")
         )
-        candidate = F.when(~is_query, F.struct("_first", "_last", "_point", *self.described))
-        asking = F.when(is_query, F.struct("_query", "_point", "_rank"))
-        in_reach = F.filter("_near", lambda near: rank.between(near["_first"], near["_last"]))
-        # Both lists are bounded: the candidates by the chunk's ranks, the queries by the salt.
+        candidate = F.struct("_point", *self.described, "_rank", "_ties_from", "_ties_to")
+        query = F.struct("_query", "_point", "_rank")
         return (
             ranked.withColumn("_chunk", F.explode(chunks))
             .groupBy(*cell, "_chunk")
-            .agg(F.collect_list(candidate).alias("_near"), F.collect_list(asking).alias("_asking"))
+            .agg(
+                F.sort_array(F.collect_list(F.when(~is_query, candidate))).alias("_near"),
+                F.collect_list(F.when(is_query, query)).alias("_queries"),
+            )
             .where(F.size("_near") > 0)
-            .select("_near", F.inline("_asking"))
-            .select("_query", "_point", in_reach.alias("_band"))
+            .select("_near", F.inline("_queries"))
+        )
+
+    def _with_band(self, queries: DataFrame) -> DataFrame:
+        """Narrow ``_near`` to ``_band``: the k nearest candidates and all that may tie with them."""
+        k, point, size = self.search.k, F.col("_point"), F.size("_near")
+        skipped = F.element_at("_near", -1)["_rank"] - size
+
+        # The nearest k are consecutive. A binary search moves that run up for as long as the
+        # candidate that it loses is farther away than the one that it gains.
+        def advance(start: Column, stride: Column) -> Column:
+            lost, gained = (F.get("_near", start + stride + at)["_point"] for at in (-1, k - 1))
+            return F.when(point - lost > gained - point, start + stride).otherwise(start)
+
+        strides = F.lit([2**power for power in reversed(range(k.bit_length()))])
+        lowest = F.greatest(F.col("_rank") - skipped - k, F.lit(0))
+        low = F.get("_near", F.greatest(F.col("_start") - 1, F.lit(0)))["_ties_from"]
+        high = F.get("_near", F.least(F.col("_start") + k, size - 1))["_ties_to"]
+        first = F.greatest(low, skipped)
+        return queries.withColumn("_start", F.aggregate(strides, lowest, advance)).select(
+            "_query", "_point", F.slice("_near", first - skipped + 1, high - first).alias("_band")
         )
 
     def _point(self) -> Column:
@@ -95,7 +125,7 @@ class LineIndex(CellIndex):
     def _guide(self, sample: Column, fanout: int) -> Column:
         """The borders between a cell's parts. Sampled points are candidates too, so nothing more
         than k of them away from a border, below ``low`` or above ``high``, is needed across it."""
-        step, k = cells.SAMPLES_PER_CELL, self.search.k
+        step, k = self.samples_per_cell, self.search.k
 
         def border(place: Column) -> Column:
             return F.struct(

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from pricecast.operators.neighbors import cells, geometry
+from pricecast.functions.arrays import computed_here
+from pricecast.operators.neighbors import geometry
 from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level
 from pricecast.operators.ordering import first_per_group
 from pricecast.operators.runs import behind_leaders, runs, to_matrix
-from pricecast.operators.skew import SALT, salt_hot_keys
+from pricecast.operators.skew import SALT
 from pricecast.sources.workspace import checkpoint
 
 
@@ -64,7 +65,7 @@ class SpaceIndex(CellIndex):
 
     def _search_cells(self, queries: DataFrame, query_id: str) -> DataFrame:
         """Add each query's ``neighbors`` within the cell that it has been sent to."""
-        queries, shelves = salt_hot_keys(queries, self.shelves, self.cell_keys, query_id)
+        queries, shelves = self._salted(queries, self.shelves, query_id)
         keys = [*self.cell_keys, SALT]
         candidate = self.shelves.schema["_shelf"].dataType.elementType
         neighbor = StructType([StructField("distance", DoubleType())])
@@ -102,7 +103,7 @@ class SpaceIndex(CellIndex):
         return F.array(*self.search.features).cast("array<double>")
 
     def _guide(self, sample: Column, fanout: int) -> Column:
-        per_leaf = cells.SAMPLES_PER_CELL
+        per_leaf = self.samples_per_cell
 
         @F.arrow_udf("array<array<double>>")
         def planes(samples: pa.Array) -> pa.Array:

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricecast.operators.skew import keys_with_more_than
 from pricecast.sources.workspace import checkpoint
 
+MAX_WINDOW_ROWS = 16_384
+
 
 def whole(group: WindowSpec) -> WindowSpec:
     """All rows of an ordered window. Keeping the order lets Spark merge it with its siblings."""
@@ -20,12 +23,12 @@ def with_position(
 ) -> DataFrame:
     """Add ``idx``, each row's position from 0 within its group, and ``n``, the group's size.
 
-    A window sorts a whole group in one task, which is right only if groups are ``bounded``, as a
-    daily series is by the calendar. Otherwise the rows are range-partitioned, so that a large
-    group spans many partitions, and the window runs over one count per partition and group.
-    Keys must not be null, and ``order`` should have no ties.
+    A window sorts a whole group in one task, so it is used only if a count shows all groups to be
+    small, or if they are ``bounded`` as a daily series is by the calendar. Otherwise the rows are
+    range-partitioned, so that a large group spans many partitions, and the window runs over one
+    count per partition and group. Keys must not be null, and ``order`` should have no ties.
     """
-    if bounded:
+    if bounded or (keys and keys_with_more_than(rows, keys, MAX_WINDOW_ROWS).isEmpty()):
         group = Window.partitionBy(*keys).orderBy(*order)
         idx = F.row_number().over(group).cast("long") - 1
         return rows.withColumns({"idx": idx, "n": F.count("*").over(whole(group))})

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.sources.catalog import small_frame
 from pricecast.sources.workspace import checkpoint
 
 SALT = "_salt"
-ROWS_PER_SALT = 50_000
-MAX_BROADCAST_KEYS = 10_000
+ROWS_PER_SALT = 5_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -21,6 +21,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def keys_with_more_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that have more than ``limit`` rows, with their ``count``."""
+    return rows.groupBy(*keys).count().where(F.col("count") > limit)
+
+
 def salt_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
@@ -33,8 +38,9 @@ def salt_hot_keys(
     The rows of a hot key are dealt out by a hash of ``id_col``, about ``rows_per_salt`` to each
     salt, and its partners are copied to each. All other keys get salt 0. Runs a job to count them.
     """
-    salts_needed = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT)).alias("_salts")
-    hot_keys = rows.groupBy(*keys).agg(salts_needed).where(F.col("_salts") > 1)
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    salts_needed = F.ceil(F.col("count") / rows_per_salt).alias("_salts")
+    hot_keys = keys_with_more_than(rows, keys, rows_per_salt).select(*keys, salts_needed)
     found = hot_keys.take(MAX_BROADCAST_KEYS + 1)
     if not found:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
@@ -45,10 +51,13 @@ def salt_hot_keys(
         hot_keys = checkpoint(hot_keys)
 
     salts = F.coalesce("_salts", F.lit(1))
-    rows, partners = (side.join(hot_keys, list(keys), "left") for side in (rows, partners))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, list(keys), "left").select(*side.columns, salt.alias(SALT))
+
     return (
-        rows.withColumn(SALT, F.pmod(F.xxhash64(id_col), salts)).drop("_salts"),
-        partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"),
+        salted(rows, F.pmod(F.xxhash64(id_col), salts)),
+        salted(partners, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 

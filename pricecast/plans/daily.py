@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import names_where
-from pricecast.functions.parsing import FIELDS, is_missing, is_valid
+from pricecast.functions.parsing import FIELDS, is_malformed, is_missing, is_valid
 from pricecast.functions.prices import PRICES
 from pricecast.operators.daily import (
     SPREADS,
@@ -35,6 +35,12 @@ def quarantine_malformed(raw: DataFrame, outputs: Outputs, strict: bool = False)
         raise ValueError(f"malformed fields, for example in {example}; see {table.path}")
 
 
+def typed_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every row of the raw export, naming its malformed fields, for uses other than means."""
+    raw = project_ohlc(read_table(spark, data_dir, "price_rows"), SYMBOL)
+    return cast_prices(raw.withColumn("malformed_fields", names_where(FIELDS, is_malformed)))
+
+
 def daily_market_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -8,6 +8,12 @@ from pricecast.plans.inputs_sql import (
     each_price,
 )
 
+TYPED_PRICE_ROWS = f"""
+    SELECT symbol, date, open, high, low, close,
+           list_filter([if(date_bad, 'date', NULL), {each_price("if({p}_bad, '{p}', NULL)")}],
+                       lambda name: name NOTNULL) AS malformed_fields
+    FROM {PARSED_ROWS}"""
+
 DAILY_MARKET_FEATURES = f"SELECT * FROM {MARKET_DAYS}"
 
 DAILY_SYMBOL_FEATURES = f"SELECT *, (close_open >= 0)::INT AS label FROM {SYMBOL_DAYS}"

@@ -39,6 +39,7 @@ from pricecast.plans.inputs import (
     complete_bars,
     market_days,
     shared_model,
+    split_bars,
     symbol_days,
 )
 from pricecast.sources.catalog import read_table
@@ -63,19 +64,16 @@ def classify_days(days: DataFrame, keys: Sequence[str] = (), k: int = K) -> Data
     return knn_vote(knn_join(days, days.where(is_train()), Search("date", keys, k=k)))
 
 
-def split_bars(
-    spark: SparkSession, data_dir: str, keys: Sequence[str], *columns: str
-) -> DataFrame:
-    """The complete bars, split at random within ``keys``."""
-    bars = complete_bars(spark, data_dir, *keys, *columns)
-    return checkpoint(random_split(bars, "bar_id", keys))
-
-
 def market_direction_accuracy(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Report how well the market's direction is classified, on test and on training days."""
+    return accuracy(market_direction_votes(spark, data_dir, k), ["split"])
+
+
+def market_direction_votes(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Show the vote behind the market's accuracy for every day, to see when it is wrong."""
     require_counts(k=k)
     days = split_days(market_days(spark, data_dir))
-    return accuracy(classify_days(days, k=k), ["split"])
+    return classify_days(days, k=k).select("date", "split", "open", *VOTE_COLUMNS, "label")
 
 
 def symbol_direction_accuracy(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:

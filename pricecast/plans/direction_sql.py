@@ -30,9 +30,13 @@ def _labelled(days: str) -> str:
 
 _MARKET_NEIGHBORS = neighbors("days", "days", "c.split = 'train'", "q.date", "c.date")
 
-MARKET_DIRECTION_ACCURACY = f"""
+MARKET_DIRECTION_VOTES = f"""
     WITH days AS MATERIALIZED {shuffled(_labelled(MARKET_DAYS), "true", "date")}
-    SELECT split, {ACCURACY} FROM {votes(_MARKET_NEIGHBORS, "date, split, label")} GROUP BY split"""
+    SELECT date, split, open, n_up, n_down, prediction, label
+    FROM {votes(_MARKET_NEIGHBORS, "date, split, open, label")}"""
+
+MARKET_DIRECTION_ACCURACY = f"""
+    SELECT split, {ACCURACY} FROM ({MARKET_DIRECTION_VOTES}) GROUP BY split"""
 
 _DAY_NEIGHBORS = neighbors("days", "days", _BY_TRAINING, "q.symbol, q.date", "c.date")
 

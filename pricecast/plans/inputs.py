@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,9 @@ from pricecast.operators.bars import labelled_bars
 from pricecast.operators.daily import cast_prices, daily_features, project_ohlc, usable_ticks
 from pricecast.operators.long_series import scaled_long_series
 from pricecast.operators.lstm.weights import load_model
+from pricecast.operators.splits import random_split
 from pricecast.sources.catalog import read_table
+from pricecast.sources.workspace import checkpoint
 
 SYMBOL = ("symbol",)
 SERIES = ("series_id",)
@@ -36,6 +40,12 @@ def complete_bars(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return labelled_bars(read_table(spark, data_dir, "price_bars")).select("bar_id", *columns)
 
 
+def split_bars(spark: SparkSession, data_dir: str, keys: Sequence[str], *columns: str) -> DataFrame:
+    """``complete_bars``, split at random within ``keys``."""
+    bars = complete_bars(spark, data_dir, *keys, *columns)
+    return checkpoint(random_split(bars, "bar_id", keys))
+
+
 def tick_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index's ticks as one numbered, scaled and split series."""
     ticks = usable_ticks(read_table(spark, data_dir, "index_ticks"))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators.lstm.by_key import gradient_step
+from pricecast.operators.lstm.by_key import gradient_step, gradients_by_key
 from pricecast.operators.lstm.optimizers import ADAM_RATE, EPOCHS, PLAIN_RATE
 from pricecast.operators.lstm.pooled import Epoch, WindowPools, lstm_descend, mean_gradient
 from pricecast.operators.lstm.sequential import lstm_fit_in_order
 from pricecast.operators.lstm.weights import (
     HIDDEN_UNITS,
-    check_models,
     lstm_init,
     model_rows,
     pack_models,
@@ -22,6 +21,7 @@ from pricecast.operators.windows import labelled_windows
 from pricecast.plans.inputs import SERIES, shared_model
 from pricecast.sources.catalog import read_table, small_frame
 from pricecast.sources.tables import Outputs
+from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
 TIME_ORDER = ("start_idx", "window_id")
@@ -68,11 +68,13 @@ def lstm_train_step(
     current = weights.read_or_build(lambda: read_table(spark, data_dir, "series_weights"))
     if weights.has_batch(step):
         return current
-    damaged = check_models(current, SERIES).where("not complete").drop("complete")
+    models = checkpoint(pack_models(current, SERIES))
+    damaged = current.select("series_id").distinct().join(models, "series_id", "left_anti")
     outputs.table("skipped").append(damaged.withColumn("step", F.lit(step)), step)
-    windows, models = _labelled(spark, data_dir).where(is_train()), pack_models(current, SERIES)
-    stepped = gradient_step(windows, models, SERIES, "window_id", learning_rate)
-    return weights.replace(unpack_models(stepped, SERIES), step)
+    windows = _labelled(spark, data_dir).where(is_train())
+    gradients = gradients_by_key(windows, models, SERIES, "window_id")
+    stepped = gradient_step(unpack_models(models, SERIES), gradients, SERIES, learning_rate)
+    return weights.replace(stepped, step)
 
 
 def lstm_fit_resumable(

@@ -19,8 +19,7 @@ from pricecast.operators.neighbors.join import (
 from pricecast.operators.series import WINDOW_LENGTH
 from pricecast.operators.splits import is_test, is_train
 from pricecast.operators.windows import labelled_windows, usable_windows
-from pricecast.plans.direction import split_bars
-from pricecast.plans.inputs import SERIES, SYMBOL, bar_days, complete_bars
+from pricecast.plans.inputs import SERIES, SYMBOL, bar_days, complete_bars, split_bars
 from pricecast.sources.catalog import read_table
 
 # Little of a ball lies beyond this share of its radius in any one direction, so stopping there

@@ -120,7 +120,7 @@ def live_direction_accuracy(
 
 def live_next_closes(
     updates: DataFrame,
-    stored_bars: DataFrame,
+    history: DataFrame,
     model: np.ndarray,
     out_dir: str | None = None,
     every: str | None = None,
@@ -150,7 +150,7 @@ def live_next_closes(
         # Last, so that a replayed batch still finds the bars as they were before it.
         bars.upsert(changed, number)
 
-    initial = bars.read_or_build(lambda: as_bar_store(stored_bars.select("bar_id", *BAR_FIELDS)))
+    initial = bars.read_or_build(lambda: as_bar_store(history.select("bar_id", *BAR_FIELDS)))
     forecasts.read_or_build(lambda: forecast_from(initial))
     return RunningJob([write_batches(updates, forecasts, store, every)], forecasts.read)
 

@@ -60,16 +60,16 @@ def live_forecast_errors(
 
 def live_online_training(
     windows: DataFrame,
-    start: np.ndarray,
+    model: np.ndarray,
     out_dir: str | None = None,
     every: str | None = None,
     learning_rate: float = PLAIN_RATE,
 ) -> RunningJob:
     """Let each series' model forecast an arriving window, and only then learn from its label.
 
-    So ``forecasts`` is an honest record of out-of-sample forecasts. The stream must deliver
-    windows by rising ``window_id``. The models live in the table ``models`` rather than in
-    streaming state, which lets Spark sort a batch and lets other jobs read them.
+    So ``forecasts`` is a true out-of-sample record. A series starts from a copy of ``model``, and
+    the stream must deliver windows by rising ``window_id``. The models live in the table
+    ``models`` rather than in streaming state, so Spark can sort a batch and others can read them.
     """
     require_rate(learning_rate)
     outputs = Outputs(windows.sparkSession, out_dir)
@@ -86,7 +86,7 @@ def live_online_training(
         present = batch.select("series_id").distinct()
         known = models.read().join(present, "series_id", "semi") if models.exists() else None
         visited = checkpoint(
-            sequential_pass(batch, SERIES, ["window_id"], start, known, learning_rate)
+            sequential_pass(batch, SERIES, ["window_id"], model, known, learning_rate)
         )
         forecasts.append(visited.select("window_id", *SERIES, "updates_before", "y_pred"), number)
         # Last, so that a replayed batch still finds the models as they were before it.

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricecast.sources.catalog import SCHEMAS, as_schema
+from pricecast.sources.tables import Table
 
 NAN, INF = math.nan, math.inf
 
@@ -74,13 +78,36 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | list)]
+    exact = [repr(value) for value in row if not _is_inexact(value)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 
+def _is_inexact(value) -> bool:
+    return isinstance(value, float) or isinstance(value, list) and any(map(_is_inexact, value))
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1.5e-9)
     return got == wanted
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_before(table_name: str, write: int = 1) -> Iterator[None]:
+    """Expect the job in this block to stop just before a table's n-th write becomes visible."""
+    publish, writes = Table._publish, itertools.count(1)
+
+    def publish_or_stop(table: Table, schema, base, changes, batch) -> None:
+        if table.path.endswith(f"/{table_name}") and (base or changes) and next(writes) == write:
+            raise Stopped("stopped on purpose")
+        publish(table, schema, base, changes, batch)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Table, "_publish", publish_or_stop)
+        yield
