@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def names_where(names: Iterable[str], condition: Callable[[str], Column]) -> Column:
     """An array of the names for which the condition holds, in the given order."""
-    return F.array_compact(F.array(*[F.when(condition(name), F.lit(name)) for name in names]))
+    # array_compact would be plainer, but it switches code generation off for the conditions.
+    return F.array_remove(F.array(*[F.when(condition(n), n).otherwise("") for n in names]), "")
 
 
 def computed_here(value: Column) -> Column:

@@ -51,10 +51,14 @@ def direction_label(move: Column | str) -> Column:
     return (as_column(move) >= 0).cast("int")
 
 
-def feature_distance(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """Euclidean distance, rounded half up to ``DECIMALS``."""
+def feature_distance(
+    left: Sequence[Column], right: Sequence[Column], rounded: bool = True
+) -> Column:
+    """Euclidean distance, by default rounded half up to ``DECIMALS``."""
     gaps = [a - b for a, b in zip(left, right, strict=True)]
     exact = F.abs(gaps[0]) if len(gaps) == 1 else F.sqrt(reduce(add, (g * g for g in gaps)))
+    if not rounded:
+        return exact
     # round() goes through BigDecimal, which would dominate a neighbour search.
     scale = 10.0**DECIMALS
     return F.when(exact < 1e9, F.floor(exact * scale + 0.5) / scale).otherwise(exact)

@@ -87,13 +87,13 @@ def forward(parameters: np.ndarray, x: np.ndarray, skip_first: bool = True) -> T
     # sigmoid(a) = tanh(a / 2) / 2 + 1 / 2, so one tanh activates all gates and cannot overflow.
     scale = np.array([0.5, 0.5, 1, 0.5], parameters.dtype).repeat(hidden)[:, None]
     matrix, shift = matrix * scale, 1 - scale
-    (f, i, g, o), h = by_gate(gates), trace.hidden
-    for t, active in enumerate(gates):
-        np.tanh(np.matmul(matrix, inputs[t], out=active), out=active)
+    per_step = zip(inputs, gates, *by_gate(gates), cells, cells[1:], trace.hidden[1:])
+    for z, active, f, i, g, o, cell_before, cell, h in per_step:
+        np.tanh(np.matmul(matrix, z, active), active)
         active *= scale
         active += shift
-        np.add(f[t] * cells[t], i[t] * g[t], out=cells[t + 1])
-        np.multiply(o[t], np.tanh(cells[t + 1]), out=h[t + 1])
+        np.add(f * cell_before, i * g, cell)
+        np.multiply(o, np.tanh(cell), h)
     return trace
 
 
@@ -125,14 +125,16 @@ def exact_gradient(parameters: np.ndarray, trace: Trace, error: np.ndarray) -> n
     np.multiply(o - o * o, squashed, out=delta_o)
     through_output = (1 - squashed * squashed) * o
 
-    at_hidden, at_cell = head[..., :-1, :] * error[..., None, :], 0
-    for t in reversed(range(len(deltas))):
-        at_cell = at_cell + at_hidden * through_output[t]
-        delta_f[t] *= at_cell
-        delta_i[t] *= at_cell
-        delta_g[t] *= at_cell
-        delta_o[t] *= at_hidden
-        at_hidden, at_cell = recurrent @ deltas[t], at_cell * f[t]
+    # The first three gates act through the cell, the output gate through the hidden state.
+    via_cell = np.moveaxis(deltas.reshape(*f.shape[:-2], 4, *f.shape[-2:]), -3, 1)[:, :3]
+    at_hidden, at_cell = head[..., :-1, :] * error[..., None, :], np.zeros_like(f[0])
+    per_step = (values[::-1] for values in (deltas, via_cell, delta_o, through_output, f))
+    for delta, cell_gates, output_gate, through, forget in zip(*per_step):
+        at_cell += at_hidden * through
+        cell_gates *= at_cell
+        output_gate *= at_hidden
+        at_cell *= forget
+        at_hidden = recurrent @ delta
     return _per_parameter(deltas, trace.inputs[:-1], trace, error)
 
 
@@ -173,6 +175,9 @@ def _per_parameter(
     deltas: np.ndarray, inputs: np.ndarray, trace: Trace, error: np.ndarray
 ) -> np.ndarray:
     """Sum gate errors times gate inputs over steps and windows, and append the head's share."""
-    matrix = np.concatenate(deltas, axis=-1) @ np.concatenate(inputs, axis=-1).swapaxes(-1, -2)
+    if error.shape[-1] == 1:
+        # With one window per model, the steps are the only axis long enough to multiply over.
+        deltas, inputs = deltas.swapaxes(0, -1), inputs.swapaxes(0, -1)
+    matrix = (deltas @ inputs.swapaxes(-1, -2)).sum(axis=0)
     head = (trace.head_inputs * error[..., None, :]).sum(axis=-1)
     return np.concatenate([matrix.reshape(*head.shape[:-1], -1), head], axis=-1)

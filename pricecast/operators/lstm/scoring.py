@@ -76,13 +76,13 @@ def lstm_score_by_key(
     keys = [*keys, SALT]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, leader, rows in runs(batches, keys):
-            model = leader["parameters"].values.to_numpy() if leader.is_valid else fallback
+        for _, rows, leader, has_leader in runs(batches, keys):
+            model = leader["parameters"].values.to_numpy() if has_leader else fallback
             if model is not None:
                 added = [
                     cell.predict(model, to_matrix(rows["x"])),
                     np.full(len(rows), cell.hidden_units(model), np.int32),
-                    np.full(len(rows), leader.is_valid),
+                    np.full(len(rows), has_leader),
                 ]
                 yield pa.record_batch([*rows.drop_columns([SALT]).columns, *added], schema.names)
 

@@ -36,9 +36,9 @@ SLACK = 2e-9
 class Search:
     """What to look for: the ``k`` candidates with equal ``keys`` that are nearest in ``features``.
 
-    The smaller ``id_col`` wins a tie. A neighbour is reported as a struct of ``distance``,
-    ``neighbor_id`` and ``neighbor_<name>`` for each column in ``carry``. Keys and ids must not be
-    null, and features must be finite.
+    Distances are ``rounded`` to nine decimals by default, and the smaller ``id_col`` wins a tie.
+    A neighbour is reported as a struct of ``distance``, ``neighbor_id`` and ``neighbor_<name>``
+    for each column in ``carry``. Keys and ids must not be null, and features must be finite.
 
     A ``reach`` below 1 makes a search over several features approximate: a query visits only the
     cells within that share of the distance at which it has already found ``k`` neighbours.
@@ -50,6 +50,7 @@ class Search:
     k: int = K
     carry: Sequence[str] = ("label",)
     reach: float = 1.0
+    rounded: bool = True
 
     def __post_init__(self):
         require_counts(k=self.k, features=len(self.features))
@@ -103,6 +104,10 @@ class CellIndex(ABC):
     def _point(self) -> Column:
         """A row's features as one value."""
 
+    @abstractmethod
+    def _coordinates(self) -> list[Column]:
+        """The features, taken back out of ``_point``."""
+
     @abstractmethod
     def _guide(self, sample: Column, fanout: int) -> Column:
         """How to cut a cell into about ``fanout`` parts at most, from a sorted sample of it."""
@@ -129,7 +134,8 @@ class CellIndex(ABC):
 
     def _without_surplus(self, candidates: DataFrame) -> DataFrame:
         """Of any number of candidates at one point, only the k smallest ids can be neighbours."""
-        at_point = [*self.cell_keys, "_point"]
+        # The hash adds nothing to the grouping, but settles most comparisons of the sort at once.
+        at_point = [F.xxhash64("_point"), *self.cell_keys, *self._coordinates()]
         return first_per_group(candidates, at_point, ["neighbor_id"], self.search.k).drop("rank")
 
     def _cut(self, size: int, total: int) -> None:

@@ -33,13 +33,16 @@ def cutting_planes(points: np.ndarray, depth: int) -> np.ndarray:
     return planes
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k nearest points as positions and rounded distances; earlier points win ties."""
+def nearest(
+    queries: np.ndarray, points: np.ndarray, k: int, rounded: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and distances of each query's k nearest points; earlier points win ties."""
     k, scale = min(k, len(points)), 10.0**DECIMALS
     with np.errstate(over="ignore", invalid="ignore"):
         query, point = np.concatenate(list(_contenders(queries, points, k)), axis=1)
-        exact = np.sqrt(np.square(queries[query] - points[point]).sum(axis=1))
-        distance = np.where(exact < 1e9, np.floor(exact * scale + 0.5) / scale, exact)
+        distance = np.sqrt(np.square(queries[query] - points[point]).sum(axis=1))
+        if rounded:
+            distance = np.where(distance < 1e9, np.floor(distance * scale + 0.5) / scale, distance)
     order = np.lexsort((distance, query))
     best = order[np.searchsorted(query[order], np.arange(len(queries)))[:, None] + np.arange(k)]
     return point[best], distance[best]

@@ -30,7 +30,7 @@ class LineIndex(CellIndex):
         candidates = self._candidates_for(placed)
         placed, candidates = self._salted(placed, candidates, query_id)
 
-        cell = [*self.cell_keys, SALT]
+        cell, rounded = [*self.cell_keys, SALT], self.search.rounded
         together = (
             placed.select(*cell, "_point", F.struct(*queries.columns).alias("_query"))
             .unionByName(candidates, allowMissingColumns=True)
@@ -38,7 +38,7 @@ class LineIndex(CellIndex):
         )
 
         def measured(candidate: Column) -> Column:
-            distance = feature_distance([F.col("_point")], [candidate["_point"]])
+            distance = feature_distance([F.col("_point")], [candidate["_point"]], rounded)
             fields = [candidate[name].alias(name) for name in self.described]
             return F.struct(distance.alias("distance"), *fields)
 
@@ -100,7 +100,7 @@ class LineIndex(CellIndex):
         )
 
     def _with_band(self, queries: DataFrame) -> DataFrame:
-        """Narrow ``_near`` to ``_band``: the k nearest candidates and all that may tie with them."""
+        """Narrow ``_near`` to ``_band``: the k nearest and all that may tie with them."""
         k, point, size = self.search.k, F.col("_point"), F.size("_near")
         skipped = F.element_at("_near", -1)["_rank"] - size
 
@@ -119,6 +119,9 @@ class LineIndex(CellIndex):
             "_query", "_point", F.slice("_near", first - skipped + 1, high - first).alias("_band")
         )
 
+    def _coordinates(self) -> list[Column]:
+        return [F.col("_point")]
+
     def _point(self) -> Column:
         return F.col(self.search.features[0]).cast("double")
 

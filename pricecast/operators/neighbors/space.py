@@ -33,13 +33,14 @@ class SpaceIndex(CellIndex):
         if self.levels:
             found, query_keys = checkpoint(found), [*self.search.keys, query_id]
             merged = F.slice(F.sort_array(F.concat("neighbors", "_further")), 1, self.search.k)
-            found = found.join(self._search_further(found, query_id), query_keys, "left")
+            further = self._search_further(found, query_id)
+            found = found.join(further.hint("merge"), query_keys, "left")
             found = found.withColumn("neighbors", computed_here(F.coalesce(merged, "neighbors")))
         return found.where(F.size("neighbors") > 0).select(*queries.columns, "neighbors")
 
     @cached_property
     def shelves(self) -> DataFrame:
-        """One row per cell, with its candidates as the array ``_shelf`` in the order of their ids."""
+        """One row per cell, with its candidates as the array ``_shelf``, sorted by id."""
         by_cell = self.candidates.repartition(*self.cell_keys)
         by_cell = by_cell if self.levels else self._without_surplus(by_cell)
         shelf = F.sort_array(F.collect_list(F.struct(*self.described, "_point")))
@@ -72,7 +73,8 @@ class SpaceIndex(CellIndex):
         for name in self.described:
             neighbor.add(name, candidate[name].dataType)
         schema = queries.schema.toNullable().add("neighbors", ArrayType(neighbor))
-        search = partial(_search_runs, keys=keys, described=self.described, k=self.search.k)
+        k, rounded = self.search.k, self.search.rounded
+        search = partial(_search_runs, keys=keys, described=self.described, k=k, rounded=rounded)
         return behind_leaders(queries, shelves, keys).mapInArrow(search, schema).drop(SALT)
 
     def _descend(self, rows: DataFrame, id_col: str, radius: Column) -> DataFrame:
@@ -87,7 +89,7 @@ class SpaceIndex(CellIndex):
         size, depth = len(self.search.features), _depth(level.fanout)
         node, margin = F.col("_node"), F.col("_margin")
         plane = F.get("_guide", node - 1)
-        side = sum((plane[j] * F.col("_point")[j] for j in range(size)), -plane[size])
+        side = sum((plane[axis] * x for axis, x in enumerate(self._coordinates())), -plane[size])
         children = (
             F.when(margin.isNull(), F.array(node))
             .when(margin <= -radius, F.array(2 * node))
@@ -99,6 +101,9 @@ class SpaceIndex(CellIndex):
             walking = walking.withColumn("_margin", side).withColumn("_node", F.explode(children))
         return walking.withColumn(CELL, F.col(CELL) * 2 ** (depth + 1) + node).select(*rows.columns)
 
+    def _coordinates(self) -> list[Column]:
+        return [F.col("_point")[axis] for axis in range(len(self.search.features))]
+
     def _point(self) -> Column:
         return F.array(*self.search.features).cast("array<double>")
 
@@ -124,16 +129,15 @@ def _depth(leaves: int) -> int:
 
 
 def _search_runs(
-    batches: Iterable[pa.RecordBatch], keys: list[str], described: list[str], k: int
+    batches: Iterable[pa.RecordBatch], keys: list[str], described: list[str], k: int, rounded: bool
 ) -> Iterator[pa.RecordBatch]:
-    for _, leader, queries in runs(batches, keys):
-        shelf = leader["_shelf"].values if leader.is_valid else None
-        if shelf is None:
-            shelf = pa.array([], leader.type["_shelf"].type.value_type)
-            chosen, distances = np.empty((len(queries), 0), int), np.empty(0)
+    for _, queries, leader, has_shelf in runs(batches, keys):
+        shelf = leader["_shelf"].values
+        if has_shelf:
+            points = to_matrix(queries["_point"]), to_matrix(shelf.field("_point"))
+            chosen, distances = geometry.nearest(*points, k, rounded)
         else:
-            points = to_matrix(shelf.field("_point"))
-            chosen, distances = geometry.nearest(to_matrix(queries["_point"]), points, k)
+            chosen, distances = np.empty((len(queries), 0), int), np.empty(0)
         fields = [shelf.field(name).take(chosen.ravel()) for name in described]
         found = pa.StructArray.from_arrays([distances.ravel(), *fields], ["distance", *described])
         offsets = np.arange(len(queries) + 1, dtype=np.int32) * chosen.shape[1]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricecast.operators.skew import keys_with_more_than
@@ -58,7 +58,7 @@ def with_position(
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1.
 

@@ -49,7 +49,7 @@ def random_folds(
 
 
 def chrono_split(series: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Add ``split`` to rows with ``idx`` and ``n``: the last ``ceil(test_share * n)`` are 'test'."""
+    """Add ``split`` by ``idx`` and ``n``: the last ``ceil(test_share * n)`` rows are 'test'."""
     return series.withColumn("split", _split(F.col("n") - 1 - F.col("idx"), test_share))
 
 

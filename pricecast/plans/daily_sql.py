@@ -25,11 +25,13 @@ TICKS_TO_DAILY_FEATURES = f"""
                  min(price) AS low, last(price ORDER BY ts, tick_id) AS close, count(*) AS ticks
           FROM {USABLE_TICKS} GROUP BY ALL)"""
 
+_PRICE_FIELD = "SELECT symbol, '{p}', {p}_text, {p} IS NOT NULL, {p}_bad FROM typed"
+
 PRICE_FIELD_QUALITY = f"""
     WITH typed AS {PARSED_ROWS},
     fields(symbol, field, text, valid, bad) AS (
         SELECT symbol, 'date', date_text, date IS NOT NULL, date_bad FROM typed UNION ALL
-        {each_price("SELECT symbol, '{p}', {p}_text, {p} NOTNULL, {p}_bad FROM typed", " UNION ALL ")})
+        {each_price(_PRICE_FIELD, " UNION ALL ")})
     SELECT symbol, field, count(*) FILTER (valid) AS n_valid,
            count(*) FILTER (NOT valid AND NOT bad) AS n_missing,
            count(*) FILTER (bad) AS n_malformed, min(text) FILTER (bad) AS example

@@ -133,7 +133,8 @@ def knn_leave_one_out_accuracy(spark: SparkSession, data_dir: str, k: int = K) -
 def knn_chrono_accuracy(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Test on each instrument's latest bars, beside always guessing its commoner direction."""
     bars = complete_bars(spark, data_dir, "symbol", "date", "open", "label")
-    bars = checkpoint(chrono_split(with_position(bars, SYMBOL, ["date", "bar_id"])).drop("idx", "n"))
+    bars = chrono_split(with_position(bars, SYMBOL, ["date", "bar_id"]))
+    bars = checkpoint(bars.drop("date", "idx", "n"))
     train, label = bars.where(is_train()), F.col("label")
     commoner = (2 * F.sum(label) >= F.count("*")).cast("int").alias("majority_label")
     guessed = F.when(F.col("majority_label") == 1, F.col("ups")).otherwise(F.col("downs"))
@@ -206,10 +207,11 @@ def direction_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     expected_close = unscaled(forecast(shared_model(spark, data_dir)))
     days = with_direction(bar_days(spark, data_dir)).drop("high", "low", *SPREADS)
     days = checkpoint(scaled_series(days, SYMBOL))
+    target = ("date", "open", "label")
     judged = checkpoint(
-        sliding_windows(days.where(is_test()), SYMBOL, from_target=["date", "open", "label"]).select(
+        sliding_windows(days.where(is_test()), SYMBOL, from_target=target).select(
             "symbol",
-            *[F.col(f"target_{name}").alias(name) for name in ("date", "open", "label")],
+            *[F.col(f"target_{name}").alias(name) for name in target],
             direction_label(difference(expected_close, "target_open")).alias("lstm_prediction"),
         )
     )

@@ -17,7 +17,7 @@ from pricecast.sources.workspace import checkpoint
 
 
 def next_closes(latest: DataFrame, model: np.ndarray) -> DataFrame:
-    """Add ``y_pred`` and ``forecast_close`` to the rows of ``latest_windows`` that have a window."""
+    """Add ``y_pred`` and ``forecast_close`` to the usable rows of ``latest_windows``."""
     scored = lstm_score(latest.where(F.col("left_out").isNull()), model)
     return scored.withColumn("forecast_close", unscaled("y_pred"))
 

@@ -78,10 +78,14 @@ def lstm_train_step(
 
 
 def lstm_fit_resumable(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    epochs: int = 20,
+    learning_rate: float = ADAM_RATE,
 ) -> DataFrame:
     """Give the shared model a short, resumable course of Adam on all training windows."""
-    return fit_shared_model(spark, data_dir, out_dir, epochs)
+    return fit_shared_model(spark, data_dir, out_dir, epochs, learning_rate)
 
 
 def fit_shared_model(
@@ -105,9 +109,11 @@ def fit_shared_model(
     return outputs.table("weights").replace(model_rows(spark, model))
 
 
-def lstm_validation_curve(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+def lstm_validation_curve(
+    spark: SparkSession, data_dir: str, epochs: int = 10, learning_rate: float = PLAIN_RATE
+) -> DataFrame:
     """Trace the first epochs of the shared model's training and held-out loss."""
-    return validation_curve(spark, data_dir, epochs)
+    return validation_curve(spark, data_dir, epochs, learning_rate)
 
 
 def validation_curve(
@@ -122,10 +128,14 @@ def validation_curve(
 
 
 def lstm_fit_per_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    epochs: int = 2,
+    learning_rate: float = PLAIN_RATE,
 ) -> DataFrame:
     """Adapt a copy of the shared model to each series in a few window-by-window epochs."""
-    return fit_series_models(spark, data_dir, out_dir, epochs)
+    return fit_series_models(spark, data_dir, out_dir, epochs, learning_rate)
 
 
 def fit_series_models(

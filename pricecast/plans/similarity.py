@@ -25,6 +25,7 @@ from pricecast.sources.catalog import read_table
 # Little of a ball lies beyond this share of its radius in any one direction, so stopping there
 # saves many visits to other cells and misses few neighbours.
 APPROXIMATE_REACH = 0.6
+WINDOW_VALUES = tuple(f"x{place}" for place in range(WINDOW_LENGTH))
 
 
 def quote_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def approx_similar_bars(
 ) -> DataFrame:
     """Find each bar's most similar other bars across all instruments; ``reach=1`` is exact."""
     bars = complete_bars(spark, data_dir, *PRICES)
-    search = Search("bar_id", (), PRICES, k, carry=(), reach=reach).with_spare()
+    search = Search("bar_id", (), PRICES, k, carry=(), reach=reach, rounded=False).with_spare()
     found = knn_join(bars, bars, search).withColumn("neighbors", other_neighbors("bar_id", k))
     return neighbor_rows(found, "bar_id").select("bar_id", "rank", "neighbor_id", "distance")
 
@@ -70,14 +71,16 @@ def approx_similar_windows(
     spark: SparkSession, data_dir: str, k: int = K, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
     """Find patterns like each test window among all series, and what followed them."""
-    found = _similar_windows(read_table(spark, data_dir, "model_windows"), (), k, reach)
+    search = Search("window_id", (), WINDOW_VALUES, k, ["y"], reach, rounded=False)
+    found = _similar_windows(read_table(spark, data_dir, "model_windows"), search)
     ranked = neighbor_rows(found, "window_id")
     return ranked.select("window_id", "rank", "neighbor_id", "neighbor_y", "distance")
 
 
 def window_analog_forecast(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Forecast each test window as the mean of what followed its series' most similar windows."""
-    found = _similar_windows(read_table(spark, data_dir, "model_windows"), SERIES, k, reach=1.0)
+    search = Search("window_id", SERIES, WINDOW_VALUES, k, ["y"])
+    found = _similar_windows(read_table(spark, data_dir, "model_windows"), search)
     total = F.aggregate("neighbors.neighbor_y", F.lit(0.0), lambda so_far, y: so_far + y)
     return found.select(
         "window_id",
@@ -88,9 +91,8 @@ def window_analog_forecast(spark: SparkSession, data_dir: str, k: int = K) -> Da
     )
 
 
-def _similar_windows(windows: DataFrame, keys: Sequence[str], k: int, reach: float) -> DataFrame:
-    values = {f"x{place}": F.get("x", place) for place in range(WINDOW_LENGTH)}
-    columns = ["window_id", *keys, "y", *values]
-    queries = usable_windows(windows.where(is_test())).withColumns(values).select(*columns)
-    train = labelled_windows(windows.where(is_train())).withColumns(values).select(*columns)
-    return knn_join(queries, train, Search("window_id", keys, list(values), k, ["y"], reach))
+def _similar_windows(windows: DataFrame, search: Search) -> DataFrame:
+    values = [F.get("x", place).alias(name) for place, name in enumerate(WINDOW_VALUES)]
+    columns = ["window_id", *search.keys, "y", *values]
+    queries = usable_windows(windows.where(is_test())).select(*columns)
+    return knn_join(queries, labelled_windows(windows.where(is_train())).select(*columns), search)

@@ -39,7 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Stream the Parquet files that land in a folder, oldest first, with a table's schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

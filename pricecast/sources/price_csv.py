@@ -15,6 +15,9 @@ from pricecast.operators.skew import salted_join
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_columns
 
+# Up to this many wanted files are named in a filter, so that the others are never opened.
+MAX_PRUNED_PATHS = 1_000
+
 
 class Deliveries(NamedTuple):
     """``files`` has the ``bad_columns`` of each file, ``lines`` the data lines of sound files."""
@@ -67,9 +70,12 @@ def scan_deliveries(spark: SparkSession, folder: str, paths: DataFrame) -> Deliv
     line that is not blank, and is joined back to the others.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    text = _scan_text(spark, folder)
+    few = [path for (path,) in paths.take(MAX_PRUNED_PATHS + 1)]
+    if len(few) <= MAX_PRUNED_PATHS:
+        text = text.where(F.col("_metadata.file_path").isin(few))
     lines = checkpoint(
-        _scan_text(spark, folder)
-        .select(F.col("_metadata.file_path").alias("path"), place.alias("place"), "value")
+        text.select(F.col("_metadata.file_path").alias("path"), place.alias("place"), "value")
         .withColumnRenamed("value", "line")
         .where(csv_text.is_filled(F.col("line")))
         .join(paths, "path", "left_semi")

@@ -203,7 +203,7 @@ class Outputs:
     def resume(self, **settings) -> Outputs:
         """Record the settings of a first run, and refuse to continue it with different ones."""
         journal = self.journal("settings")
-        recorded, settings = journal.read(), json.loads(json.dumps(settings))
+        recorded, settings = journal.read(), json.loads(json.dumps(settings, default=str))
         if recorded is None:
             journal.add(settings)
         elif recorded != settings:

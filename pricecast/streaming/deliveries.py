@@ -23,7 +23,8 @@ def live_market_features(
 ) -> RunningJob:
     """Keep the market's table ``daily`` current as files land; a late file revises its dates.
 
-    The state is one row per date. Files without a sound header are listed in ``refused``.
+    Each row of the feed is a file of its own, even under a repeated name. The state is one row per
+    date. Files without a sound header are listed in ``refused``.
     """
     outputs = Outputs(files.sparkSession, out_dir)
     days = (

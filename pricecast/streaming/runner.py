@@ -41,7 +41,7 @@ def write_batches(
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``store``, keeping the stream's progress in ``table``.
+    """Pass each micro-batch and its number to ``store``, keeping the progress beside ``table``.
 
     Spark replays an unfinished batch under the same number, and a table ignores a number it has
     seen. With an interval such as "1 minute" in ``every`` the query keeps running; without one it

@@ -11,7 +11,7 @@ OWN_MODELS[9] = plain_lstm.random_model(1, 4)
 
 BAD_PRICES = ["N/A", "$3.10", "3,10", "inf", "1e999", "1.5d", "0x1p3", "\t4", "4\n", "٣", "1 2"]
 ABSENT_PRICES = [None, "", "  ", "NaN", " nan"]
-BAD_DATES = ["2020-02-30", "2020-01", "20200102", "2020-01-02 00:00", "0000-01-01", "date", "", None]
+BAD_DATES = ["2020-02-30", "2020-01", "20200102", "2020-01-02 00:00", "0000-01-01", "date"]
 
 
 def tables():
@@ -43,9 +43,10 @@ def _bars(seed):
 
 def price_rows():
     rows = [(str(date), *map(str, prices), symbol) for symbol, date, *prices in _bars(1)]
-    rows += [(" 2020-1-8 ", " +1.5", "2e0 ", ".5", "3.", "A"), ("0001-1-1", "1", "1", "1", "1", "B")]
+    rows += [(" 2020-1-8 ", " +1.5", "2e0 ", ".5", "3.", "A")]
+    rows += [("0001-1-1", "1", "1", "1", "1", "B")]
     rows += [(str(day(14)), text, "2", "1", text, "A") for text in BAD_PRICES + ABSENT_PRICES]
-    rows += [(text, "1", "2", "0", "1", "HOT") for text in BAD_DATES]
+    rows += [(text, "1", "2", "0", "1", "HOT") for text in [*BAD_DATES, "", None]]
     rows += [(str(day(2000)), None, "2", "x", "1", symbol) for symbol in ("A", "A", None)]
     rows += [(str(day(2001)), None, "2", "1", "1", "A"), (str(day(2001)), "1", "", "", "", None)]
     return rows + [(str(day(2002)), "1", "2", "", "", "B"), (str(day(2002)), "", "", "1", "2", "B")]
@@ -55,7 +56,7 @@ def price_files():
     header = "date,open,high,low,close"
     named = [
         ("a", f"{header},symbol\n2020-01-01,1,2,0,1,A\n2020-01-01,1,2,0,1,A\n2031-1-1,1,1,1,1, b"),
-        ("b", f"﻿ \r\n\r\n{header}\r\n2020-01-08,3,4,2,3\r\n  \r\n2020-01-08,3\r\n,,,,\r\n"),
+        ("b", f"\ufeff \r\n\r\n{header}\r\n2020-01-08,3,4,2,3\r\n  \r\n2020-01-08,3\r\n,,,,\r\n"),
         ("c", '"note","close","date","low","high","open","symbol","symbol"\n'),
         ("c", 'note,close,date,low,high,open,symbol\n"x, ""y""","9","2020-1-1",7,"",8,"Q,""",z\n'),
         ("d", f'{header}\n2020-13-01,1,2,0,1\n{header}\n2020-01-15,"3,10",N/A,NaN,1,surplus'),
@@ -63,7 +64,7 @@ def price_files():
         ("f", f"{header},close\n2020-01-01,1,2,0,1,1\n"),
         ("g", "Date, open,high,low\n2020-01-01,1,2,0\n"),
         ("h", ""),
-        ("i", "﻿\n \n"),
+        ("i", "\ufeff\n \n"),
         ("a", f"{header},symbol,symbol\n2020-01-01,5,6,4,5,A,B\n2032-1-1,1,1,1,1\n"),
         ("b", "date,open\n2020-01-08,1\n"),
         ("j", f'{header},note\n2033-1-1,1,2,0,1,"' + 'long, ""quoted"" ' * 5000 + '"'),
@@ -89,7 +90,7 @@ def bar_updates():
     for update_id in draw.sample(range(150), 150):
         sent = draw.randint(900, 905)
         symbol = draw.choice(["HOT", "HOT", "A", "NEW", "ONE", None])
-        date = draw.choice([day(sent), day(sent - 2), day(sent - 3), day(draw.randint(0, 70)), None])
+        date = draw.choice([*map(day, [sent, sent - 2, sent - 3, draw.randint(0, 70)]), None])
         prices = [draw.choice([NAN, None, *range(-4, 40)]) for _ in range(4)]
         bar_id = draw.choice([draw.randint(0, 30), draw.randint(1000, 1040)])
         updates.append(
@@ -122,7 +123,8 @@ def model_windows():
         values = [draw.randint(0, 4) / 4 for _ in range(train + test + 10)]
         for start in range(train + test):
             split = "train" if start < train else "test"
-            windows.append((series_id, split, start, values[start : start + 10], values[start + 10]))
+            *x, y = values[start : start + 11]
+            windows.append((series_id, split, start, x, y))
     for split in ("train", "test"):
         faulty = [None, [], [0.5] * 9, [0.5] * 11, [0.5] * 9 + [None], [NAN] + [0.5] * 9]
         windows += [(series_id, split, 3, x, 0.5) for x in faulty for series_id in (2, 6)]

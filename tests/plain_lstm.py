@@ -84,3 +84,14 @@ def loss(model, windows):
 
 def rmse(model, windows):
     return (2 * loss(model, windows) / len(windows)) ** 0.5
+
+
+def online_forecasts(start, windows):
+    """Rows of the windows table, each forecast first and learned from afterwards."""
+    learned, rows = {}, []
+    for window_id, series_id, _, _, x, y in windows:
+        model, updates = learned.get(series_id, (start, 0))
+        rows.append((window_id, series_id, updates, forecast(model, x)))
+        if y is not None and np.isfinite(y):
+            learned[series_id] = moved(model, gradient(model, [(x, y)]), 0.1), updates + 1
+    return rows

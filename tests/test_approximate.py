@@ -1,5 +1,8 @@
 """The estimating jobs stay within their error bounds."""
 
+import math
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -22,12 +25,12 @@ def assert_mostly_nearest(found, queries, candidates):
     """``found`` has (query, rank, neighbour, distance); the others map ids to points."""
     ids, points = np.array(list(candidates)), np.array(list(candidates.values()))
     found, hits = sorted(found), 0
-    assert [row[:2] for row in found] == [(q, rank) for q in sorted(queries) for rank in range(1, 8)]
+    assert [row[:2] for row in found] == list(product(sorted(queries), range(1, 8)))
     for first in range(0, len(found), 7):
         (query, *_), _, neighbors, distances = zip(*found[first : first + 7])
         true = np.linalg.norm(points - queries[query], axis=1)
         assert len(set(neighbors) - {query}) == 7 and list(distances) == sorted(distances)
-        claimed = np.linalg.norm([np.subtract(candidates[n], queries[query]) for n in neighbors], axis=1)
+        claimed = np.array([math.dist(candidates[n], queries[query]) for n in neighbors])
         assert np.abs(claimed - distances).max() < 1e-9
         hits += np.count_nonzero(claimed <= np.partition(true[ids != query], 6)[6] + 1e-9)
     assert hits / len(found) > 0.95

@@ -63,9 +63,7 @@ def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     assert ingest_price_csv(spark, deliver(tmp_path / "in", [])).count() == 0
 
 
-@pytest.mark.parametrize(
-    ("first", "stop"), [("file_id < 6", "applied"), ("file_id >= 6", "daily")]
-)
+@pytest.mark.parametrize(("first", "stop"), [("file_id < 6", "applied"), ("file_id >= 6", "daily")])
 def test_deliveries_in_several_runs_equal_a_rebuild(spark, odd_data, out_dir, first, stop):
     history, files = (read_table(spark, odd_data, name) for name in ("price_rows", "price_files"))
     outputs = Outputs(spark, out_dir)
@@ -85,12 +83,12 @@ def test_deliveries_in_several_runs_equal_a_rebuild(spark, odd_data, out_dir, fi
 def test_updates_merge_in_any_order_and_any_number_of_times(spark, odd_data, tmp_path, out_dir):
     bars, updates = odd_tables.price_bars(), odd_tables.bar_updates()
     newer = sorted(updates, key=lambda update: (update[2], update[0]))[len(updates) // 2 :]
-    halfway = rows_of(
-        bars_apply_updates(spark, write_tables(tmp_path, price_bars=bars, bar_updates=newer), out_dir)
-    )
+    newer_half = write_tables(tmp_path, price_bars=bars, bar_updates=newer)
+    halfway = bars_apply_updates(spark, newer_half, out_dir)
     with stopping_before("bars"):
         bars_apply_updates(spark, odd_data, out_dir)
-    assert Outputs(spark, out_dir).table("bars").read().where("not deleted").count() == len(halfway)
+    stored = Outputs(spark, out_dir).table("bars").read()
+    assert_rows(stored.where("not deleted").select(*halfway.columns), rows_of(halfway))
 
     for _ in range(2):
         merged = bars_apply_updates(spark, odd_data, out_dir)

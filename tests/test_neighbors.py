@@ -77,7 +77,8 @@ def test_ties_go_to_the_smaller_id_and_tied_votes_predict_up(spark, k, expected)
 
 def assert_exact(spark, size, k, keys):
     random = np.random.default_rng(size + k)
-    (train, train_rows), (queries, query_rows) = (point_rows(spark, random, n, size) for n in (900, 300))
+    train, train_rows = point_rows(spark, random, 900, size)
+    queries, query_rows = point_rows(spark, random, 300, size)
     index = build_index(train_rows, Search("id", keys, train_rows.columns[2:], k, carry=()))
     expected = []
     for key, number, *point in queries:

@@ -53,9 +53,9 @@ def test_a_hot_group_is_ranked_across_partitions(spark, monkeypatch):
     assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
 
 
-@pytest.mark.parametrize(("count", "share", "held_out"), [(100, 0.07, 7), (1, 0.2, 1), (36, 0.2, 8)])
-def test_a_random_split_has_an_exact_size(spark, count, share, held_out):
-    assert random_split(spark.range(count), "id", [], share).where(is_test()).count() == held_out
+@pytest.mark.parametrize(("count", "share", "size"), [(100, 0.07, 7), (1, 0.2, 1), (36, 0.2, 8)])
+def test_a_random_split_has_an_exact_size(spark, count, share, size):
+    assert random_split(spark.range(count), "id", [], share).where(is_test()).count() == size
 
 
 def test_a_random_split_depends_on_the_seed_but_not_on_the_layout(spark):

@@ -87,7 +87,8 @@ def test_on_time_means(spark, out_dir, run_with_a_stop):
     ]
     means = run_with_a_stop(bars.live_on_time_means, "bar_updates", batches, "means")
     assert_rows(
-        means.select("date", "n_bars", "close", "n_late"), [(day(0), 2, 20.0, 1), (day(1), 0, None, 1)]
+        means.select("date", "n_bars", "close", "n_late"),
+        [(day(0), 2, 20.0, 1), (day(1), 0, None, 1)],
     )
     assert_rows(Outputs(spark, out_dir).table("late").read().select("update_id"), [(3,), (5,)])
 
@@ -125,7 +126,8 @@ def test_next_closes(spark, odd_data, out_dir, run_with_a_stop):
     )
     scored = inputs_sql.forecasts(forecasts_sql.latest_windows(bars_sql.UPDATED_DAYS))
     columns = f"symbol, days, last_date, {forecasts_sql.FORECAST_CLOSE}"
-    assert_matches_sql(forecasts, odd_data, f"WITH RECURSIVE {scored} SELECT {columns} FROM forecasts")
+    sql = f"WITH RECURSIVE {scored} SELECT {columns} FROM forecasts"
+    assert_matches_sql(forecasts, odd_data, sql)
     at_first = Outputs(spark, out_dir).table("forecasts").read(version=1)
     assert_rows(at_first.select("symbol").subtract(forecasts.select("symbol")), [("a ",)])
 
@@ -150,12 +152,7 @@ def test_online_training(spark, odd_data, run_with_a_stop):
     batches, start = thirds(odd_tables.model_windows()), shared_model(spark, odd_data)
     job = windows.live_online_training
     forecasts = run_with_a_stop(job, "model_windows", batches, "models", start)
-    states, expected = {}, []
-    for window_id, series_id, _, _, x, y in odd_tables.usable_windows():
-        model, updates = states.get(series_id, (odd_tables.SHARED_MODEL, 0))
-        expected.append((window_id, series_id, updates, plain.forecast(model, x)))
-        if odd_tables.is_number(y):
-            states[series_id] = plain.moved(model, plain.gradient(model, [(x, y)]), 0.1), updates + 1
+    expected = plain.online_forecasts(odd_tables.SHARED_MODEL, odd_tables.usable_windows())
     assert_rows(forecasts, expected)
 
 
