@@ -33,7 +33,7 @@ from pricecast.sources.tables import Journal
 from pricecast.validation import require_choice, require_counts, require_rate
 
 BLOCK_WINDOWS = 1024
-MAX_POOLS = 10_000
+MAX_POOLS = 1_000
 # Partial sums are added up in stages, so that no process takes in more partitions than this.
 FAN_IN = 128
 SUMS_SCHEMA = "request int, sums array<double>"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.skew import salt_hot_keys, salted_join
+from pricecast.operators.skew import broadcast_if_small, salt_hot_keys, salted_join
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
@@ -123,8 +123,8 @@ class CellIndex(ABC):
     def _candidates_for(self, queries: DataFrame) -> DataFrame:
         if not self._is_kept:
             return self.candidates
-        visited = queries.select(*self.cell_keys).distinct()
-        return self.candidates.join(visited, self.cell_keys, "left_semi")
+        visited = broadcast_if_small(queries.select(*self.cell_keys).distinct())
+        return self.candidates.join(visited, self.cell_keys, "semi")
 
     def _salted(
         self, queries: DataFrame, candidates: DataFrame, query_id: str

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricecast.operators.skew import keys_with_more_than
+from pricecast.operators.skew import broadcast_if_small, keys_with_more_than
 from pricecast.sources.workspace import checkpoint
 
 MAX_WINDOW_ROWS = 16_384
@@ -52,7 +52,7 @@ def with_position(
             F.sum("_size").over(whole(group)).alias("n"),
         )
     )
-    return placed.join(offsets, [*keys, "_part"]).select(
+    return placed.join(broadcast_if_small(offsets), [*keys, "_part"]).select(
         *rows.columns, (F.col("_row") + F.col("_offset")).alias("idx"), "n"
     )
 

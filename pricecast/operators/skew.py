@@ -1,4 +1,4 @@
-"""Spreading the rows of hot keys over many tasks."""
+"""Keeping joins balanced when some keys are hot."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from pricecast.sources.workspace import checkpoint
 
 SALT = "_salt"
 ROWS_PER_SALT = 5_000
-MAX_BROADCAST_KEYS = 100_000
+MAX_LISTED_KEYS = 10_000
+MAX_BROADCAST_KEYS = 500_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -26,6 +27,16 @@ def keys_with_more_than(rows: DataFrame, keys: Sequence[str], limit: int) -> Dat
     return rows.groupBy(*keys).count().where(F.col("count") > limit)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Compute a table of keys and counts now, and broadcast it if it has few enough rows.
+
+    Left to itself, Spark would learn its size only after shuffling the large side of the join.
+    A larger table gives a plain shuffle join, which adaptive execution can unskew.
+    """
+    stored = checkpoint(keys)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
 def salt_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
@@ -41,14 +52,13 @@ def salt_hot_keys(
     rows_per_salt = rows_per_salt or ROWS_PER_SALT
     salts_needed = F.ceil(F.col("count") / rows_per_salt).alias("_salts")
     hot_keys = keys_with_more_than(rows, keys, rows_per_salt).select(*keys, salts_needed)
-    found = hot_keys.take(MAX_BROADCAST_KEYS + 1)
+    found = hot_keys.take(MAX_LISTED_KEYS + 1)
     if not found:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-    if len(found) <= MAX_BROADCAST_KEYS:
+    if len(found) <= MAX_LISTED_KEYS:
         hot_keys = F.broadcast(small_frame(rows.sparkSession, found, hot_keys.schema))
     else:
-        # A stored side makes this a plain shuffle join, which adaptive execution can unskew.
-        hot_keys = checkpoint(hot_keys)
+        hot_keys = broadcast_if_small(hot_keys)
 
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.functions.prices import PRICES, TOLERANCE
+from pricecast.functions.prices import (
+    PRICES,
+    TOLERANCE,
+    difference,
+    direction_label,
+    finite_or_null,
+    is_finite,
+)
 from pricecast.operators.bars import (
     BAR_FIELDS,
     as_bar_store,
@@ -13,11 +20,8 @@ from pricecast.operators.bars import (
     live_bars,
     newest_updates,
 )
-from pricecast.operators.daily import daily_features, with_direction
-from pricecast.plans.inputs import SYMBOL
 from pricecast.sources.catalog import read_table
 from pricecast.sources.tables import Outputs
-from pricecast.sources.workspace import checkpoint
 
 
 def bars_apply_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,38 +40,41 @@ def bars_apply_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def daily_features_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the instrument days that the change feed adds, removes or alters.
 
-    Models that were trained on these days are stale. Only days that an update enters or leaves
-    are averaged.
+    Models that were trained on these days are stale. One aggregation averages each day both as it
+    was and as it will be.
     """
-    day = ["symbol", "date"]
-    bars = read_table(spark, data_dir, "price_bars").select("bar_id", *BAR_FIELDS)
-    updates = checkpoint(newest_updates(read_table(spark, data_dir, "bar_updates")))
-    arriving = live_bars(updates).select(*bars.columns)
-    touched = bars.join(updates, "bar_id", "semi").unionByName(arriving).select(*day).distinct()
-    before = checkpoint(bars.join(touched, day, "semi"))
-    after = before.join(updates, "bar_id", "anti").unionByName(arriving)
+    bars = read_table(spark, data_dir, "price_bars")
+    updates = read_table(spark, data_dir, "bar_updates")
+    superseded = updates.select("bar_id", F.lit(False).alias("new")).distinct()
+    stored = bars.join(superseded, "bar_id", "left").fillna({"new": True})
+    arriving = live_bars(newest_updates(updates)).withColumn("new", F.lit(True))
+    versions = stored.select(*BAR_FIELDS, "new", F.lit(True).alias("old")).unionByName(
+        arriving.select(*BAR_FIELDS, "new", F.lit(False).alias("old"))
+    )
 
-    def days(side: DataFrame, name: str) -> DataFrame:
-        labelled = with_direction(daily_features(side, SYMBOL))
-        return labelled.select(*day, F.struct(*PRICES, "label").alias(name))
+    def complete_day(side: str) -> Column:
+        means = [F.avg(F.when(F.col(side), finite_or_null(p))).alias(p) for p in PRICES]
+        return F.when(is_finite(*means), F.struct(*means)).alias(side)
 
     old, new = F.col("old"), F.col("new")
     largest_move = F.greatest(*[F.abs(new[price] - old[price]) for price in PRICES])
     change = (
-        F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
+        F.when(old.isNull() & new.isNotNull(), "added")
+        .when(old.isNotNull() & new.isNull(), "removed")
         .when(largest_move > TOLERANCE, "changed")
     )
     return (
-        days(before, "old")
-        .join(days(after, "new"), day, "full")
+        versions.dropna(subset=["symbol", "date"])
+        .groupBy("symbol", "date")
+        .agg(complete_day("old"), complete_day("new"))
+        .where(change.isNotNull())
         .select(
-            *day,
+            "symbol",
+            "date",
             change.alias("change"),
             old["close"].alias("old_close"),
             new["close"].alias("new_close"),
-            old["label"].alias("old_label"),
-            new["label"].alias("new_label"),
+            direction_label(difference(old["close"], old["open"])).alias("old_label"),
+            direction_label(difference(new["close"], new["open"])).alias("new_label"),
         )
-        .where(F.col("change").isNotNull())
     )

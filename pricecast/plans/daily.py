@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import names_where
@@ -21,6 +21,7 @@ from pricecast.operators.daily import (
     with_direction,
     with_spreads,
 )
+from pricecast.operators.skew import broadcast_if_small
 from pricecast.plans.inputs import SYMBOL
 from pricecast.sources.catalog import read_table
 from pricecast.sources.tables import Outputs
@@ -84,11 +85,11 @@ def price_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     Averaging skips bad fields silently, so this is where a broken source shows.
     """
 
-    def state(name: str):
+    def state(name: str) -> Column:
         valid = is_valid(name)
         return F.when(valid, "valid").when(is_missing(name), "missing").otherwise("malformed")
 
-    def tally(name: str):
+    def tally(name: str) -> Column:
         found = F.col(f"{name}_state")
         counts = [F.count_if(found == s).alias(f"n_{s}") for s in ("valid", "missing", "malformed")]
         example = F.min(F.when(found == "malformed", F.col(name))).alias("example")
@@ -117,7 +118,7 @@ def dropped_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where((F.col("n_rows") > 0) & (F.size("lacking") > 0))
     )
-    market_gaps = gaps.where("market_too").select("date", "market_too")
+    market_gaps = broadcast_if_small(gaps.where("market_too").select("date", "market_too"))
     return (
         gaps.where(F.col("symbol").isNotNull())
         .drop("market_too")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.parsing import FIELDS, is_malformed
@@ -16,6 +16,7 @@ from pricecast.operators.daily import (
     means_of_totals,
     with_spreads,
 )
+from pricecast.operators.skew import broadcast_if_small
 from pricecast.sources.catalog import read_table
 from pricecast.sources.price_csv import data_lines, list_files, scan_deliveries, with_headers
 from pricecast.sources.tables import Outputs
@@ -25,33 +26,23 @@ from pricecast.sources.workspace import checkpoint
 def price_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each delivered file whether a strict run would accept it, and what is wrong."""
     files = read_table(spark, data_dir, "price_files").select("file_id", "content")
-    bad_prices = sum(is_malformed(price).cast("int") for price in PRICES)
-    faults = (
-        data_lines(files)
-        .groupBy("file_id")
-        .agg(F.sum(bad_prices).alias("prices"), F.count_if(is_malformed("date")).alias("dates"))
-    )
     sound = F.size("bad_columns") == 0
+    bad_prices = F.sum(sum(is_malformed(price).cast("int") for price in PRICES))
     status = (
         F.when(~sound, "bad_header")
-        .when(F.col("prices") > 0, "malformed_price")
-        .when(F.col("dates") > 0, "malformed_date")
+        .when(F.col("malformed_prices") > 0, "malformed_price")
+        .when(F.col("malformed_dates") > 0, "malformed_date")
         .otherwise("ok")
     )
-    return (
-        with_headers(files)
-        .select("file_id", "bad_columns", F.size("lines").cast("long").alias("data_lines"))
-        .join(faults, "file_id", "left")
-        .fillna(0, ["prices", "dates"])
-        .select(
-            "file_id",
-            status.alias("status"),
-            "bad_columns",
-            "data_lines",
-            F.when(sound, F.col("prices")).alias("malformed_prices"),
-            F.when(sound, F.col("dates")).alias("malformed_dates"),
+    checked = (
+        data_lines(files, keep_all_files=True)
+        .groupBy("file_id", "bad_columns", "data_lines")
+        .agg(
+            F.when(sound, bad_prices).alias("malformed_prices"),
+            F.when(sound, F.count_if(is_malformed("date"))).alias("malformed_dates"),
         )
     )
+    return checked.select("file_id", status.alias("status"), *checked.columns[1:])
 
 
 def ingest_price_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +71,7 @@ def ingest_price_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     new = list_files(spark, folder)
     if claimed.exists():
         finish_load(claimed.last_batch())
-        new = new.join(claimed.read(), "path", "left_anti")
+        new = new.join(claimed.read(), "path", "anti")
         if new.isEmpty():
             return bars.read()
     load = (claimed.last_batch() or 0) + 1
@@ -113,7 +104,7 @@ def apply_deliveries(history: DataFrame, files: DataFrame, outputs: Outputs) ->
     daily.read_or_build(lambda: _days_of_totals(history_totals))
 
     if applied.exists():
-        files = files.join(applied.read(), "file_id", "left_anti")
+        files = files.join(applied.read(), "file_id", "anti")
     sound = (F.size("bad_columns") == 0).alias("sound")
     new = checkpoint(with_headers(files).select("file_id", "file_name", "arrived_at", sound))
     if new.isEmpty():
@@ -127,7 +118,8 @@ def apply_deliveries(history: DataFrame, files: DataFrame, outputs: Outputs) ->
         F.max_by("file_id", F.struct("arrived_at", "file_id")).alias("file_id")
     )
     delivered = file_totals.read()
-    touched = checkpoint(delivered.join(namesakes, "file_id", "semi").select("date").distinct())
+    touched = delivered.join(namesakes, "file_id", "semi").select("date").distinct()
+    touched = broadcast_if_small(touched)
     totals = delivered.join(current, "file_id", "semi").drop("file_id").unionByName(history_totals)
     daily.upsert(_days_of_totals(totals.join(touched, "date", "semi")), replacing=touched)
     applied.append(new)
@@ -135,7 +127,7 @@ def apply_deliveries(history: DataFrame, files: DataFrame, outputs: Outputs) ->
 
 
 def _days_of_totals(totals: DataFrame) -> DataFrame:
-    def rows(delivered: bool):
+    def rows(delivered: bool) -> Column:
         return F.sum(F.when(F.col("delivered") == delivered, F.col("n_rows")).otherwise(0))
 
     return (

@@ -1,4 +1,7 @@
-"""Forecasting closes from prices with the stored model."""
+"""Forecasting closes from prices with one model for all instruments.
+
+That is the stored shared model, unless ``weights`` names the table that a training job wrote.
+"""
 
 from __future__ import annotations
 
@@ -23,14 +26,14 @@ def next_closes(latest: DataFrame, model: np.ndarray) -> DataFrame:
 
 
 def next_day_close_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weights: str | None = None
 ) -> DataFrame:
     """Forecast every instrument's next close, in price units, from the raw export.
 
     Upserts into ``forecasts`` by symbol and last date, so that table builds up a record of past
     forecasts. ``left_out`` lists the instruments that are constant or too short.
     """
-    model, outputs = shared_model(spark, data_dir), Outputs(spark, out_dir)
+    model, outputs = shared_model(spark, data_dir, weights), Outputs(spark, out_dir)
     latest = checkpoint(latest_windows(symbol_days(spark, data_dir), SYMBOL))
     left_out = latest.select("symbol", "days", F.col("left_out").alias("reason"))
     outputs.table("left_out").replace(left_out.dropna(subset=["reason"]))
@@ -41,9 +44,11 @@ def next_day_close_forecast(
     return forecasts
 
 
-def multi_day_close_forecast(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+def multi_day_close_forecast(
+    spark: SparkSession, data_dir: str, days: int = 5, weights: str | None = None
+) -> DataFrame:
     """Forecast several closes ahead by feeding each forecast back in as if it had happened."""
-    path = forecast_path(shared_model(spark, data_dir), days)
+    path = forecast_path(shared_model(spark, data_dir, weights), days)
     return (
         latest_windows(bar_days(spark, data_dir), SYMBOL)
         .where(F.col("left_out").isNull())
@@ -58,11 +63,13 @@ def multi_day_close_forecast(spark: SparkSession, data_dir: str, days: int = 5)
     )
 
 
-def symbol_forecast_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_forecast_vs_observed(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """Replay the model over each instrument's history: forecast beside actual close, by date."""
     series = scaled_series(bar_days(spark, data_dir), SYMBOL)
     windows = sliding_windows(series, SYMBOL, from_target=["date", "close"])
-    return lstm_score(windows, shared_model(spark, data_dir)).select(
+    return lstm_score(windows, shared_model(spark, data_dir, weights)).select(
         "symbol",
         "target_date",
         "split",
@@ -73,11 +80,13 @@ def symbol_forecast_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def long_series_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_series_forecast_errors(
+    spark: SparkSession, data_dir: str, weights: str | None = None
+) -> DataFrame:
     """Report the model's errors on the index's ticks month by month, to see when it fails."""
     windows = long_sliding_windows(tick_series(spark, data_dir), from_target=["ts"])
     return (
-        lstm_score(windows, shared_model(spark, data_dir))
+        lstm_score(windows, shared_model(spark, data_dir, weights))
         .groupBy("split", F.trunc(F.to_date("target_ts"), "month").alias("month"))
         .agg(*error_figures(forecast_error()))
     )

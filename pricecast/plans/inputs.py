@@ -13,6 +13,7 @@ from pricecast.operators.long_series import scaled_long_series
 from pricecast.operators.lstm.weights import load_model
 from pricecast.operators.splits import random_split
 from pricecast.sources.catalog import read_table
+from pricecast.sources.tables import Table
 from pricecast.sources.workspace import checkpoint
 
 SYMBOL = ("symbol",)
@@ -52,6 +53,11 @@ def tick_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled_long_series(ticks, ["ts", "tick_id"], "price")
 
 
-def shared_model(spark: SparkSession, data_dir: str) -> np.ndarray:
-    """The stored model that serves all series. Refuses an incomplete one."""
+def shared_model(spark: SparkSession, data_dir: str, weights: str | None = None) -> np.ndarray:
+    """The model that serves all series: the stored one, or a training job's ``weights`` table.
+
+    An incomplete model is refused.
+    """
+    if weights:
+        return load_model(Table(spark, weights).read())
     return load_model(read_table(spark, data_dir, "shared_weights"))

@@ -69,7 +69,7 @@ def lstm_train_step(
     if weights.has_batch(step):
         return current
     models = checkpoint(pack_models(current, SERIES))
-    damaged = current.select("series_id").distinct().join(models, "series_id", "left_anti")
+    damaged = current.select("series_id").distinct().join(models, "series_id", "anti")
     outputs.table("skipped").append(damaged.withColumn("step", F.lit(step)), step)
     windows = _labelled(spark, data_dir).where(is_train())
     gradients = gradients_by_key(windows, models, SERIES, "window_id")

@@ -48,11 +48,20 @@ def with_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """One row per data line of the files with a sound header, with its fields as text."""
-    sound = F.when(F.size("bad_columns") == 0, F.col("lines"))
-    lines = with_headers(files).withColumn("line", F.explode(sound))
-    return _read_fields(lines).drop("lines", "bad_columns")
+def data_lines(files: DataFrame, keep_all_files: bool = False) -> DataFrame:
+    """One row per data line of the files with a sound header, with its fields as text.
+
+    Each row also has its file's ``bad_columns`` and number of ``data_lines``. With
+    ``keep_all_files``, a file that gives no such row gives one with null fields instead.
+    """
+    explode = F.explode_outer if keep_all_files else F.explode
+    return (
+        with_headers(files)
+        .withColumn("data_lines", F.size("lines").cast("long"))
+        .withColumn("line", explode(F.when(F.size("bad_columns") == 0, F.col("lines"))))
+        .drop("lines")
+        .transform(_read_fields)
+    )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +87,7 @@ def scan_deliveries(spark: SparkSession, folder: str, paths: DataFrame) -> Deliv
         text.select(F.col("_metadata.file_path").alias("path"), place.alias("place"), "value")
         .withColumnRenamed("value", "line")
         .where(csv_text.is_filled(F.col("line")))
-        .join(paths, "path", "left_semi")
+        .join(paths, "path", "semi")
     )
     first_lines = lines.groupBy("path").agg(
         F.min("place").alias("header_place"), F.min_by("line", "place").alias("header")

@@ -101,7 +101,7 @@ class Table:
         if state["changes"]:
             changed_keys = self._scan(state["changes"], schema).select(*state["key"])
             current = self._newest_changes(state).where(~F.col("_removed")).select(*schema.names)
-            rows = rows.join(changed_keys, state["key"], "left_anti").unionByName(current)
+            rows = rows.join(changed_keys, state["key"], "anti").unionByName(current)
         return rows.select(*schema.names)
 
     def create(self, schema: StructType | str) -> Table:

@@ -21,7 +21,7 @@ from pricecast.operators.neighbors.cells import K, Search
 from pricecast.operators.neighbors.join import build_index, other_neighbors
 from pricecast.operators.neighbors.votes import accuracy, knn_vote
 from pricecast.operators.series import latest_windows, series_range
-from pricecast.operators.skew import SALT
+from pricecast.operators.skew import SALT, broadcast_if_small
 from pricecast.plans.forecasts import next_closes
 from pricecast.plans.inputs import SYMBOL
 from pricecast.sources.tables import Outputs
@@ -141,12 +141,13 @@ def live_next_closes(
         if bars.has_batch(number):
             return
         before = bars.read()
-        changes = checkpoint(bar_changes(before, batch))
+        named = broadcast_if_small(batch.select("bar_id").distinct())
+        changes = checkpoint(bar_changes(before.join(named, "bar_id", "semi"), batch))
         changed = changes.select(*before.columns)
         symbols = F.explode(F.array_compact(F.array("symbol", "previous_symbol")))
-        affected = changes.select(symbols.alias("symbol")).distinct()
-        after = before.join(changed, "bar_id", "left_anti").unionByName(changed)
-        forecasts.upsert(forecast_from(after.join(affected, "symbol", "semi")), number, affected)
+        affected = broadcast_if_small(changes.select(symbols.alias("symbol")).distinct())
+        unchanged = before.join(affected, "symbol", "semi").join(changed, "bar_id", "anti")
+        forecasts.upsert(forecast_from(unchanged.unionByName(changed)), number, replacing=affected)
         # Last, so that a replayed batch still finds the bars as they were before it.
         bars.upsert(changed, number)
 

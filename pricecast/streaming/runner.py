@@ -60,5 +60,5 @@ def write_batches(
 def add_to_totals(totals: Table, increments: DataFrame, number: int) -> None:
     """Add a batch's sums to the running ones, rewriting only the keys that it has."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in totals.key]
-    so_far = totals.read().join(increments, totals.key, "left_semi")
+    so_far = totals.read().join(increments, totals.key, "semi")
     totals.upsert(so_far.unionByName(increments).groupBy(*totals.key).agg(*sums), number)

@@ -11,6 +11,7 @@ from pricecast.functions.prices import finite_or_null
 from pricecast.operators.lstm.optimizers import PLAIN_RATE
 from pricecast.operators.lstm.scoring import chosen_forecast
 from pricecast.operators.lstm.sequential import final_models, sequential_pass
+from pricecast.operators.skew import broadcast_if_small
 from pricecast.operators.windows import usable_windows, window_fault
 from pricecast.plans.inputs import SERIES
 from pricecast.sources.tables import Outputs
@@ -83,7 +84,7 @@ def live_online_training(
     def store(batch: DataFrame, number: int) -> None:
         if models.has_batch(number):
             return
-        present = batch.select("series_id").distinct()
+        present = broadcast_if_small(batch.select("series_id").distinct())
         known = models.read().join(present, "series_id", "semi") if models.exists() else None
         visited = checkpoint(
             sequential_pass(batch, SERIES, ["window_id"], model, known, learning_rate)

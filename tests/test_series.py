@@ -66,9 +66,10 @@ def test_a_random_split_depends_on_the_seed_but_not_on_the_layout(spark):
     assert held_out(rows, 1) == held_out(rows.repartition(9), 1) != held_out(rows, 2)
 
 
-@pytest.mark.parametrize("broadcast_keys", [10, 1])
-def test_salting_splits_hot_keys_and_keeps_every_pair(spark, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize(("listed", "broadcast"), [(10, 10), (1, 10), (1, 1)])
+def test_salting_splits_hot_keys_and_keeps_every_pair(spark, monkeypatch, listed, broadcast):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
     rows = spark.range(1000).withColumn("key", F.expr("if(id < 900, id % 2, id)"))
     partners = small_frame(spark, [(0, "a"), (0, "b"), (1, "c"), (950, "d")], "key long, n string")
