@@ -14,6 +14,7 @@ from pricecast.plans import (
     deliveries,
     direction,
     forecasts,
+    pooled_training,
     refitting,
     scoring,
     series,
@@ -42,6 +43,7 @@ BATCH_MODULES = (
     forecasts,
     refitting,
     training,
+    pooled_training,
 )
 STREAM_MODULES = (delivery_streams, bar_streams, window_streams)
 

@@ -42,6 +42,16 @@ def error_figures(error: Column) -> list[Column]:
     ]
 
 
+def report_figures() -> list[Column]:
+    """``n``, ``rmse`` and ``mae`` of scored windows, and the ``naive_rmse`` beside them."""
+    return [
+        F.count("*").alias("n"),
+        rmse(forecast_error()).alias("rmse"),
+        mae(forecast_error()).alias("mae"),
+        rmse(naive_error()).alias("naive_rmse"),
+    ]
+
+
 def accuracy_figures() -> list[Column]:
     """``n``, ``correct`` and ``accuracy`` of ``prediction`` against ``label``."""
     n, correct = F.count("*"), F.count_if(F.col("prediction") == F.col("label"))

@@ -49,9 +49,9 @@ def is_valid(name: str) -> Column:
     return is_price(F.col(name)).eqNullSafe(True)
 
 
-def is_missing(name: str) -> Column:
-    """True for a null or blank field, and for a price written as NaN."""
-    text = F.trim(F.coalesce(name, F.lit("")))
+def is_missing(name: str, row: Column | None = None) -> Column:
+    """True for a null or blank field and for a price written as NaN; read from ``row`` if given."""
+    text = F.trim(F.coalesce(name if row is None else row[name], F.lit("")))
     return text == "" if name == "date" else F.lower(text).isin("", "nan")
 
 

@@ -22,6 +22,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_present(*names: str) -> Column:
+    """True if no column is null. Unlike ``dropna``, this reaches a Parquet scan as a filter."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names), F.lit(True))
+
+
 def is_finite(*values: Column | str) -> Column:
     """True if no value is null, NaN or infinite. Spark orders NaN above infinity."""
     return reduce(and_, (as_column(v).isNotNull() & (F.abs(v) < math.inf) for v in values))

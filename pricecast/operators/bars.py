@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.functions.prices import PRICES, finite_or_null, is_finite
+from pricecast.functions.prices import PRICES, finite_or_null, is_finite, is_present
 
 BAR_FIELDS = ("symbol", "date", *PRICES)
 # Of two versions of a bar, the one that is greater in these columns is the newer.
@@ -18,11 +18,8 @@ def with_finite_prices(bars: DataFrame) -> DataFrame:
 
 def labelled_bars(bars: DataFrame) -> DataFrame:
     """The bars with a symbol, a date and four prices, and their direction ``label``."""
-    return (
-        bars.dropna(subset=["symbol", "date"])
-        .where(is_finite(*PRICES))
-        .withColumn("label", (F.col("close") >= F.col("open")).cast("int"))
-    )
+    complete = bars.where(is_present("symbol", "date") & is_finite(*PRICES))
+    return complete.withColumn("label", (F.col("close") >= F.col("open")).cast("int"))
 
 
 def update_version() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import names_where
-from pricecast.functions.parsing import FIELDS, is_malformed, parse_field
+from pricecast.functions.parsing import FIELDS, is_malformed, is_missing, parse_field
 from pricecast.functions.prices import (
     PRICES,
     close_open_spread,
@@ -20,7 +20,9 @@ from pricecast.functions.prices import (
     finite_or_null,
     high_low_spread,
     is_finite,
+    is_present,
 )
+from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_choice, require_columns
 
 SPREADS = ("close_open", "high_low")
@@ -58,12 +60,11 @@ def daily_mean(bars: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     A missing price is skipped in its own column only. Rows without a key or date are left out.
     """
-    means = [F.avg(finite_or_null(price)).alias(price) for price in PRICES]
     # A filter on the date itself would be pushed below the parsing and parse each date twice.
     return (
-        bars.dropna(subset=list(keys))
+        bars.where(is_present(*keys))
         .groupBy(*keys, "date")
-        .agg(*means, F.count("date").alias("n_rows"))
+        .agg(*_means(), F.count("date").alias("n_rows"))
         .where(F.col("n_rows") > 0)
     )
 
@@ -100,12 +101,34 @@ def daily_features(bars: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return daily_mean(bars, keys).drop("n_rows").transform(drop_incomplete).transform(with_spreads)
 
 
+def daily_features_and_malformed(
+    raw: DataFrame, keys: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """``daily_features`` and ``malformed_rows`` of a raw export from a single scan, run now.
+
+    A malformed row counts towards its day as usual, and a copy of it passes through the same
+    aggregation as a group of its own. Equal ones are therefore listed once, with their ``copies``.
+    """
+    require_columns(raw, [*keys, *FIELDS])
+    text = F.col("_text")
+    unreadable = F.greatest(*[F.col(name).isNull() & ~is_missing(name, text) for name in FIELDS])
+    groups = checkpoint(
+        cast_prices(raw.withColumn("_text", F.struct("*")))
+        .withColumn("_text", F.explode_outer(F.when(unreadable, F.array(F.lit(None), text))))
+        .groupBy(*keys, "date", "_text")
+        .agg(*_means(), F.count("*").alias("copies"))
+    )
+    days = groups.where(text.isNull() & is_present(*keys, "date")).select(*keys, *FIELDS)
+    malformed = malformed_rows(groups.where(text.isNotNull()).select("_text.*", "copies"))
+    return with_spreads(drop_incomplete(days)), malformed
+
+
 def order_by_date(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return daily.orderBy(*keys, "date")
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
-    return ticks.where(F.col("ts").isNotNull() & is_finite("price"))
+    return ticks.where(is_present("ts") & is_finite("price"))
 
 
 def ticks_to_bars(ticks: DataFrame) -> DataFrame:
@@ -122,3 +145,7 @@ def ticks_to_bars(ticks: DataFrame) -> DataFrame:
             F.count("*").alias("ticks"),
         )
     )
+
+
+def _means() -> list[Column]:
+    return [F.avg(finite_or_null(price)).alias(price) for price in PRICES]

@@ -62,18 +62,21 @@ def lstm_score_by_key(
     windows: DataFrame,
     models: DataFrame,
     keys: Sequence[str],
-    id_col: str,
+    id_col: str | None = None,
     fallback: np.ndarray | None = None,
 ) -> DataFrame:
     """Score each window with the packed model of its key, or else with ``fallback``.
 
     Adds ``y_pred``, the ``hidden_units`` of the model used and whether it was the key's
-    ``own_model``. Windows for which there is no model at all give no row.
+    ``own_model``. Windows for which there is no model at all give no row. Hot keys are split by
+    ``id_col``, which only windows of daily series can go without.
     """
+    columns, models = windows.columns, models.select(*keys, "parameters")
     schema = windows.schema.toNullable().add("y_pred", "double").add("hidden_units", "integer")
     schema.add("own_model", "boolean")
-    windows, models = salt_hot_keys(windows, models.select(*keys, "parameters"), keys, id_col)
-    keys = [*keys, SALT]
+    if id_col is not None:
+        windows, models = salt_hot_keys(windows, models, keys, id_col)
+        keys = [*keys, SALT]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, leader, has_leader in runs(batches, keys):
@@ -84,7 +87,7 @@ def lstm_score_by_key(
                     np.full(len(rows), cell.hidden_units(model), np.int32),
                     np.full(len(rows), has_leader),
                 ]
-                yield pa.record_batch([*rows.drop_columns([SALT]).columns, *added], schema.names)
+                yield pa.record_batch([*rows.select(columns).columns, *added], schema.names)
 
     return behind_leaders(windows, models, keys).mapInArrow(score, schema)
 

@@ -34,6 +34,7 @@ class SpaceIndex(CellIndex):
             found, query_keys = checkpoint(found), [*self.search.keys, query_id]
             merged = F.slice(F.sort_array(F.concat("neighbors", "_further")), 1, self.search.k)
             further = self._search_further(found, query_id)
+            # Spark cannot estimate the size of this side, and must not be left to broadcast it.
             found = found.join(further.hint("merge"), query_keys, "left")
             found = found.withColumn("neighbors", computed_here(F.coalesce(merged, "neighbors")))
         return found.where(F.size("neighbors") > 0).select(*queries.columns, "neighbors")

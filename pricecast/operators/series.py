@@ -97,14 +97,19 @@ def sliding_windows(
 
 
 def latest_windows(
-    daily: DataFrame, keys: Sequence[str] = (), length: int = WINDOW_LENGTH
+    daily: DataFrame,
+    keys: Sequence[str] = (),
+    length: int = WINDOW_LENGTH,
+    scalers: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per series: its range, ``days``, ``last_date``, ``last_close`` and newest scaled
-    window ``x``. Where there is no such window, ``left_out`` says why."""
+    """One row per series with ``days``, ``last_date``, ``last_close`` and its newest window ``x``.
+
+    The window is scaled by the series' own range, or by the one that ``scalers`` holds for it.
+    Where there is no usable window, ``left_out`` says why.
+    """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))
     recent = F.when(F.col("_age") <= length, F.struct("date", "close"))
-    left_out = F.when(F.col("days") < length, "too_short").when(~varies(), "constant")
-    return (
+    latest = (
         daily.withColumn("_age", F.row_number().over(newest_first))
         .groupBy(*keys)
         .agg(
@@ -115,5 +120,8 @@ def latest_windows(
             F.max_by("close", "date").alias("last_close"),
             F.sort_array(F.collect_list(recent))["close"].alias("x"),
         )
-        .withColumns({"x": F.transform("x", scaled), "left_out": left_out})
     )
+    if scalers is not None:
+        latest = latest.drop("lo", "hi").join(scalers.select(*keys, "lo", "hi"), list(keys))
+    left_out = F.when(F.col("days") < length, "too_short").when(~varies(), "constant")
+    return latest.withColumns({"x": F.transform("x", scaled), "left_out": left_out})

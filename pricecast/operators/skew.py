@@ -14,6 +14,7 @@ SALT = "_salt"
 ROWS_PER_SALT = 5_000
 MAX_LISTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 500_000
+MAX_SKETCHES = 4_096
 
 
 def task_count(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the partitions, since the sketches of all of them are merged in one task."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def keys_with_more_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys that have more than ``limit`` rows, with their ``count``."""
     return rows.groupBy(*keys).count().where(F.col("count") > limit)

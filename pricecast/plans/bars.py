@@ -12,6 +12,7 @@ from pricecast.functions.prices import (
     direction_label,
     finite_or_null,
     is_finite,
+    is_present,
 )
 from pricecast.operators.bars import (
     BAR_FIELDS,
@@ -45,7 +46,7 @@ def daily_features_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bars = read_table(spark, data_dir, "price_bars")
     updates = read_table(spark, data_dir, "bar_updates")
-    superseded = updates.select("bar_id", F.lit(False).alias("new")).distinct()
+    superseded = updates.select("bar_id").distinct().withColumn("new", F.lit(False))
     stored = bars.join(superseded, "bar_id", "left").fillna({"new": True})
     arriving = live_bars(newest_updates(updates)).withColumn("new", F.lit(True))
     versions = stored.select(*BAR_FIELDS, "new", F.lit(True).alias("old")).unionByName(
@@ -64,7 +65,7 @@ def daily_features_restated(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(largest_move > TOLERANCE, "changed")
     )
     return (
-        versions.dropna(subset=["symbol", "date"])
+        versions.where(is_present("symbol", "date"))
         .groupBy("symbol", "date")
         .agg(complete_day("old"), complete_day("new"))
         .where(change.isNotNull())

@@ -13,8 +13,7 @@ from pricecast.functions.prices import PRICES
 from pricecast.operators.daily import (
     SPREADS,
     cast_prices,
-    daily_features,
-    malformed_rows,
+    daily_features_and_malformed,
     order_by_date,
     project_ohlc,
     ticks_to_bars,
@@ -28,14 +27,6 @@ from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
 
 
-def quarantine_malformed(raw: DataFrame, outputs: Outputs, strict: bool = False) -> None:
-    """List the rows with unreadable fields in ``quarantine``; if ``strict``, stop on any."""
-    table = outputs.table("quarantine")
-    malformed = table.replace(malformed_rows(raw))
-    if strict and (example := malformed.first()):
-        raise ValueError(f"malformed fields, for example in {example}; see {table.path}")
-
-
 def typed_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every row of the raw export, naming its malformed fields, for uses other than means."""
     raw = project_ohlc(read_table(spark, data_dir, "price_rows"), SYMBOL)
@@ -51,9 +42,7 @@ def daily_market_features(
     is skipped like a missing one, unless ``strict`` makes it stop the job.
     """
     raw, outputs = read_table(spark, data_dir, "price_rows"), Outputs(spark, out_dir)
-    daily = daily_features(cast_prices(project_ohlc(raw)))
-    quarantine_malformed(raw, outputs, strict)
-    return outputs.table("daily").replace(order_by_date(daily))
+    return outputs.table("daily").replace(order_by_date(_checked_days(raw, (), outputs, strict)))
 
 
 def daily_symbol_features(
@@ -68,9 +57,7 @@ def daily_symbol_features(
     ``keys`` names the columns that identify a series. Replaces ``quarantine`` and ``daily``.
     """
     raw, outputs = read_table(spark, data_dir, "price_rows"), Outputs(spark, out_dir)
-    daily = with_direction(daily_features(cast_prices(project_ohlc(raw, keys)), keys))
-    quarantine_malformed(raw, outputs, strict)
-    return outputs.table("daily").replace(daily)
+    return outputs.table("daily").replace(with_direction(_checked_days(raw, keys, outputs, strict)))
 
 
 def ticks_to_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +132,13 @@ def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("n_rows") > 0)
     )
+
+
+def _checked_days(raw: DataFrame, keys: Sequence[str], outputs: Outputs, strict: bool) -> DataFrame:
+    """The daily features, once the rows with unreadable fields are listed in ``quarantine``."""
+    daily, malformed = daily_features_and_malformed(raw, keys)
+    quarantine = outputs.table("quarantine")
+    listed = quarantine.replace(malformed)
+    if strict and (example := listed.first()):
+        raise ValueError(f"malformed fields, for example in {example}; see {quarantine.path}")
+    return daily

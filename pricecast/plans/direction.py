@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.metrics import accuracy_figures
-from pricecast.functions.prices import difference, direction_label, is_finite, unscaled
+from pricecast.functions.prices import difference, direction_label, is_finite, is_present, unscaled
 from pricecast.operators.daily import SPREADS, with_direction
 from pricecast.operators.lstm.scoring import forecast
 from pricecast.operators.neighbors.cells import K, Search
@@ -105,7 +105,7 @@ def knn_classify_quotes(
     Upserts into ``predictions`` by quote. A quote that cannot be classified gets no votes.
     """
     quotes = read_table(spark, data_dir, "open_quotes")
-    askable = quotes.where(F.col("symbol").isNotNull() & is_finite("open"))
+    askable = quotes.where(is_present("symbol") & is_finite("open"))
     bars = complete_bars(spark, data_dir, "symbol", "open", "label")
     votes = knn_vote(knn_join(askable, bars, Search("bar_id", SYMBOL, k=k), "quote_id")).select(
         "quote_id", *VOTE_COLUMNS, F.array_max("neighbors.distance").alias("max_distance")

@@ -17,6 +17,7 @@ from pricecast.operators.series import (
     series_range,
     sliding_windows,
 )
+from pricecast.operators.skew import for_sketching
 from pricecast.operators.splits import (
     SEED,
     TEST_SHARE,
@@ -115,7 +116,7 @@ def approx_chrono_cutoff(
     A quantile sketch picks the time without a sort, and a second scan counts both sides exactly.
     """
     ticks = usable_ticks(read_table(spark, data_dir, "index_ticks"))
-    estimate = ticks.agg(F.percentile_approx("ts", 1 - test_share, 10_000)).scalar()
+    estimate = for_sketching(ticks).agg(F.percentile_approx("ts", 1 - test_share, 10_000)).scalar()
     return (
         ticks.select(F.when(F.col("ts") <= estimate, F.col("ts")).alias("train_ts"))
         .agg(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.functions.prices import PRICES, is_finite
+from pricecast.functions.prices import PRICES, is_finite, is_present
 from pricecast.operators.daily import with_direction
 from pricecast.operators.neighbors.cells import K, Search
 from pricecast.operators.neighbors.join import (
@@ -33,7 +33,7 @@ def quote_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the raw material for voting rules of one's own; the classifier does not need it.
     """
-    quotes = read_table(spark, data_dir, "open_quotes").dropna(subset=["symbol"])
+    quotes = read_table(spark, data_dir, "open_quotes").where(is_present("symbol"))
     days = with_direction(bar_days(spark, data_dir))
     pairs = pair_distances(quotes.where(is_finite("open")), days, SYMBOL, "quote_id")
     return pairs.select("quote_id", "date", "distance", "label")

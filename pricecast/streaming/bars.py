@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.functions.prices import PRICES, above_range, below_range, is_finite
+from pricecast.functions.prices import PRICES, above_range, below_range, is_finite, is_present
 from pricecast.operators.bars import (
     BAR_FIELDS,
     as_bar_store,
@@ -59,7 +59,7 @@ def live_on_time_means(
     Lateness is read from the update itself, which makes the outcome independent of batching.
     """
     outputs = Outputs(updates.sparkSession, out_dir)
-    dated = _each_once(with_finite_prices(live_bars(updates)).dropna(subset=["date"]))
+    dated = _each_once(with_finite_prices(live_bars(updates)).where(is_present("date")))
     is_late = F.datediff(F.to_date("sent_at"), "date") > grace_days
 
     def daily_means(bars: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def live_scaler_drift(
         lambda: series_range(daily_features(history, SYMBOL), SYMBOL)
     )
     salts = F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))
-    closes = live_bars(updates).where(F.col("symbol").isNotNull() & is_finite("close"))
+    closes = live_bars(updates).where(is_present("symbol") & is_finite("close"))
     seen = (
         _each_once(closes.select("update_id", "symbol", "close"))
         .withColumn(SALT, F.pmod(F.hash("update_id"), F.lit(STREAM_SALTS)))

@@ -85,13 +85,16 @@ def test_an_absent_column_stops_the_job(spark, odd_data, tmp_path):
 
 def test_malformed_rows_are_quarantined_and_stop_a_strict_run(spark, tmp_path, out_dir):
     good, bad = ("2020-01-01", "1", "2", "0", "1", "A"), ("2020-01-01", "3,5", "", "0", "x", "A")
-    data_dir, outputs = write_tables(tmp_path, price_rows=[good, bad]), Outputs(spark, out_dir)
+    undated = ("01/02/2020", "1", "2", "0", "1", None)
+    data_dir = write_tables(tmp_path, price_rows=[good, bad, bad, undated])
+    outputs = Outputs(spark, out_dir)
     with pytest.raises(ValueError, match="malformed"):
         daily_market_features(spark, data_dir, out_dir, strict=True)
     assert not outputs.table("daily").exists()
 
     assert daily_market_features(spark, data_dir, out_dir).count() == 1
-    assert_rows(outputs.table("quarantine").read(), [(*bad, ["open", "close"])])
+    listed = [(*bad, 2, ["open", "close"]), (*undated, 1, ["date"])]
+    assert_rows(outputs.table("quarantine").read(), listed)
 
 
 def test_the_daily_table_is_in_date_order_and_a_rerun_replaces_it(spark, odd_data, out_dir):
