@@ -37,7 +37,8 @@ def nearest(
     queries: np.ndarray, points: np.ndarray, k: int, rounded: bool = True
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions and distances of each query's k nearest points; earlier points win ties."""
-    k, scale = min(k, len(points)), 10.0**DECIMALS
+    kept = _first_copies(points, k)
+    points, k, scale = points[kept], min(k, len(kept)), 10.0**DECIMALS
     with np.errstate(over="ignore", invalid="ignore"):
         query, point = np.concatenate(list(_contenders(queries, points, k)), axis=1)
         distance = np.sqrt(np.square(queries[query] - points[point]).sum(axis=1))
@@ -45,7 +46,15 @@ def nearest(
             distance = np.where(distance < 1e9, np.floor(distance * scale + 0.5) / scale, distance)
     order = np.lexsort((distance, query))
     best = order[np.searchsorted(query[order], np.arange(len(queries)))[:, None] + np.arange(k)]
-    return point[best], distance[best]
+    return kept[point[best]], distance[best]
+
+
+def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the points, without those that have k equal points before them."""
+    order = np.lexsort(points.T)
+    is_needed = np.ones(len(points), bool)
+    is_needed[order[k:]] = (points[order[k:]] != points[order[:-k]]).any(axis=1)
+    return np.flatnonzero(is_needed)
 
 
 def _contenders(queries: np.ndarray, points: np.ndarray, k: int) -> Iterator[np.ndarray]:

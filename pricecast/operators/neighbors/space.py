@@ -8,8 +8,6 @@ visit the cells behind it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +17,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from pricecast.functions.arrays import computed_here
 from pricecast.operators.neighbors import geometry
-from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level
+from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level, Search
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.runs import behind_leaders, runs, to_matrix
-from pricecast.operators.skew import SALT
+from pricecast.operators.runs import to_matrix
+from pricecast.operators.skew import SALT, task_count
 from pricecast.sources.workspace import checkpoint
 
 
@@ -39,15 +37,6 @@ class SpaceIndex(CellIndex):
             found = found.withColumn("neighbors", computed_here(F.coalesce(merged, "neighbors")))
         return found.where(F.size("neighbors") > 0).select(*queries.columns, "neighbors")
 
-    @cached_property
-    def shelves(self) -> DataFrame:
-        """One row per cell, with its candidates as the array ``_shelf``, sorted by id."""
-        by_cell = self.candidates.repartition(*self.cell_keys)
-        by_cell = by_cell if self.levels else self._without_surplus(by_cell)
-        shelf = F.sort_array(F.collect_list(F.struct(*self.described, "_point")))
-        shelves = by_cell.groupBy(*self.cell_keys).agg(shelf.alias("_shelf"))
-        return checkpoint(shelves) if self.levels else shelves
-
     def _search_further(self, found: DataFrame, query_id: str) -> DataFrame:
         """Per query, ``_further``: its best candidates in the other cells that its ball meets."""
         query_keys, k = [*self.search.keys, query_id], self.search.k
@@ -67,16 +56,22 @@ class SpaceIndex(CellIndex):
 
     def _search_cells(self, queries: DataFrame, query_id: str) -> DataFrame:
         """Add each query's ``neighbors`` within the cell that it has been sent to."""
-        queries, shelves = self._salted(queries, self.shelves, query_id)
-        keys = [*self.cell_keys, SALT]
-        candidate = self.shelves.schema["_shelf"].dataType.elementType
+        queries, candidates = self._salted(queries, self._candidates_for(queries), query_id)
         neighbor = StructType([StructField("distance", DoubleType())])
         for name in self.described:
-            neighbor.add(name, candidate[name].dataType)
+            neighbor.add(name, candidates.schema[name].dataType)
         schema = queries.schema.toNullable().add("neighbors", ArrayType(neighbor))
-        k, rounded = self.search.k, self.search.rounded
-        search = partial(_search_runs, keys=keys, described=self.described, k=k, rounded=rounded)
-        return behind_leaders(queries, shelves, keys).mapInArrow(search, schema).drop(SALT)
+
+        # Both sides of a group are bounded: the candidates by the cuts, the queries by the salt.
+        cell, tasks = [*self.cell_keys, SALT], task_count(queries.sparkSession)
+        queries, candidates = (side.repartition(tasks, *cell) for side in (queries, candidates))
+        described, search = self.described, self.search
+        return (
+            queries.groupBy(*cell)
+            .cogroup(candidates.groupBy(*cell))
+            .applyInArrow(lambda left, right: _search_cell(left, right, described, search), schema)
+            .drop(SALT)
+        )
 
     def _descend(self, rows: DataFrame, id_col: str, radius: Column) -> DataFrame:
         for level in self.levels:
@@ -129,17 +124,15 @@ def _depth(leaves: int) -> int:
     return (leaves - 1).bit_length()
 
 
-def _search_runs(
-    batches: Iterable[pa.RecordBatch], keys: list[str], described: list[str], k: int, rounded: bool
-) -> Iterator[pa.RecordBatch]:
-    for _, queries, leader, has_shelf in runs(batches, keys):
-        shelf = leader["_shelf"].values
-        if has_shelf:
-            points = to_matrix(queries["_point"]), to_matrix(shelf.field("_point"))
-            chosen, distances = geometry.nearest(*points, k, rounded)
-        else:
-            chosen, distances = np.empty((len(queries), 0), int), np.empty(0)
-        fields = [shelf.field(name).take(chosen.ravel()) for name in described]
-        found = pa.StructArray.from_arrays([distances.ravel(), *fields], ["distance", *described])
-        offsets = np.arange(len(queries) + 1, dtype=np.int32) * chosen.shape[1]
-        yield queries.append_column("neighbors", pa.ListArray.from_arrays(offsets, found))
+def _search_cell(
+    queries: pa.Table, candidates: pa.Table, described: list[str], search: Search
+) -> pa.Table:
+    candidates = candidates.sort_by("neighbor_id")
+    chosen, distances = np.empty((len(queries), 0), int), np.empty(0)
+    if len(queries) and len(candidates):
+        points = [to_matrix(side["_point"].combine_chunks()) for side in (queries, candidates)]
+        chosen, distances = geometry.nearest(*points, search.k, search.rounded)
+    fields = [candidates[name].combine_chunks().take(chosen.ravel()) for name in described]
+    found = pa.StructArray.from_arrays([distances.ravel(), *fields], ["distance", *described])
+    offsets = np.arange(len(queries) + 1, dtype=np.int32) * chosen.shape[1]
+    return queries.append_column("neighbors", pa.ListArray.from_arrays(offsets, found))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricecast.operators.skew import broadcast_if_small, keys_with_more_than
+from pricecast.sources.catalog import small_frame
 from pricecast.sources.workspace import checkpoint
 
 MAX_WINDOW_ROWS = 16_384
@@ -25,8 +27,8 @@ def with_position(
 
     A window sorts a whole group in one task, so it is used only if a count shows all groups to be
     small, or if they are ``bounded`` as a daily series is by the calendar. Otherwise the rows are
-    range-partitioned, so that a large group spans many partitions, and the window runs over one
-    count per partition and group. Keys must not be null, and ``order`` should have no ties.
+    range-partitioned, so that a large group spans many partitions, and only one count per
+    partition and group is added up. Keys must not be null, and ``order`` should have no ties.
     """
     if bounded or (keys and keys_with_more_than(rows, keys, MAX_WINDOW_ROWS).isEmpty()):
         group = Window.partitionBy(*keys).orderBy(*order)
@@ -40,19 +42,11 @@ def with_position(
         .sortWithinPartitions(*layout)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*keys).orderBy("_part")
-    rows_before = F.sum("_size").over(group) - F.col("_size")
-    offsets = (
-        placed.groupBy(*keys, "_part")
-        .agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
-        .select(
-            *keys,
-            "_part",
-            (rows_before - F.col("_first")).alias("_offset"),
-            F.sum("_size").over(whole(group)).alias("n"),
-        )
+    pieces = placed.groupBy(*keys, "_part").agg(
+        F.count("*").alias("_size"), F.min("_row").alias("_first")
     )
-    return placed.join(broadcast_if_small(offsets), [*keys, "_part"]).select(
+    offsets = _offsets_by_key(pieces, keys) if keys else _offsets(pieces)
+    return placed.join(offsets, [*keys, "_part"]).select(
         *rows.columns, (F.col("_row") + F.col("_offset")).alias("idx"), "n"
     )
 
@@ -67,3 +61,19 @@ def first_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _offsets(pieces: DataFrame) -> DataFrame:
+    """What turns each partition's row numbers into positions. There is one row per partition."""
+    counted = sorted(pieces.collect())
+    *rows_before, n = accumulate((size for _, size, _ in counted), initial=0)
+    rows = [(part, before - first, n) for (part, _, first), before in zip(counted, rows_before)]
+    return F.broadcast(small_frame(pieces.sparkSession, rows, "_part int, _offset long, n long"))
+
+
+def _offsets_by_key(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_offsets`` for each group; this table grows with the keys and stays distributed."""
+    group = Window.partitionBy(*keys).orderBy("_part")
+    offset = F.sum("_size").over(group) - F.col("_size") - F.col("_first")
+    n = F.sum("_size").over(whole(group))
+    return broadcast_if_small(pieces.select(*keys, "_part", offset.alias("_offset"), n.alias("n")))

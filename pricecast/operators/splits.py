@@ -55,8 +55,8 @@ def chrono_split(series: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
 
 def _shuffled(rows: DataFrame, id_col: str, keys: Sequence[str], seed: int) -> DataFrame:
     draw = F.unhex(F.md5(F.concat(F.lit(f"{seed}|"), F.col(id_col).cast("string"))))
-    one_per_day = isinstance(rows.schema[id_col].dataType, DateType)
-    return with_position(rows.withColumn("_draw", draw), keys, ["_draw", id_col], one_per_day)
+    daily_series = bool(keys) and isinstance(rows.schema[id_col].dataType, DateType)
+    return with_position(rows.withColumn("_draw", draw), keys, ["_draw", id_col], daily_series)
 
 
 def _split(position: Column, test_share: float) -> Column:
