@@ -1,8 +1,8 @@
 """Exact neighbours by one feature, with built-in functions only.
 
 A cell is an interval of values, and candidates near a border are copied across it, so a query's
-own cell holds all its neighbours. Within the cell, queries and candidates are sorted together. A
-query then needs only the k candidates on either side of it, and those that may tie with them.
+own cell holds all its neighbours. Within the cell, the distinct values are put in order. Each is
+searched once for all its queries, among the k candidates on either side and their ties.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import computed_here
@@ -44,27 +44,35 @@ class LineIndex(CellIndex):
 
         nearest = F.slice(F.sort_array(F.transform("_band", measured)), 1, self.search.k)
         return (
-            together.transform(self._ranked, cell)
+            together.transform(self._spots, cell)
             .transform(self._beside_candidates, cell)
             .transform(self._with_band)
-            .select("_query.*", computed_here(nearest).alias("neighbors"))
+            .select("_queries", computed_here(nearest).alias("neighbors"))
+            .select(F.inline("_queries"), "neighbors")
         )
 
-    def _ranked(self, together: DataFrame, cell: list[str]) -> DataFrame:
-        """Count the candidates up to each row's value, as ``_rank``. Those that may tie with the
-        row are at the positions from ``_ties_from`` up to, but without, ``_ties_to``."""
-        in_order = Window.partitionBy(*cell).orderBy("_point", F.asc_nulls_last("neighbor_id"))
-        is_surplus = F.lag("_point", self.search.k).over(in_order).eqNullSafe(F.col("_point"))
+    def _spots(self, together: DataFrame, cell: list[str]) -> DataFrame:
+        """One row per distinct value, with its ``_queries`` and its first k ``_candidates``.
+
+        ``_rank`` counts the candidates up to that value. Those that may tie with it are at the
+        positions from ``_ties_from`` up to, but without, ``_ties_to``.
+        """
         in_cell = ", ".join(f"`{name}`" for name in cell)
 
         def candidates_up_to(bound: str) -> Column:
             # In SQL, because the Python API takes only whole numbers as the bounds of a range.
             frame = f"ORDER BY _point RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
-            return F.expr(f"count(neighbor_id) OVER (PARTITION BY {in_cell} {frame})").cast("int")
+            total = F.expr(f"sum(size(_candidates)) OVER (PARTITION BY {in_cell} {frame})")
+            return F.zeroifnull(total).cast("int")
 
+        # Both lists are bounded: the candidates by the cell, the queries by the salt.
+        candidates = F.collect_list(F.when(F.col("_query").isNull(), F.struct(*self.described)))
         return (
-            together.withColumn("_surplus", is_surplus & F.col("_query").isNull())
-            .where(~F.col("_surplus"))
+            together.groupBy(*cell, "_point")
+            .agg(
+                F.slice(F.sort_array(candidates), 1, self.search.k).alias("_candidates"),
+                F.collect_list("_query").alias("_queries"),
+            )
             .withColumns(
                 {
                     "_rank": candidates_up_to("CURRENT ROW"),
@@ -74,32 +82,35 @@ class LineIndex(CellIndex):
             )
         )
 
-    def _beside_candidates(self, ranked: DataFrame, cell: list[str]) -> DataFrame:
-        """The queries with ``_near``, a sorted stretch of candidates that has all their neighbours.
+    def _beside_candidates(self, spots: DataFrame, cell: list[str]) -> DataFrame:
+        """The spots with queries, and ``_near``, a sorted stretch that has all their neighbours.
 
         Ranks are cut into chunks, and a candidate joins every chunk that it is within k ranks of.
-        Both lists of a chunk are bounded: the candidates by its ranks, the queries by the salt.
         """
-        k, is_query = self.search.k, F.col("_query").isNotNull()
+        k = self.search.k
         size = max(CHUNK_RANKS, 2 * k)
         first, last = f"greatest(_ties_from - {k - 1}, 0)", f"(_ties_to + {k - 1})"
-        chunks = F.when(is_query, F.expr(f"array(_rank div {size})")).otherwise(
-            F.expr(f"sequence({first} div {size}, {last} div {size})")
-        )
-        candidate = F.struct("_point", *self.described, "_rank", "_ties_from", "_ties_to")
-        query = F.struct("_query", "_point", "_rank")
+        chunks = F.expr(f"sequence({first} div {size}, {last} div {size})")
+
+        def located(candidate: Column) -> Column:
+            fields = [candidate[name].alias(name) for name in self.described]
+            return F.struct("_point", *fields, "_rank", "_ties_from", "_ties_to")
+
+        asks_here = (F.size("_queries") > 0) & F.expr(f"_chunk = _rank div {size}")
         return (
-            ranked.withColumn("_chunk", F.explode(chunks))
+            spots.withColumn("_candidates", F.transform("_candidates", located))
+            .withColumn("_chunk", F.explode(chunks))
+            .withColumn("_asking", F.when(asks_here, F.struct("_queries", "_point", "_rank")))
             .groupBy(*cell, "_chunk")
             .agg(
-                F.sort_array(F.collect_list(F.when(~is_query, candidate))).alias("_near"),
-                F.collect_list(F.when(is_query, query)).alias("_queries"),
+                F.sort_array(F.flatten(F.collect_list("_candidates"))).alias("_near"),
+                F.collect_list("_asking").alias("_asking"),
             )
             .where(F.size("_near") > 0)
-            .select("_near", F.inline("_queries"))
+            .select("_near", F.inline("_asking"))
         )
 
-    def _with_band(self, queries: DataFrame) -> DataFrame:
+    def _with_band(self, spots: DataFrame) -> DataFrame:
         """Narrow ``_near`` to ``_band``: the k nearest and all that may tie with them."""
         k, point, size = self.search.k, F.col("_point"), F.size("_near")
         skipped = F.element_at("_near", -1)["_rank"] - size
@@ -115,8 +126,8 @@ class LineIndex(CellIndex):
         low = F.get("_near", F.greatest(F.col("_start") - 1, F.lit(0)))["_ties_from"]
         high = F.get("_near", F.least(F.col("_start") + k, size - 1))["_ties_to"]
         first = F.greatest(low, skipped)
-        return queries.withColumn("_start", F.aggregate(strides, lowest, advance)).select(
-            "_query", "_point", F.slice("_near", first - skipped + 1, high - first).alias("_band")
+        return spots.withColumn("_start", F.aggregate(strides, lowest, advance)).select(
+            "_queries", "_point", F.slice("_near", first - skipped + 1, high - first).alias("_band")
         )
 
     def _coordinates(self) -> list[Column]:

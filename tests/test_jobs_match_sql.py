@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns exactly that, on ordinary, odd and empty tables."""
 
+import re
 from importlib import import_module
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, sample_data
 
 AREAS = ("daily", "deliveries", "bars", "series", "direction", "similarity", "scoring", "forecasts")
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
 
 
 def stated_jobs():
@@ -20,9 +22,12 @@ def stated_jobs():
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 class TestStatedJob:
-    def test_sample_tables(self, spark, job, sql):
+    def test_sample_tables(self, spark, capsys, job, sql):
         data_dir = sample_data("sf0.001")
-        assert_matches_sql(job(spark, data_dir), data_dir, sql)
+        result = job(spark, data_dir)
+        assert_matches_sql(result, data_dir, sql)
+        result.explain()
+        assert not re.search(UNSCALABLE_STEPS, capsys.readouterr().out)
 
     def test_odd_tables(self, spark, odd_data, job, sql):
         assert_matches_sql(job(spark, odd_data), odd_data, sql)

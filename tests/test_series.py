@@ -102,3 +102,9 @@ def test_impossible_windows_are_refused(spark, odd_data, wrong):
 def test_impossible_shares_are_refused(spark, share):
     with pytest.raises(ValueError, match="test_share"):
         random_split(spark.range(5), "id", test_share=share)
+
+
+def test_the_scan_gets_the_filter_and_reads_only_what_is_needed(spark, odd_data, capsys):
+    symbol_scaled_series(spark, odd_data).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(symbol)]" in plan and "bar_id" not in plan
