@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -61,17 +61,19 @@ class SpaceIndex(CellIndex):
         for name in self.described:
             neighbor.add(name, candidates.schema[name].dataType)
         schema = queries.schema.toNullable().add("neighbors", ArrayType(neighbor))
+        cell, described, search = [*self.cell_keys, SALT], self.described, self.search
+
+        def by_cell(side: DataFrame) -> GroupedData:
+            # toDF makes the columns new ones, which a cogroup of a table with itself needs.
+            fresh = side.toDF(*side.columns)
+            return fresh.repartition(task_count(side.sparkSession), *cell).groupBy(*cell)
+
+        def search_cell(left: pa.Table, right: pa.Table) -> pa.Table:
+            return _with_nearest(left, right, described, search)
 
         # Both sides of a group are bounded: the candidates by the cuts, the queries by the salt.
-        cell, tasks = [*self.cell_keys, SALT], task_count(queries.sparkSession)
-        queries, candidates = (side.repartition(tasks, *cell) for side in (queries, candidates))
-        described, search = self.described, self.search
-        return (
-            queries.groupBy(*cell)
-            .cogroup(candidates.groupBy(*cell))
-            .applyInArrow(lambda left, right: _search_cell(left, right, described, search), schema)
-            .drop(SALT)
-        )
+        cells = by_cell(queries).cogroup(by_cell(candidates))
+        return cells.applyInArrow(search_cell, schema).drop(SALT)
 
     def _descend(self, rows: DataFrame, id_col: str, radius: Column) -> DataFrame:
         for level in self.levels:
@@ -124,7 +126,7 @@ def _depth(leaves: int) -> int:
     return (leaves - 1).bit_length()
 
 
-def _search_cell(
+def _with_nearest(
     queries: pa.Table, candidates: pa.Table, described: list[str], search: Search
 ) -> pa.Table:
     candidates = candidates.sort_by("neighbor_id")

@@ -1,5 +1,7 @@
 import pytest
 
+from pricecast.operators import ordering, skew
+from pricecast.operators.neighbors import cells, join
 from pricecast.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
@@ -53,3 +55,14 @@ def setting(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tiny_limits(monkeypatch):
+    """Make a few hundred rows take the path of a group that is too large for one task."""
+    monkeypatch.setattr(cells, "CELL_ROWS", 60)
+    monkeypatch.setattr(cells, "SAMPLES_PER_CELL", 30)
+    monkeypatch.setattr(cells, "MAX_FANOUT", 4)
+    monkeypatch.setattr(join, "PAIRED_QUERIES_PER_SALT", 2)
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 60)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)

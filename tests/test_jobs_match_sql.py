@@ -11,8 +11,8 @@ AREAS = ("daily", "deliveries", "bars", "series", "direction", "similarity", "sc
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
 
 
-def stated_jobs():
-    for area in AREAS:
+def stated_jobs(areas=AREAS):
+    for area in areas:
         module = f"pricecast.plans.{area}"
         statements = vars(import_module(f"{module}_sql"))
         for name, job in vars(import_module(module)).items():
@@ -34,3 +34,8 @@ class TestStatedJob:
 
     def test_empty_tables(self, spark, no_data, job, sql):
         assert_matches_sql(job(spark, no_data), no_data, sql)
+
+
+@pytest.mark.parametrize(("job", "sql"), list(stated_jobs(["direction", "similarity"])))
+def test_hot_groups_give_the_same_result(spark, odd_data, tiny_limits, job, sql):
+    assert_matches_sql(job(spark, odd_data), odd_data, sql)

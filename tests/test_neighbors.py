@@ -6,7 +6,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pricecast.operators import skew
 from pricecast.operators.neighbors import cells, geometry
 from pricecast.operators.neighbors.cells import Search
 from pricecast.operators.neighbors.join import (
@@ -19,6 +18,7 @@ from pricecast.operators.neighbors.join import (
 from pricecast.operators.neighbors.votes import knn_vote
 from pricecast.plans.direction import market_direction_accuracy, symbol_direction_accuracy
 from pricecast.sources.catalog import small_frame
+from pricecast.sources.workspace import checkpoint
 from tests.support import assert_rows, day, rows_of
 
 
@@ -49,15 +49,6 @@ def point_rows(spark, random, count, size):
     return rows, small_frame(spark, rows, schema)
 
 
-@pytest.fixture
-def tiny_cells(monkeypatch):
-    """Make a few hundred rows take the path of a group that is too large for one task."""
-    monkeypatch.setattr(cells, "CELL_ROWS", 60)
-    monkeypatch.setattr(cells, "SAMPLES_PER_CELL", 30)
-    monkeypatch.setattr(cells, "MAX_FANOUT", 4)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
-
-
 @pytest.mark.parametrize(
     ("k", "expected"),
     [
@@ -96,7 +87,7 @@ def test_small_groups_match_brute_force(spark, size, k):
 @pytest.mark.parametrize(
     ("size", "k", "keys"), [(1, 1, []), (1, 7, ["key"]), (1, 40, []), (2, 7, []), (4, 70, ["key"])]
 )
-def test_groups_cut_into_cells_match_brute_force(spark, tiny_cells, size, k, keys):
+def test_groups_cut_into_cells_match_brute_force(spark, tiny_limits, size, k, keys):
     index = assert_exact(spark, size, k, keys)
     assert len(index.levels) == 2
     sizes = index.candidates.groupBy(*index.cell_keys).count()
@@ -104,12 +95,26 @@ def test_groups_cut_into_cells_match_brute_force(spark, tiny_cells, size, k, key
 
 
 @pytest.mark.parametrize("size", [1, 2])
-def test_guides_too_large_to_broadcast_are_joined(spark, tiny_cells, monkeypatch, setting, size):
+def test_guides_too_large_to_broadcast_are_joined(spark, tiny_limits, monkeypatch, setting, size):
     monkeypatch.setattr(cells, "MAX_BROADCAST_BYTES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert not any(level.fits_broadcast for level in assert_exact(spark, size, 3, ["key"]).levels)
 
 
+@pytest.mark.parametrize("size", [1, 2])
+def test_a_table_with_a_crowded_point_is_searched_against_itself(spark, tiny_limits, size):
+    rows, frame = point_rows(spark, np.random.default_rng(5), 700, size)
+    frame = checkpoint(frame)
+    search = Search("id", ["key"], frame.columns[2:], k=3, carry=())
+    found = knn_join(frame.where("id >= 100"), frame.where("id < 600"), search)
+    expected = [
+        (number, brute_force(point, [(r[1], r[2:]) for r in rows if r[0] == key and r[1] < 600], 3))
+        for key, number, *point in rows
+        if number >= 100
+    ]
+    assert_rows(found.select("id", "neighbors.neighbor_id"), expected)
+
+
 @settings(max_examples=40, deadline=None, database=None)
 @given(st.integers(0, 2**32), st.integers(1, 900), st.integers(2, 5), st.integers(1, 9))
 def test_the_search_within_a_cell_matches_brute_force(seed, count, size, k):
@@ -143,7 +148,7 @@ def test_a_shortened_reach_still_finds_most_neighbours_in_ten_dimensions(spark,
     assert hits / (300 * 7) > 0.93
 
 
-def test_only_strictly_earlier_days_are_neighbours(spark, tiny_cells):
+def test_only_strictly_earlier_days_are_neighbours(spark, tiny_limits):
     random = np.random.default_rng(1)
     days = random.choice([-30_000, -1, 0, 1, 2, 3, 64, 65, 5000], 250).tolist()
     rows = [(n, day(days[n]), p) for n, (p,) in enumerate(awkward_points(random, 250, 1).tolist())]

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricecast.operators import skew
 from pricecast.operators.lstm import cell, pooled, sequential
 from pricecast.operators.lstm.weights import (
     check_models,
@@ -27,11 +26,6 @@ from tests.support import NAN, Stopped, assert_rows, rows_of, write_tables
 TRAINED_SERIES = (1, 2, 3, 5)
 
 
-@pytest.fixture
-def hot_series(monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
-
-
 def test_a_one_unit_model_by_hand():
     model, x = np.array([0.5, 0.5, 0.0] * 4 + [1.0, 0.0]), np.array([[9, 0.5, 1], [-4, 0.5, 1]])
     assert cell.predict(model, x) == pytest.approx([0.238571370] * 2)
@@ -40,7 +34,7 @@ def test_a_one_unit_model_by_hand():
     assert slopes[-2:] == pytest.approx([-0.181655071, -0.761428630])
 
 
-def test_complete_models_survive_packing(spark, odd_data, hot_series):
+def test_complete_models_survive_packing(spark, odd_data, tiny_limits):
     packed = pack_models(read_table(spark, odd_data, "series_weights"), ["series_id"])
     expected = [row for key, model in OWN_MODELS.items() for row in plain.to_rows(model, key)]
     assert_rows(unpack_models(packed, ["series_id"]), expected)
@@ -79,7 +73,7 @@ def test_next_day_forecasts_are_kept_once_and_name_what_is_left_out(spark, odd_d
     assert left_out == {"FLAT": "constant"} | dict.fromkeys(["", "B", "ONE"], "too_short")
 
 
-def test_a_hot_series_is_scored_with_its_own_model(spark, odd_data, hot_series):
+def test_a_hot_series_is_scored_with_its_own_model(spark, odd_data, tiny_limits):
     assert_rows(
         lstm_score_per_series(spark, odd_data).select("window_id", "y_pred"),
         [
@@ -116,7 +110,7 @@ def test_the_gradient_is_exact_however_it_is_summed(spark, odd_data, monkeypatch
     assert_rows(refitting.lstm_gradients(spark, odd_data), [(*r, len(windows)) for r in expected])
 
 
-def test_a_step_is_applied_once_and_keeps_the_old_weights(spark, odd_data, out_dir, hot_series):
+def test_a_step_is_applied_once_and_keeps_the_old_weights(spark, odd_data, out_dir, tiny_limits):
     def stepped(models):
         return {
             key: plain.moved(model, plain.gradient(model, labelled_windows("train", key)), 0.1)
