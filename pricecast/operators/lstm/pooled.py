@@ -27,7 +27,7 @@ from pricecast.operators.lstm.optimizers import (
     loss_sums,
     traced,
 )
-from pricecast.operators.runs import to_lists
+from pricecast.operators.matrices import to_lists
 from pricecast.operators.skew import task_count
 from pricecast.sources.tables import Journal
 from pricecast.validation import require_choice, require_counts, require_rate

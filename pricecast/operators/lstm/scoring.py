@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.operators.lstm import cell
-from pricecast.operators.runs import behind_leaders, runs, to_lists, to_matrix
+from pricecast.operators.matrices import to_lists, to_matrix
+from pricecast.operators.runs import behind_leaders, runs
 from pricecast.operators.skew import SALT, salt_hot_keys, task_count
 from pricecast.validation import require_counts
 

@@ -18,7 +18,8 @@ from pricecast.functions.prices import is_finite
 from pricecast.operators.lstm.cell import hidden_units, parameter_count
 from pricecast.operators.skew import salted_join, task_count
 from pricecast.operators.splits import SEED
-from pricecast.sources.catalog import SCHEMAS, small_frame
+from pricecast.sources.catalog import SCHEMAS
+from pricecast.sources.frames import small_frame
 from pricecast.validation import require_choice, require_counts
 
 HIDDEN_UNITS = 15

@@ -65,6 +65,9 @@ class LineIndex(CellIndex):
             total = F.expr(f"sum(size(_candidates)) OVER (PARTITION BY {in_cell} {frame})")
             return F.zeroifnull(total).cast("int")
 
+        # A value may be so large that taking off the slack leaves it unchanged; hence ``below``.
+        rank = candidates_up_to("CURRENT ROW")
+        below = rank - F.size("_candidates")
         # Both lists are bounded: the candidates by the cell, the queries by the salt.
         candidates = F.collect_list(F.when(F.col("_query").isNull(), F.struct(*self.described)))
         return (
@@ -75,8 +78,8 @@ class LineIndex(CellIndex):
             )
             .withColumns(
                 {
-                    "_rank": candidates_up_to("CURRENT ROW"),
-                    "_ties_from": candidates_up_to(f"{SLACK} PRECEDING"),
+                    "_rank": rank,
+                    "_ties_from": F.least(candidates_up_to(f"{SLACK} PRECEDING"), below),
                     "_ties_to": candidates_up_to(f"{SLACK} FOLLOWING"),
                 }
             )

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from pricecast.functions.arrays import computed_here
+from pricecast.operators.matrices import to_matrix
 from pricecast.operators.neighbors import geometry
 from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level, Search
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.runs import to_matrix
 from pricecast.operators.skew import SALT, task_count
 from pricecast.sources.workspace import checkpoint
 
@@ -40,7 +40,8 @@ class SpaceIndex(CellIndex):
     def _search_further(self, found: DataFrame, query_id: str) -> DataFrame:
         """Per query, ``_further``: its best candidates in the other cells that its ball meets."""
         query_keys, k = [*self.search.keys, query_id], self.search.k
-        radius = F.coalesce(F.get("neighbors", k - 1)["distance"] + SLACK, F.lit(math.inf))
+        slack = SLACK + geometry.RELATIVE_ERROR * F.greatest(*map(F.abs, self._coordinates()))
+        radius = F.coalesce(F.get("neighbors", k - 1)["distance"] + slack, F.lit(math.inf))
         balls = self._at_root(found.withColumnRenamed(CELL, "_home"), query_id).select(
             *query_keys, CELL, "_point", "_home", radius.alias("_radius")
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricecast.operators.skew import broadcast_if_small, keys_with_more_than
-from pricecast.sources.catalog import small_frame
+from pricecast.sources.frames import small_frame
 from pricecast.sources.workspace import checkpoint
 
 MAX_WINDOW_ROWS = 16_384

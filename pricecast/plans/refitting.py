@@ -19,7 +19,8 @@ from pricecast.operators.lstm.weights import (
 from pricecast.operators.splits import SEED, is_test, is_train
 from pricecast.operators.windows import labelled_windows
 from pricecast.plans.inputs import SERIES, shared_model
-from pricecast.sources.catalog import read_table, small_frame
+from pricecast.sources.catalog import read_table
+from pricecast.sources.frames import small_frame
 from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts

@@ -13,7 +13,7 @@ from pricecast.operators.lstm.weights import HIDDEN_UNITS
 from pricecast.operators.neighbors.cells import K
 from pricecast.plans.direction import VOTE_COLUMNS, classify_days, split_days
 from pricecast.plans.training import forecast_market, market_errors
-from pricecast.sources.catalog import small_frame
+from pricecast.sources.frames import small_frame
 from pricecast.sources.price_csv import scan_price_csv
 from pricecast.sources.tables import Outputs
 from pricecast.validation import require_counts

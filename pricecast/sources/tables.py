@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricecast.sources.catalog import as_schema, small_frame
+from pricecast.sources.frames import as_schema, small_frame
 from pricecast.sources.workspace import new_folder
 
 # Upserts are folded into one folder once this many have piled up.

@@ -50,7 +50,9 @@ def write_batches(
 
     def handle(batch: DataFrame, number: int) -> None:
         # Runs the batch once and in full, even on a replay: Spark needs that to commit its state.
-        store(checkpoint(batch), number)
+        stored = checkpoint(batch)
+        # A batch has one partition per state partition, which would make many tiny files.
+        store(stored.coalesce(batch.sparkSession.sparkContext.defaultParallelism), number)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

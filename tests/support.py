@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricecast.sources.catalog import SCHEMAS, as_schema
+from pricecast.sources.catalog import SCHEMAS
+from pricecast.sources.frames import as_schema
 from pricecast.sources.tables import Table
 
 NAN, INF = math.nan, math.inf

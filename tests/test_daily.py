@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.parsing import is_malformed, parse_price, parse_trade_date
 from pricecast.operators.daily import cast_prices, daily_features, project_ohlc, with_direction
 from pricecast.plans.daily import daily_market_features, daily_symbol_features
-from pricecast.sources.catalog import small_frame
+from pricecast.sources.frames import small_frame
 from pricecast.sources.price_csv import scan_price_csv
 from pricecast.sources.tables import Outputs
 from tests.support import assert_rows, day, rows_of, write_tables

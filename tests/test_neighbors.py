@@ -17,7 +17,7 @@ from pricecast.operators.neighbors.join import (
 )
 from pricecast.operators.neighbors.votes import knn_vote
 from pricecast.plans.direction import market_direction_accuracy, symbol_direction_accuracy
-from pricecast.sources.catalog import small_frame
+from pricecast.sources.frames import small_frame
 from pricecast.sources.workspace import checkpoint
 from tests.support import assert_rows, day, rows_of
 
@@ -115,6 +115,17 @@ def test_a_table_with_a_crowded_point_is_searched_against_itself(spark, tiny_lim
     assert_rows(found.select("id", "neighbors.neighbor_id"), expected)
 
 
+@pytest.mark.parametrize("size", [1, 2])
+def test_values_too_large_for_nine_decimals_are_searched_exactly(spark, tiny_limits, size):
+    points = (np.random.default_rng(6).integers(0, 60 // size, (400, size)) + 4e12).tolist()
+    features = [f"f{axis}" for axis in range(size)]
+    schema = ", ".join(["id long", *[f"{name} double" for name in features]])
+    rows = small_frame(spark, [(number, *point) for number, point in enumerate(points)], schema)
+    found = knn_join(rows, rows, Search("id", [], features, carry=()))
+    expected = [(n, brute_force(point, enumerate(points), 7)) for n, point in enumerate(points)]
+    assert_rows(found.select("id", "neighbors.neighbor_id"), expected)
+
+
 @settings(max_examples=40, deadline=None, database=None)
 @given(st.integers(0, 2**32), st.integers(1, 900), st.integers(2, 5), st.integers(1, 9))
 def test_the_search_within_a_cell_matches_brute_force(seed, count, size, k):

@@ -16,7 +16,8 @@ from pricecast.operators.lstm.weights import (
 from pricecast.plans import refitting
 from pricecast.plans.forecasts import next_day_close_forecast
 from pricecast.plans.scoring import lstm_score_per_series, lstm_score_shared
-from pricecast.sources.catalog import SCHEMAS, read_table, small_frame
+from pricecast.sources.catalog import SCHEMAS, read_table
+from pricecast.sources.frames import small_frame
 from pricecast.sources.tables import Journal, Outputs
 from tests import odd_tables
 from tests import plain_lstm as plain

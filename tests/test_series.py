@@ -11,7 +11,7 @@ from pricecast.plans.series import (
     symbol_scaled_series,
     symbol_training_windows,
 )
-from pricecast.sources.catalog import small_frame
+from pricecast.sources.frames import small_frame
 from tests.support import assert_rows, day, rows_of
 
 
@@ -45,6 +45,12 @@ def test_windows_cut_in_blocks_equal_those_cut_whole(ramp, monkeypatch, block, l
     assert_rows(blocks.select(*columns), rows_of(whole.select(*columns)))
 
 
+def test_a_constant_long_series_is_numbered_but_has_no_values_or_windows(ramp):
+    series = scaled_long_series(ramp.where("symbol = 'flat'"), ["date"], "close")
+    assert_rows(series.select("idx", "value"), [(idx, None) for idx in range(61)])
+    assert long_sliding_windows(series).isEmpty()
+
+
 def test_a_hot_group_is_ranked_across_partitions(spark, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 100)
     rows = spark.range(1000).withColumn("key", F.when(F.col("id") < 900, 5).otherwise(F.col("id")))

@@ -6,7 +6,8 @@ import pytest
 
 from pricecast.plans import bars_sql, deliveries_sql, forecasts_sql, inputs_sql
 from pricecast.plans.inputs import shared_model
-from pricecast.sources.catalog import SCHEMAS, read_feed, read_table, small_frame
+from pricecast.sources.catalog import SCHEMAS, read_feed, read_table
+from pricecast.sources.frames import small_frame
 from pricecast.sources.tables import Outputs
 from pricecast.streaming import bars, deliveries, windows
 from tests import odd_tables
@@ -66,7 +67,10 @@ def test_market_features(spark, odd_data, out_dir, run_with_a_stop):
     assert_rows(refused.select("file_id"), zip([6, 7, 8, 9, 11]))
 
 
-def test_newest_bars(run_with_a_stop):
+@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
+def test_newest_bars(run_with_a_stop, setting, store):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
+    setting("spark.sql.streaming.stateStore.providerClass", provider)
     batches = [
         [update(5, 1, sent=2, close=5.0), update(1, 2, sent=0)],
         [update(9, 1, sent=1), update(2, 2, sent=0, deleted=True), update(1, 2, sent=0)],

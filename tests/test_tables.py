@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.sources import tables
-from pricecast.sources.catalog import small_frame
+from pricecast.sources.frames import small_frame
 from pricecast.sources.tables import Outputs, Table
 from pricecast.sources.workspace import shared_folder
 from tests.support import assert_rows
