@@ -97,9 +97,9 @@ class Fit:
         hidden = self.settings.hidden_units
         moments = moments.reshape(hidden + 3, hidden + 3)
         sums, self._windows = moments[hidden], moments[hidden, hidden]
-        self._noise = self._estimate_noise(naive_square=moments[-1, -1] / self._windows)
         centred = moments - np.outer(sums, sums) / self._windows
         spread, with_target = centred[:hidden, :hidden], centred[:hidden, -2]
+        self._noise = self._estimate_noise(min(moments[-1, -1], centred[-2, -2]) / self._windows)
 
         # The floor keeps the head from fitting single-precision noise.
         ridge = max(self._noise / HEAD_PRIOR**2, 1e-13 * self._windows)
@@ -117,13 +117,13 @@ class Fit:
         direction = self._adam.direction((gradient_sum + penalty) / self._windows)
         self.parameters -= self.settings.learning_rate * direction
 
-    def _estimate_noise(self, naive_square: float) -> float:
-        """The mean squared error so far. Few windows are easily overfitted, so the error of
-        repeating the last value weighs in like one more window per unit."""
+    def _estimate_noise(self, baseline: float) -> float:
+        """The mean squared error so far. Few windows are easily overfitted, so ``baseline``, that
+        of repeating the last value or the mean, weighs in like one more window per unit."""
         if not self.losses:
-            return naive_square
+            return baseline
         units = self.settings.hidden_units
-        return (2 * min(self.losses) + units * naive_square) / (self._windows + units)
+        return (2 * min(self.losses) + units * baseline) / (self._windows + units)
 
 
 Batch = tuple[cell.Trace, np.ndarray, np.ndarray]

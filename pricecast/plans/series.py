@@ -116,9 +116,12 @@ def approx_chrono_cutoff(
     A quantile sketch picks the time without a sort, and a second scan counts both sides exactly.
     """
     ticks = usable_ticks(read_table(spark, data_dir, "index_ticks"))
-    estimate = for_sketching(ticks).agg(F.percentile_approx("ts", 1 - test_share, 10_000)).scalar()
+    # The sketch works on doubles, so ticks are compared with its estimate as doubles too.
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    time = F.timestamp_diff("microsecond", epoch, "ts").cast("double")
+    estimate = for_sketching(ticks).agg(F.percentile_approx(time, 1 - test_share, 10_000)).scalar()
     return (
-        ticks.select(F.when(F.col("ts") <= estimate, F.col("ts")).alias("train_ts"))
+        ticks.select(F.when(time <= estimate, F.col("ts")).alias("train_ts"))
         .agg(
             F.count("*").alias("n"),
             F.max("train_ts").alias("cutoff"),

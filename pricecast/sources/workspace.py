@@ -31,4 +31,5 @@ def new_folder(spark: SparkSession) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, and continue from a copy on shared storage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # toDF makes the columns new ones; Spark can fail to join a checkpoint with its own source.
+    return frame.toDF(*frame.columns).checkpoint()

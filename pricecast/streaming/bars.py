@@ -74,7 +74,8 @@ def live_on_time_means(
         late.append(batch.where(is_late), number)
         on_time.append(batch.where(~is_late), number)
         # A handful of recent dates; as a literal filter they let the scan skip older files.
-        dates = [date for (date,) in batch.where(~is_late).select("date").distinct().collect()]
+        touched = batch.where(~is_late).select(F.col("date").cast("string")).distinct()
+        dates = [F.lit(text).cast("date") for (text,) in touched.collect()]
         means.upsert(daily_means(on_time.read().where(F.col("date").isin(dates))), number)
 
     def result() -> DataFrame:

@@ -1,5 +1,6 @@
 """The estimating jobs stay within their error bounds."""
 
+import datetime as dt
 import math
 from itertools import product
 
@@ -12,7 +13,7 @@ from pricecast.plans.daily import approx_daily_coverage
 from pricecast.plans.scoring import approx_error_quantiles
 from pricecast.plans.series import approx_chrono_cutoff
 from pricecast.plans.similarity import approx_similar_bars, approx_similar_windows
-from tests.support import rows_of, run_sql, sample_data
+from tests.support import minute, rows_of, run_sql, sample_data, write_tables
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -77,6 +78,13 @@ def test_chrono_cutoff(spark, data_dir):
     assert sum(time < cutoff for time in times) <= 0.801 * n + 1
 
 
+def test_a_cutoff_among_equal_times_that_no_double_can_hold(spark, tmp_path):
+    far = dt.datetime(9000, 1, 1, microsecond=1)
+    ticks = [(number, far if number > 3 else minute(number), 1.0) for number in range(10)]
+    cutoff = approx_chrono_cutoff(spark, write_tables(tmp_path, index_ticks=ticks))
+    assert rows_of(cutoff) == [(10, far, 10, 0)]
+
+
 def test_error_quantiles(spark, data_dir):
     sql = f"""SELECT split, list(abs(residual)) FROM ({scoring_sql.LSTM_SCORE_SHARED})
               JOIN model_windows USING (window_id) WHERE residual NOTNULL GROUP BY split"""

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from pricecast.plans import bars_sql, deliveries_sql
 from pricecast.plans.bars import bars_apply_updates
-from pricecast.plans.deliveries import apply_deliveries, ingest_price_csv
+from pricecast.plans.deliveries import (
+    apply_deliveries,
+    daily_features_incremental,
+    ingest_price_csv,
+)
 from pricecast.sources.catalog import read_table
 from pricecast.sources.tables import Outputs
 from tests import odd_tables
@@ -80,6 +84,12 @@ def test_deliveries_in_several_runs_equal_a_rebuild(spark, odd_data, out_dir, fi
     assert spark.read.parquet(outputs.table("daily").folders()[-1]).count() < 10
 
 
+def test_deliveries_apply_without_adaptive_execution(spark, odd_data, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    daily = daily_features_incremental(spark, odd_data)
+    assert_matches_sql(daily, odd_data, deliveries_sql.DAILY_FEATURES_INCREMENTAL)
+
+
 def test_updates_merge_in_any_order_and_any_number_of_times(spark, odd_data, tmp_path, out_dir):
     bars, updates = odd_tables.price_bars(), odd_tables.bar_updates()
     newer = sorted(updates, key=lambda update: (update[2], update[0]))[len(updates) // 2 :]
