@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pricecast.functions import csv_text
 from pricecast.functions.arrays import computed_here
 from pricecast.functions.parsing import FIELDS
-from pricecast.operators.skew import salted_join
+from pricecast.operators.skew import salted_join, task_count
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_columns
 
 # Up to this many wanted files are named in a filter, so that the others are never opened.
 MAX_PRUNED_PATHS = 1_000
+LARGE_FILE_BYTES = 256 << 10
+PIECE_LINES = 2_000
 
 
 class Deliveries(NamedTuple):
@@ -54,14 +56,18 @@ def data_lines(files: DataFrame, keep_all_files: bool = False) -> DataFrame:
     Each row also has its file's ``bad_columns`` and number of ``data_lines``. With
     ``keep_all_files``, a file that gives no such row gives one with null fields instead.
     """
+
+    def sound_lines(part: DataFrame) -> DataFrame:
+        lines = F.when(F.size("bad_columns") == 0, F.col("lines")).otherwise(F.array())
+        count = F.size("lines").cast("long")
+        return with_headers(part).withColumn("data_lines", count).withColumn("lines", lines)
+
+    # Parsing costs far more than scanning twice, and only the large files need a shuffle.
+    is_large = F.zeroifnull(F.octet_length("content")) > LARGE_FILE_BYTES
+    small, large = sound_lines(files.where(~is_large)), sound_lines(files.where(is_large))
     explode = F.explode_outer if keep_all_files else F.explode
-    return (
-        with_headers(files)
-        .withColumn("data_lines", F.size("lines").cast("long"))
-        .withColumn("line", explode(F.when(F.size("bad_columns") == 0, F.col("lines"))))
-        .drop("lines")
-        .transform(_read_fields)
-    )
+    lines = small.unionByName(_in_pieces(large)).withColumn("line", explode("lines"))
+    return _read_fields(lines.drop("lines"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +110,13 @@ def _scan_text(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True)
 
 
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Spread the ``lines`` of each file over many rows and tasks."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(PIECE_LINES))
+    pieces = F.transform(starts, lambda start: F.slice("lines", start, PIECE_LINES))
+    return files.withColumn("lines", F.explode(pieces)).repartition(task_count(files.sparkSession))
+
+
 def _read_header(files: DataFrame) -> DataFrame:
     names = F.col("header")
     return (

@@ -3,6 +3,7 @@ import pytest
 from pricecast.operators import ordering, skew
 from pricecast.operators.neighbors import cells, join
 from pricecast.session import build_session
+from pricecast.sources import price_csv
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -65,4 +66,6 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(cells, "MAX_FANOUT", 4)
     monkeypatch.setattr(join, "PAIRED_QUERIES_PER_SALT", 2)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 60)
+    monkeypatch.setattr(price_csv, "LARGE_FILE_BYTES", 50)
+    monkeypatch.setattr(price_csv, "PIECE_LINES", 2)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)

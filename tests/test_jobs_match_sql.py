@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, sample_data
 
 AREAS = ("daily", "deliveries", "bars", "series", "direction", "similarity", "scoring", "forecasts")
+SIZE_DEPENDENT_AREAS = ("deliveries", "direction", "similarity")
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
 
 
@@ -36,6 +37,6 @@ class TestStatedJob:
         assert_matches_sql(job(spark, no_data), no_data, sql)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(stated_jobs(["direction", "similarity"])))
+@pytest.mark.parametrize(("job", "sql"), list(stated_jobs(SIZE_DEPENDENT_AREAS)))
 def test_hot_groups_give_the_same_result(spark, odd_data, tiny_limits, job, sql):
     assert_matches_sql(job(spark, odd_data), odd_data, sql)

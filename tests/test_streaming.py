@@ -58,7 +58,7 @@ def history(spark, *closes):
     return small_frame(spark, rows, SCHEMAS["price_bars"])
 
 
-def test_market_features(spark, odd_data, out_dir, run_with_a_stop):
+def test_market_features(spark, odd_data, out_dir, run_with_a_stop, tiny_limits):
     files = thirds(odd_tables.price_files())
     daily = run_with_a_stop(deliveries.live_market_features, "price_files", files, "daily")
     days = inputs_sql.days(deliveries_sql.LINES, "date", ", count(*) AS n_lines")
