@@ -23,6 +23,9 @@ from pricecast.validation import require_counts
 
 K = 7
 CELL = "_cell"
+
+# A cell aims at this many candidates, and one level cuts a cell at most MAX_FANOUT ways. So no
+# sample holds much more than MAX_FANOUT * SAMPLES_PER_CELL points, however large its group is.
 CELL_ROWS = 16_384
 SAMPLES_PER_CELL = 256
 MAX_FANOUT = 64

@@ -62,10 +62,8 @@ def knn_join_earlier(rows: DataFrame, search: Search) -> DataFrame:
     first, last = rows.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).first()
     bits = 1 if first == last else (last - first).bit_length()
     prefix = F.expr(f"shiftright(unix_date(date) - ({first or 0}), _bit)")
-    by_bit = (
-        rows.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
-        .withColumns({"_span": F.shiftright(prefix, 1), "_later": prefix % 2 == 1})
-    )
+    by_bit = rows.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
+    by_bit = by_bit.withColumns({"_span": F.shiftright(prefix, 1), "_later": prefix % 2 == 1})
     found = knn_join(
         by_bit.where("_later"),
         by_bit.where("not _later"),

@@ -12,6 +12,7 @@ from pricecast.sources.workspace import checkpoint
 
 SALT = "_salt"
 ROWS_PER_SALT = 5_000
+# Tables of keys are collected up to the first size, broadcast up to the second, and else shuffled.
 MAX_LISTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 500_000
 MAX_SKETCHES = 4_096
