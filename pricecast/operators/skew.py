@@ -34,14 +34,16 @@ def keys_with_more_than(rows: DataFrame, keys: Sequence[str], limit: int) -> Dat
     return rows.groupBy(*keys).count().where(F.col("count") > limit)
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
+def broadcast_if_small(keys: DataFrame, entries: Column | None = None) -> DataFrame:
     """Compute a table of keys and counts now, and broadcast it if it has few enough rows.
 
     Left to itself, Spark would learn its size only after shuffling the large side of the join.
-    A larger table gives a plain shuffle join, which adaptive execution can unskew.
+    A larger table gives a plain shuffle join, which adaptive execution can unskew. A row that holds
+    a list counts as its number of ``entries``.
     """
     stored = checkpoint(keys)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+    size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_KEYS else stored
 
 
 def salt_hot_keys(

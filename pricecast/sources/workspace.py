@@ -7,7 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricecast.session import default_settings
+
 SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +36,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     # toDF makes the columns new ones; Spark can fail to join a checkpoint with its own source.
     return frame.toDF(*frame.columns).checkpoint()
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """``checkpoint`` for large frames: the copy is Parquet, so it is compact and can be pruned.
+
+    Nothing needs the shuffles behind it again, so Spark may release their files at once.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
