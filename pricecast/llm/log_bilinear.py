@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-BATCH_TOKENS = 1_024
-NOISE_SAMPLES = 32
+# The tokens of a group share their noise samples, which makes scoring those a matrix product.
+GROUP_TOKENS = 32
+BATCH_GROUPS = 64
+NOISE_SAMPLES = 16
+BLOCK_TOKENS = 16_384
 BLOCK_CONTEXTS = 128
 
 
@@ -51,10 +55,14 @@ class LogBilinear:
     ) -> np.ndarray:
         """One shuffled pass of noise-contrastive estimation (Mnih and Teh, 2012) with Adagrad."""
         parameters, squares = parameters.copy(), np.ones_like(parameters)
-        batches = np.array_split(random.permutation(len(targets)), -(-len(targets) // BATCH_TOKENS))
-        noise = random.choice(len(self.prior), (len(batches), NOISE_SAMPLES), p=self.prior)
-        for batch, samples in zip(batches, noise, strict=True):
-            gradient = self.nce_gradient(parameters, contexts[batch], targets[batch], samples)
+        count = math.ceil(len(targets) / GROUP_TOKENS)
+        groups = np.resize(random.permutation(len(targets)), (count, GROUP_TOKENS))
+        drawn = random.multinomial(count * NOISE_SAMPLES, self.prior)
+        noise = random.permutation(np.arange(len(drawn)).repeat(drawn)).reshape(count, -1)
+        for start in range(0, count, BATCH_GROUPS):
+            batch, samples = (rows[start : start + BATCH_GROUPS] for rows in (groups, noise))
+            seen, wanted = contexts.take(batch.ravel(), axis=0), targets.take(batch.ravel())
+            gradient = self.nce_gradient(parameters, seen, wanted, samples)
             squares += gradient * gradient
             parameters -= learning_rate * gradient / np.sqrt(squares)
         return parameters
@@ -62,25 +70,27 @@ class LogBilinear:
     def nce_gradient(
         self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray
     ) -> np.ndarray:
-        """The gradient of the loss of telling each target from ``noise``, which a batch shares.
+        """The gradient of the loss of telling each target from its group's row of ``noise``.
 
         The noise is drawn from the prior, so the prior cancels out of the odds.
         """
         inputs, positions, outputs, biases = self._unpack(parameters)
         seen = inputs.take(contexts, axis=0).reshape(len(targets), -1)
-        predicted, wanted = seen @ positions, outputs.take(targets, axis=0)
-        offsets = biases[:, 0] - float(np.log(len(noise)))
+        predicted = seen @ positions
+        grouped = predicted.reshape(len(noise), -1, self.dimensions)
+        wanted, unwanted = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
+        offsets = biases[:, 0] - math.log(noise.shape[1])
         missed = _sigmoid(np.einsum("ij,ij->i", predicted, wanted) + offsets[targets])[:, None] - 1
-        fooled = _sigmoid(predicted @ outputs[noise].T + offsets[noise])
-        back = missed * wanted + fooled @ outputs[noise]
+        fooled = _sigmoid(grouped @ unwanted.mT + offsets[noise][:, None])
+        back = missed * wanted + (fooled @ unwanted).reshape(wanted.shape)
 
         gradient = np.zeros_like(parameters)
         to_inputs, to_positions, to_outputs, to_biases = self._unpack(gradient)
-        named = np.append(targets, noise)
-        _add_rows(to_inputs, contexts.ravel(), back @ positions.T)
+        _add_rows(to_inputs, contexts, back @ positions.T)
         to_positions[:] = seen.T @ back
-        _add_rows(to_outputs, named, np.vstack([missed * predicted, fooled.T @ predicted]))
-        _add_rows(to_biases, named, np.append(missed, fooled.sum(axis=0)))
+        _add_rows(to_outputs, targets, missed * predicted)
+        _add_rows(to_outputs, noise, fooled.mT @ grouped)
+        _add_rows(to_biases, np.append(targets, noise), np.append(missed, fooled.sum(axis=1)))
         return gradient
 
     def log_probabilities(
@@ -107,8 +117,8 @@ class LogBilinear:
             log_sums[start : start + BLOCK_CONTEXTS] = top + np.log(sums)
 
         result = offsets[targets] - log_sums[index]
-        for start in range(0, len(targets), 16 * BATCH_TOKENS):
-            part = slice(start, start + 16 * BATCH_TOKENS)
+        for start in range(0, len(targets), BLOCK_TOKENS):
+            part = slice(start, start + BLOCK_TOKENS)
             pairs = predicted.take(index[part], axis=0), outputs.take(targets[part], axis=0)
             result[part] += np.einsum("ij,ij->i", *pairs)
         return result
@@ -132,6 +142,6 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` for rows that may repeat; NumPy is fast at it only in one dimension."""
-    cells = rows.astype(np.int64)[:, None] * table.shape[1] + np.arange(table.shape[1])
+    """``table[rows] += values`` for rows that may repeat; NumPy is fast at it only when flat."""
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
     np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
