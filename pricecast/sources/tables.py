@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pricecast.sources.frames import as_schema, small_frame
 from pricecast.sources.workspace import new_folder
 
-# Upserts are folded into one folder once this many have piled up.
-MAX_CHANGE_FOLDERS = 16
+# This many folders that stand for equally many writes are folded into one. So n writes leave about
+# log n folders, and each row is rewritten about log n times.
+FOLDERS_PER_FOLD = 16
 
 
 class Journal:
@@ -30,12 +33,16 @@ class Journal:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._path(folder)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._seen = 0
 
     def __len__(self) -> int:
-        in_name_order = self._files.globStatus(self._path(self._folder, "*.json"))
-        if not in_name_order:
-            return 0
-        return int(in_name_order[-1].getPath().getName().removesuffix(".json"))
+        """Records have no gaps, so doubling and halving finds the newest without a listing."""
+        step = 1
+        while not self._is_absent(self._seen + step):
+            self._seen, step = self._seen + step, 2 * step
+        unsure = range(self._seen + 1, self._seen + step)
+        self._seen += bisect_left(unsure, True, key=self._is_absent)
+        return self._seen
 
     def __iter__(self) -> Iterator[dict]:
         return map(self.read, range(1, len(self) + 1))
@@ -62,6 +69,9 @@ class Journal:
         if not self._files.rename(draft, self._record(len(self) + 1)):
             raise RuntimeError(f"another job is writing to {self._folder}")
 
+    def _is_absent(self, number: int) -> bool:
+        return not self._files.exists(self._record(number))
+
     def _record(self, number: int):
         return self._path(self._folder, f"{number:010d}.json")
 
@@ -69,8 +79,9 @@ class Journal:
 class Table:
     """A versioned Parquet table. ``key`` names the columns that ``upsert`` matches on.
 
-    A write may carry a rising ``batch`` number. Repeating a batch that the table already holds
-    does nothing, which makes a replayed step or micro-batch harmless.
+    A write may carry a rising ``batch`` number. Repeating a batch that the table already holds does
+    nothing, which makes a replayed step or micro-batch harmless. A table keeps the ``partition_by``
+    columns that it was given; if they are in the key, filters on them skip folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -97,10 +108,11 @@ class Table:
         if state is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(state["schema"])
-        rows = self._scan(state["base"], schema)
+        rows = self._scan(state, state["base"])
         if state["changes"]:
-            changed_keys = self._scan(state["changes"], schema).select(*state["key"])
-            current = self._newest_changes(state).where(~F.col("_removed")).select(*schema.names)
+            changed_keys = self._scan(state, state["changes"]).select(*state["key"])
+            newest = self._newest_changes(state, state["changes"])
+            current = newest.where(~F.col("_removed")).select(*schema.names)
             rows = rows.join(changed_keys, state["key"], "anti").unionByName(current)
         return rows.select(*schema.names)
 
@@ -115,17 +127,22 @@ class Table:
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return the table as stored."""
         if not self.has_batch(batch):
-            self._publish(rows.schema, [self._write(rows, partition_by)], [], batch)
+            partition_by = list(partition_by) or self._state().get("partition_by", [])
+            folders = [self._write(rows, partition_by)]
+            self._publish(rows.schema, folders, [], batch, partition_by=partition_by)
         return self.read()
 
-    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
+    def read_or_build(
+        self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """The stored table; ``build`` runs only if no earlier run has finished it."""
-        return self.read() if self.exists() else self.replace(build())
+        return self.read() if self.exists() else self.replace(build(), partition_by=partition_by)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if not self.has_batch(batch):
             state = self._state()
-            self._publish(rows.schema, [*state["base"], self._write(rows)], state["changes"], batch)
+            folders = self._extended(state, state["base"], rows, self._scan)
+            self._publish(rows.schema, folders, state["changes"], batch)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, replacing: DataFrame | None = None
@@ -143,11 +160,9 @@ class Table:
             changes = changes.join(replacing.select(*self.key), self.key, "full")
             changes = changes.fillna({"_removed": True})
         state = self._state()
-        folders = state["changes"]
-        if len(folders) >= MAX_CHANGE_FOLDERS:
-            folders = [self._write(self._newest_changes(state))]
-        written = self._write(changes.withColumn("_version", F.lit(self.version() + 1)))
-        self._publish(rows.schema, state["base"], [*folders, written], batch)
+        changes = changes.withColumn("_version", F.lit(self.version() + 1))
+        folders = self._extended(state, state["changes"], changes, self._newest_changes)
+        self._publish(rows.schema, state["base"], folders, batch)
 
     def compact(self) -> None:
         """Rewrite the table as one plain Parquet folder, which makes reads cheapest."""
@@ -161,31 +176,48 @@ class Table:
     def _state(self) -> dict:
         return self._versions.read() or {"base": [], "changes": [], "batch": None}
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
+    def _scan(self, state: dict, folders: list[str], *more_fields: StructField) -> DataFrame:
+        schema = StructType([*StructType.fromJson(state["schema"]), *more_fields])
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
+        read = self.spark.read.schema(schema).parquet
+        # Spark finds partition folders below one root at a time.
+        parts = map(read, paths) if state.get("partition_by") else [read(*paths)]
+        return reduce(DataFrame.unionByName, parts)
 
-    def _newest_changes(self, state: dict) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        schema.add("_removed", "boolean").add("_version", "integer")
+    def _newest_changes(self, state: dict, folders: list[str]) -> DataFrame:
         newest_first = Window.partitionBy(*state["key"]).orderBy(F.desc("_version"))
         return (
-            self._scan(state["changes"], schema)
+            self._scan(state, folders, *as_schema("_removed boolean, _version int"))
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_age")
         )
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"data-{self.version() + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+    def _extended(
+        self, state: dict, folders: list[str], rows: DataFrame, merge: Callable[..., DataFrame]
+    ) -> list[str]:
+        """``folders`` and a new one with ``rows``, after folding those that have piled up."""
+        partition_by = state.get("partition_by", [])
+        while len(newest := folders[-FOLDERS_PER_FOLD:]) == FOLDERS_PER_FOLD:
+            if _folds(newest[0]) != _folds(newest[-1]):
+                break
+            folded = self._write(merge(state, newest), partition_by, _folds(newest[0]) + 1)
+            folders = [*folders[:-FOLDERS_PER_FOLD], folded]
+        return [*folders, self._write(rows, partition_by)]
+
+    def _write(self, rows: DataFrame, partition_by: list[str], folds: int = 0) -> str:
+        folder = f"data-{self.version() + 1:06d}-{uuid.uuid4().hex[:12]}" + "-folded" * folds
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
         return folder
 
-    def _publish(self, schema: StructType, base: list, changes: list, batch: int | None) -> None:
-        batch = self._state()["batch"] if batch is None else batch
-        layout = {"schema": schema.jsonValue(), "key": self.key}
-        self._versions.add({"base": base, "changes": changes, "batch": batch, **layout})
+    def _publish(
+        self, schema: StructType, base: list, changes: list, batch: int | None, **layout
+    ) -> None:
+        state = self._state() | layout | {"schema": schema.jsonValue(), "key": self.key}
+        batch = state["batch"] if batch is None else batch
+        self._versions.add(state | {"base": base, "changes": changes, "batch": batch})
 
 
 class Outputs:
@@ -201,11 +233,21 @@ class Outputs:
         return Journal(self.spark, f"{self.folder}/{name}")
 
     def resume(self, **settings) -> Outputs:
-        """Record the settings of a first run, and refuse to continue it with different ones."""
+        """Record the settings of a first run, and refuse to continue it with different ones.
+
+        Pass a ``fingerprint`` of the input among them, lest old results pass for those of new data.
+        """
         journal = self.journal("settings")
         recorded, settings = journal.read(), json.loads(json.dumps(settings, default=str))
         if recorded is None:
             journal.add(settings)
-        elif recorded != settings:
-            raise ValueError(f"{self.folder} holds a run with other settings: {recorded}")
+        elif other := [n for n in recorded | settings if recorded.get(n) != settings.get(n)]:
+            raise ValueError(
+                f"{self.folder} holds a run with other settings or input ({', '.join(other)}); "
+                "use a new folder"
+            )
         return self
+
+
+def _folds(folder: str) -> int:
+    return folder.count("-folded")

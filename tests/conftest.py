@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricecast.operators import ordering, skew
 from pricecast.operators.neighbors import cells, join
@@ -7,6 +8,8 @@ from pricecast.sources import price_csv
 from tests import odd_tables
 from tests.support import write_tables
 
+ACTIONS = ("checkpoint", "collect", "toArrow")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,12 +53,33 @@ def setting(spark):
     before = {}
 
     def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plans of all frames that are checkpointed, written or collected from now on."""
+    seen, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(self, *arguments, **options):
+            execution = (self if isinstance(self, frame) else self._df)._jdf.queryExecution()
+            seen.append(execution.executedPlan().toString())
+            return action(self, *arguments, **options)
+
+        return record
+
+    for owner, name in [(DataFrameWriter, "parquet"), *((frame, name) for name in ACTIONS)]:
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return seen
 
 
 @pytest.fixture

@@ -104,10 +104,10 @@ def stopping_before(table_name: str, write: int = 1) -> Iterator[None]:
     """Expect the job in this block to stop just before a table's n-th write becomes visible."""
     publish, writes = Table._publish, itertools.count(1)
 
-    def publish_or_stop(table: Table, schema, base, changes, batch) -> None:
+    def publish_or_stop(table: Table, schema, base, changes, batch, **layout) -> None:
         if table.path.endswith(f"/{table_name}") and (base or changes) and next(writes) == write:
             raise Stopped("stopped on purpose")
-        publish(table, schema, base, changes, batch)
+        publish(table, schema, base, changes, batch, **layout)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Table, "_publish", publish_or_stop)

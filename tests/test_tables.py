@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricecast.sources import tables
 from pricecast.sources.frames import small_frame
-from pricecast.sources.tables import Outputs, Table
+from pricecast.sources.tables import Journal, Outputs, Table
 from pricecast.sources.workspace import shared_folder
 from tests.support import assert_rows
 
@@ -42,7 +42,7 @@ def test_a_batch_is_written_once(table, frame):
 
 
 def test_upserts_and_removals_survive_folding_and_compaction(spark, table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 2)
     table.replace(frame((1, "a"), (2, "b"), (3, "c")))
     table.upsert(frame((1, None), (4, "d")), replacing=frame((1, ""), (2, ""), (3, "")))
     table.upsert(frame((3, "back")))
@@ -55,6 +55,30 @@ def test_upserts_and_removals_survive_folding_and_compaction(spark, table, frame
     assert_rows(spark.read.parquet(*table.folders()), expected)
 
 
+def test_appended_folders_are_folded(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 3)
+    for number in range(10):
+        table.append(frame((number, "a")), number)
+    assert len(table.folders()) == 2
+    assert_rows(table.read(), [(number, "a") for number in range(10)])
+
+
+def test_every_write_and_compaction_keeps_the_partitions(spark, table, frame):
+    table.replace(frame((1, "a"), (2, "b")), partition_by=["name"])
+    reopened = Table(spark, table.path, table.key)
+    reopened.append(frame((3, "a")))
+    reopened.upsert(frame((2, "a"), (4, "b")))
+    reopened.compact()
+    (folder,) = table.folders()
+    assert_rows(spark.read.parquet(f"{folder}/name=a"), zip([1, 2, 3]))
+
+
+def test_a_new_reader_finds_the_newest_record(spark, out_dir):
+    for number in range(20):
+        assert len(Journal(spark, out_dir)) == number
+        Journal(spark, out_dir).add({"number": number})
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(table, frame):
     stored = table.replace(frame(), partition_by=["id"])
     assert (stored.dtypes, stored.count()) == (frame().dtypes, 0)
