@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecast.functions.arrays import names_where
 from pricecast.functions.parsing import FIELDS, is_malformed
 from pricecast.functions.prices import PRICES
 from pricecast.operators.daily import (
@@ -12,13 +13,13 @@ from pricecast.operators.daily import (
     cast_prices,
     daily_totals,
     drop_incomplete,
-    malformed_rows,
     means_of_totals,
     with_spreads,
 )
 from pricecast.operators.skew import broadcast_if_small
 from pricecast.sources.catalog import read_table
-from pricecast.sources.price_csv import data_lines, list_files, scan_deliveries, with_headers
+from pricecast.sources.files import FILE_VERSION, list_files
+from pricecast.sources.price_csv import data_lines, scan_deliveries, with_headers
 from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
 
@@ -48,34 +49,42 @@ def price_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_price_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load the new CSV files of a folder, whatever their column layouts, into one table of bars.
 
-    Adds to ``bars``, to ``quarantine`` (lines with a malformed field) and to ``refused`` (files
-    without a sound header). A file is known by its path and is loaded once. Each load first
-    claims its files in ``files``, so a stopped load is finished with the same files next time.
+    Adds to ``bars``, to ``quarantine`` (lines with a malformed field) and to ``refused``. Every
+    file is either loaded once or refused with a reason: its header is not sound, its name hides it
+    from Spark, or it was rewritten after its bars were loaded. A refused file that is corrected in
+    place is loaded. Each load first claims its files in ``files``, so a stopped load is finished
+    with the same files next time.
     """
     outputs = Outputs(spark, out_dir)
     claimed, bars = outputs.table("files"), outputs.table("bars")
+    refused = outputs.table("refused")
 
     def finish_load(load: int) -> None:
         if bars.has_batch(load):
             return
-        paths = claimed.read().where(F.col("load") == load).select("path")
-        files, lines = scan_deliveries(spark, folder, paths)
+        own = claimed.read().where(F.col("load") == load).select("path", "reason")
+        files, lines = scan_deliveries(spark, folder, own.where("reason is null")[["path"]], _typed)
         reason = F.concat(F.lit("header must name once: "), F.array_join("bad_columns", ", "))
-        refused = files.where(F.size("bad_columns") > 0).withColumn("reason", reason)
-        outputs.table("refused").append(refused, load)
-        malformed = malformed_rows(lines).select("path", "line", "malformed_fields")
+        unsound = files.where(F.size("bad_columns") > 0).withColumn("reason", reason)
+        unread = unsound.unionByName(own.dropna(), allowMissingColumns=True)
+        refused.append(unread.withColumn("load", F.lit(load)), load)
+        malformed = lines.where("malformed").select("path", "line", "malformed_fields")
         outputs.table("quarantine").append(malformed, load)
-        typed = cast_prices(lines.withColumn("malformed", is_malformed(*FIELDS)))
-        bars.append(typed.select("path", "symbol", *FIELDS, "malformed"), load)
+        bars.append(lines.drop("line", "malformed_fields"), load)
 
     new = list_files(spark, folder)
+    reason = F.when(F.col("hidden"), "name starts with an underscore or a dot")
     if claimed.exists():
         finish_load(claimed.last_batch())
-        new = new.join(claimed.read(), "path", "anti")
+        known = claimed.read()
+        loaded = known.join(refused.read(), ["path", "load"], "anti").select("path", "load")
+        new = new.join(known, list(FILE_VERSION), "anti").join(loaded, "path", "left")
+        reason = reason.when(F.col("load").isNotNull(), "rewritten after its bars were loaded")
         if new.isEmpty():
             return bars.read()
     load = (claimed.last_batch() or 0) + 1
-    claimed.append(new.withColumn("load", F.lit(load)), load)
+    claims = new.select(*FILE_VERSION, reason.alias("reason"), F.lit(load).alias("load"))
+    claimed.append(claims, load)
     finish_load(load)
     return bars.read()
 
@@ -126,6 +135,18 @@ def apply_deliveries(history: DataFrame, files: DataFrame, outputs: Outputs) ->
     return daily.read()
 
 
+def _typed(lines: DataFrame) -> DataFrame:
+    """Lines as bars. Only the malformed ones keep their text."""
+    malformed = F.col("malformed")
+    evidence = {"line": F.col("line"), "malformed_fields": names_where(FIELDS, is_malformed)}
+    return (
+        lines.withColumn("malformed", is_malformed(*FIELDS))
+        .withColumns({name: F.when(malformed, value) for name, value in evidence.items()})
+        .transform(cast_prices)
+        .select("path", "symbol", *FIELDS, "malformed", *evidence)
+    )
+
+
 def _days_of_totals(totals: DataFrame) -> DataFrame:
     def rows(delivered: bool) -> Column:
         return F.sum(F.when(F.col("delivered") == delivered, F.col("n_rows")).otherwise(0))

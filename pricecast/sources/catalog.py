@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricecast.sources.files import fingerprint
 from pricecast.validation import require_columns
 
 _BAR = "symbol string, date date, open double, high double, low double, close double"
@@ -34,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> list[int | None]:
+    """What tells a resumed job whether its input table is still the same."""
+    return fingerprint(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_feed(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

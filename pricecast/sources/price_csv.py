@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions import csv_text
 from pricecast.functions.arrays import computed_here
 from pricecast.functions.parsing import FIELDS
-from pricecast.operators.skew import salted_join, task_count
+from pricecast.operators.skew import broadcast_if_small, task_count
+from pricecast.session import default_settings
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_columns
 
@@ -22,7 +23,7 @@ PIECE_LINES = 2_000
 
 
 class Deliveries(NamedTuple):
-    """``files`` has the ``bad_columns`` of each file, ``lines`` the data lines of sound files."""
+    """``files`` has the ``bad_columns`` of each file, ``lines`` the parsed lines of sound files."""
 
     files: DataFrame
     lines: DataFrame
@@ -70,44 +71,33 @@ def data_lines(files: DataFrame, keep_all_files: bool = False) -> DataFrame:
     return _read_fields(lines.drop("lines"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file under a folder, empty files included."""
-    paths = pa.array(_scan_text(spark, folder).inputFiles(), pa.string())
-    listing = spark.createDataFrame(pa.table({"path": paths}))
-    # A listing writes local paths as file:///a, while a scan reports them as file:/a.
-    return listing.withColumn("path", F.regexp_replace("path", r"\A([^/]+:)///", "$1/"))
+def scan_deliveries(
+    spark: SparkSession, folder: str, paths: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> Deliveries:
+    """Read the listed files of a folder, each by its own header, and keep what ``parse`` returns.
 
-
-def scan_deliveries(spark: SparkSession, folder: str, paths: DataFrame) -> Deliveries:
-    """Read the listed files of a folder, each by its own header.
-
-    Files are scanned as lines, so a large one is split over many tasks. Its header is the first
-    line that is not blank, and is joined back to the others.
+    Files are scanned as lines, so a large one is split over many tasks. A first scan finds each
+    header, the first line that is not blank. The second joins it to the others and parses them
+    once; no copy of the text is made.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    text = _scan_text(spark, folder)
+    text = spark.read.text(folder, recursiveFileLookup=True)
     few = [path for (path,) in paths.take(MAX_PRUNED_PATHS + 1)]
     if len(few) <= MAX_PRUNED_PATHS:
         text = text.where(F.col("_metadata.file_path").isin(few))
-    lines = checkpoint(
-        text.select(F.col("_metadata.file_path").alias("path"), place.alias("place"), "value")
-        .withColumnRenamed("value", "line")
-        .where(csv_text.is_filled(F.col("line")))
-        .join(paths, "path", "semi")
-    )
+    filled = text.where(csv_text.is_filled(F.col("value")))
+    lines = filled.select("_metadata.file_path", place, "value").toDF("path", "place", "line")
     first_lines = lines.groupBy("path").agg(
         F.min("place").alias("header_place"), F.min_by("line", "place").alias("header")
     )
-    files = checkpoint(paths.join(first_lines, "path", "left").transform(_read_header))
-    sound = files.where(F.size("bad_columns") == 0).select("path", "header_place", "positions")
-    data = salted_join(lines, sound, ["path"], "place").where("place > header_place")
-    return Deliveries(
-        files.select("path", "bad_columns"), _read_fields(data).drop("place", "header_place")
-    )
-
-
-def _scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder, recursiveFileLookup=True)
+    # Both scans must number their lines alike, even if executors come or go between them.
+    same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, same_splits):
+        files = checkpoint(paths.join(first_lines, "path", "left").transform(_read_header))
+        sound = files.where(F.size("bad_columns") == 0).select("path", "header_place", "positions")
+        data = lines.join(broadcast_if_small(sound), "path").where("place > header_place")
+        parsed = checkpoint(parse(_read_fields(data).drop("place", "header_place")))
+    return Deliveries(files.select("path", "bad_columns"), parsed)
 
 
 def _in_pieces(files: DataFrame) -> DataFrame:

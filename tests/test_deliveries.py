@@ -50,7 +50,7 @@ def test_a_folder_is_loaded_once_despite_stops_and_new_files(spark, odd_data, tm
     assert outputs.table("quarantine").read().count() == bars.where("malformed").count() == 4
     empty = [(file_id, ["date", "open", "high", "low", "close"]) for file_id in (8, 9)]
     assert_rows(
-        with_file_id(outputs.table("refused").read()).drop("reason"),
+        with_file_id(outputs.table("refused").read()).drop("reason", "load"),
         [(6, ["close"]), (7, ["date", "open", "close"]), (11, ["high", "low", "close"]), *empty],
     )
 
@@ -63,6 +63,28 @@ def test_a_large_file_is_read_in_pieces_by_its_first_line(spark, tmp_path, setti
     assert_rows(bars.select("date", "close"), [(day(n), float(n)) for n in range(1000)])
 
 
+def test_no_file_is_passed_over_in_silence(spark, tmp_path, out_dir):
+    def write(name, close, header="date,open,high,low,close"):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"{header}\n2020-1-1,1,1,1,{close}\n")
+
+    for name in ("a.csv", "_b.csv", "deep/.c.csv"):
+        write(name, 1)
+    write("d.csv", 2, header="day")
+    ingest_price_csv(spark, f"{tmp_path}/in", out_dir)
+    write("a.csv", 30)
+    write("d.csv", 40)
+    ingest_price_csv(spark, f"{tmp_path}/in", out_dir)
+    bars = ingest_price_csv(spark, f"{tmp_path}/in", out_dir)
+
+    name, reason = F.substring_index("path", "/", -1), F.substring_index("reason", " ", 1)
+    assert_rows(bars.select(name, "close"), [("a.csv", 1.0), ("d.csv", 40.0)])
+    assert_rows(
+        Outputs(spark, out_dir).table("refused").read().select(name, reason),
+        [("_b.csv", "name"), (".c.csv", "name"), ("d.csv", "header"), ("a.csv", "rewritten")],
+    )
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     assert ingest_price_csv(spark, deliver(tmp_path / "in", [])).count() == 0
 
