@@ -24,9 +24,13 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Limit the partitions, since the sketches of all of them are merged in one task."""
-    return rows.coalesce(MAX_SKETCHES)
+def for_sketching(values: DataFrame) -> DataFrame:
+    """Limit the partitions, since the sketches of all of them are merged in one task.
+
+    Only the bare values are moved; the scan and whatever computes them keep their full width.
+    """
+    is_wide = values.rdd.getNumPartitions() > MAX_SKETCHES
+    return values.repartition(MAX_SKETCHES) if is_wide else values
 
 
 def keys_with_more_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

@@ -119,7 +119,8 @@ def approx_chrono_cutoff(
     # The sketch works on doubles, so ticks are compared with its estimate as doubles too.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     time = F.timestamp_diff("microsecond", epoch, "ts").cast("double")
-    estimate = for_sketching(ticks).agg(F.percentile_approx(time, 1 - test_share, 10_000)).scalar()
+    times = for_sketching(ticks.select(time.alias("time")))
+    estimate = times.agg(F.percentile_approx("time", 1 - test_share, 10_000)).scalar()
     return (
         ticks.select(F.when(time <= estimate, F.col("ts")).alias("train_ts"))
         .agg(
