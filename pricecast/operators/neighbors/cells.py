@@ -16,8 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.operators.buckets import BUCKET, BUCKETS, Bucketing
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.skew import broadcast_if_small, salt_hot_keys, salted_join
+from pricecast.operators.skew import SALT, broadcast_if_small, salt_hot_keys, salted_join
+from pricecast.operators.splits import is_daily
+from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
@@ -80,7 +83,7 @@ class CellIndex(ABC):
         self.search = search
         self.cell_keys = [*search.keys, CELL]
         self.levels: list[Level] = []
-        self._is_kept = False
+        self._bucketing: Bucketing | None = None
         # Cells must stay several times wider than a neighbourhood, or most rows cross a border.
         self.samples_per_cell = max(SAMPLES_PER_CELL, 4 * search.k)
 
@@ -89,14 +92,18 @@ class CellIndex(ABC):
         self.candidates = self._at_root(train, search.id_col).select(
             *self.cell_keys, "_point", *[F.col(old).alias(new) for new, old in described.items()]
         )
-        sizes = train.groupBy(*search.keys).count()
-        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        if total and largest > CELL_ROWS:
-            self._cut(largest, total)
-
-    def kept(self) -> CellIndex:
-        """Store the placed candidates, for an index that many small searches will use."""
-        self.candidates, self._is_kept = checkpoint(self.candidates), True
+        if not is_daily(train, search.id_col):
+            sizes = train.groupBy(*search.keys).count()
+            largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+            if total and largest > CELL_ROWS:
+                self._cut(largest, total)
+
+    def kept(self, buckets: int = BUCKETS) -> CellIndex:
+        """Store the cells in buckets, so that each of many small searches reads only a few."""
+        self._bucketing = Bucketing(self.cell_keys, buckets)
+        table = Outputs(self.candidates.sparkSession).table("candidates")
+        arranged = self._bucketing.arranged(self.candidates)
+        self.candidates = table.replace(arranged, partition_by=[BUCKET])
         return self
 
     @abstractmethod
@@ -124,15 +131,18 @@ class CellIndex(ABC):
         return rows.withColumns({CELL: F.xxhash64(id_col) % 1, "_point": self._point()})
 
     def _candidates_for(self, queries: DataFrame) -> DataFrame:
-        if not self._is_kept:
+        if self._bucketing is None:
             return self.candidates
         visited = broadcast_if_small(queries.select(*self.cell_keys).distinct())
-        return self.candidates.join(visited, self.cell_keys, "semi")
+        nearby = self._bucketing.touched(self.candidates, queries)
+        return nearby.join(visited, self.cell_keys, "semi")
 
     def _salted(
         self, queries: DataFrame, candidates: DataFrame, query_id: str
     ) -> tuple[DataFrame, DataFrame]:
         """Share out the queries of a busy cell, once that is worth a copy of its candidates."""
+        if is_daily(queries, query_id):
+            return queries.withColumn(SALT, F.lit(0)), candidates.withColumn(SALT, F.lit(0))
         return salt_hot_keys(queries, candidates, self.cell_keys, query_id, 2 * CELL_ROWS)
 
     def _without_surplus(self, candidates: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pricecast.functions.prices import feature_distance
 from pricecast.operators.neighbors.cells import CellIndex, Search
 from pricecast.operators.neighbors.line import LineIndex
 from pricecast.operators.neighbors.space import SpaceIndex
-from pricecast.operators.ordering import first_per_group
-from pricecast.operators.skew import salted_join
+from pricecast.operators.ordering import first_per_group, with_position
+from pricecast.operators.skew import broadcast_if_small, salted_join
+from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
 # A query that is paired with every day of a series is far more work than an ordinary row.
@@ -55,15 +56,18 @@ def knn_join_other_folds(rows: DataFrame, search: Search, folds: int) -> DataFra
 def knn_join_earlier(rows: DataFrame, search: Search) -> DataFrame:
     """Give each row its nearest rows among those with a strictly earlier ``date``.
 
-    The day numbers of an earlier and a later row agree down to some bit, where the earlier has 0
-    and the later 1. So each bit gives one ordinary join, and together these meet every earlier
-    row exactly once, at the cost of a logarithm of the days covered.
+    Each group's dates are numbered. The numbers of an earlier and a later row agree down to some
+    bit, where the earlier has 0 and the later 1. So each bit gives one ordinary join, and together
+    these meet every earlier row exactly once, at the cost of a logarithm of the group's own days.
     """
-    first, last = rows.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).first()
-    bits = 1 if first == last else (last - first).bit_length()
-    prefix = F.expr(f"shiftright(unix_date(date) - ({first or 0}), _bit)")
-    by_bit = rows.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
+    rows, day = checkpoint(rows), [*search.keys, "date"]
+    numbers = with_position(rows.select(*day).distinct(), search.keys, ["date"], bounded=True)
+    numbered = rows.join(broadcast_if_small(numbers.toDF(*day, "_day", "_days")), day)
+    bits = F.length(F.bin(F.col("_days") - 1))
+    prefix = F.expr("shiftright(_day, _bit)")
+    by_bit = numbered.withColumn("_bit", F.explode(F.sequence(F.lit(0), bits - 1)))
     by_bit = by_bit.withColumns({"_span": F.shiftright(prefix, 1), "_later": prefix % 2 == 1})
+    by_bit = by_bit.drop("_day", "_days")
     found = knn_join(
         by_bit.where("_later"),
         by_bit.where("not _later"),
@@ -99,7 +103,12 @@ def pair_distances(
     return pairs.withColumn("distance", distance).drop(*asked.values())
 
 
-def top_k_per_query(pairs: DataFrame, query_id: str, neighbor_id: str, k: int) -> DataFrame:
-    """The k nearest pairs of each query with their ``rank``; the smaller neighbour id wins ties."""
+def top_k_per_query(
+    pairs: DataFrame, query_id: str, neighbor_id: str, k: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The k nearest pairs of each query with their ``rank``; the smaller neighbour id wins ties.
+
+    ``query_id`` identifies a query within its ``keys``, as a date does within a series.
+    """
     require_counts(k=k)
-    return first_per_group(pairs, [query_id], ["distance", neighbor_id], k)
+    return first_per_group(pairs, [*keys, query_id], ["distance", neighbor_id], k)

@@ -24,6 +24,11 @@ def is_test() -> Column:
     return F.col("split") == "test"
 
 
+def is_daily(rows: DataFrame, id_col: str) -> bool:
+    """Whether rows are identified by their date, so that the calendar bounds every group."""
+    return isinstance(rows.schema[id_col].dataType, DateType)
+
+
 def random_split(
     rows: DataFrame,
     id_col: str,
@@ -55,7 +60,7 @@ def chrono_split(series: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
 
 def _shuffled(rows: DataFrame, id_col: str, keys: Sequence[str], seed: int) -> DataFrame:
     draw = F.unhex(F.md5(F.concat(F.lit(f"{seed}|"), F.col(id_col).cast("string"))))
-    daily_series = bool(keys) and isinstance(rows.schema[id_col].dataType, DateType)
+    daily_series = is_daily(rows, id_col)
     return with_position(rows.withColumn("_draw", draw), keys, ["_draw", id_col], daily_series)
 
 

@@ -15,6 +15,7 @@ from pricecast.operators.neighbors.join import (
     neighbor_rows,
     other_neighbors,
     pair_distances,
+    top_k_per_query,
 )
 from pricecast.operators.series import WINDOW_LENGTH
 from pricecast.operators.splits import is_test, is_train
@@ -33,10 +34,13 @@ def quote_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the raw material for voting rules of one's own; the classifier does not need it.
     """
-    quotes = read_table(spark, data_dir, "open_quotes").where(is_present("symbol"))
-    days = with_direction(bar_days(spark, data_dir))
-    pairs = pair_distances(quotes.where(is_finite("open")), days, SYMBOL, "quote_id")
-    return pairs.select("quote_id", "date", "distance", "label")
+    return _quote_pairs(spark, data_dir).select("quote_id", "date", "distance", "label")
+
+
+def quote_nearest_days(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """List for each quote the days on which its instrument opened nearest, and their moves."""
+    ranked = top_k_per_query(_quote_pairs(spark, data_dir), "quote_id", "date", k, SYMBOL)
+    return ranked.select("symbol", "quote_id", "rank", "date", "distance", "close_open")
 
 
 def knn_neighbors(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
@@ -91,6 +95,12 @@ def window_analog_forecast(spark: SparkSession, data_dir: str, k: int = K) -> Da
     )
 
 
+def _quote_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    quotes = read_table(spark, data_dir, "open_quotes").where(is_present("symbol"))
+    days = with_direction(bar_days(spark, data_dir))
+    return pair_distances(quotes.where(is_finite("open")), days, SYMBOL, "quote_id")
+
+
 def _similar_windows(windows: DataFrame, search: Search) -> DataFrame:
     values = [F.get("x", place).alias(name) for place, name in enumerate(WINDOW_VALUES)]
     columns = ["window_id", *search.keys, "y", *values]

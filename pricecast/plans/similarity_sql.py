@@ -30,6 +30,13 @@ QUOTE_PAIR_DISTANCES = f"""
            (close_open >= 0)::INT AS label
     FROM open_quotes q JOIN {BAR_DAYS} c USING (symbol) WHERE isfinite(q.open)"""
 
+QUOTE_NEAREST_DAYS = f"""
+    SELECT symbol, quote_id,
+           row_number() OVER (PARTITION BY quote_id ORDER BY distance, date)::INT AS rank,
+           date, distance, close_open
+    FROM ({QUOTE_PAIR_DISTANCES}) JOIN open_quotes USING (quote_id)
+    JOIN {BAR_DAYS} USING (symbol, date) QUALIFY rank <= 7"""
+
 KNN_NEIGHBORS = f"""
     WITH bars AS {shuffled(COMPLETE_BARS)}
     SELECT bar_id, rank, neighbor_id, distance, neighbor_label
