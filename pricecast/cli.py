@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,7 @@ BATCH_MODULES = (
     pooled_training,
 )
 STREAM_MODULES = (delivery_streams, bar_streams, window_streams)
+JOB_MODULES = (*BATCH_MODULES, *STREAM_MODULES)
 
 # The inputs of streaming jobs by parameter name: feeds with their table, and stored side inputs.
 FEEDS = {"files": "price_files", "updates": "bar_updates", "windows": "model_windows"}
@@ -55,11 +57,11 @@ SIDE_INPUTS = {
 }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that start from a session or a feed."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -67,10 +69,10 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricecast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -92,8 +94,10 @@ def run(spark: SparkSession, job: Callable, save_as: str | None, **options) -> D
     return Table(spark, save_as).replace(result) if save_as else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     run(build_session(), **options).show(truncate=60)
 
 
@@ -107,7 +111,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif name == "data_dir" or name in SIDE_INPUTS:
         command.add_argument(flag, required=True, help="folder of the input tables")
     elif default is parameter.empty or default is None:
-        command.add_argument(flag, required=default is not None)
+        kind = int if parameter.annotation.startswith("int") else str
+        command.add_argument(flag, type=kind, required=default is not None)
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):

@@ -44,14 +44,16 @@ class Adam:
 class Training:
     """Settings for training a new model.
 
-    Training ends early once ``patience`` epochs have together lowered the loss by less than the
-    share ``min_gain``. Without a patience it runs all ``epochs``.
+    Training runs all ``epochs``, unless a ``patience`` is given: then it ends once that many epochs
+    have together lowered the loss by less than the share ``min_gain``. With ``validate``, the loss
+    on the test windows is recorded after each epoch too. It never steers the training.
     """
 
     hidden_units: int = HIDDEN_UNITS
     epochs: int = EPOCHS
     learning_rate: float = ADAM_RATE
-    patience: int | None = 3
+    patience: int | None = None
+    validate: bool = False
     min_gain: float = 0.01
     seed: int = SEED
 
@@ -71,7 +73,8 @@ class Fit:
     """
 
     def __init__(self, settings: Training):
-        self.settings, self.losses, self._adam = settings, [], Adam()
+        self.settings, self._adam = settings, Adam()
+        self.losses, self.valid_losses = [], []
         bound = 1 / math.sqrt(settings.hidden_units + 1)
         size = cell.parameter_count(settings.hidden_units)
         self.parameters = np.random.default_rng(settings.seed).uniform(-bound, bound, size)
@@ -112,6 +115,14 @@ class Fit:
         if self.losses[-1] <= min(self.losses):
             self.best = self.parameters.copy()
 
+    def record_held_out(self, moments: np.ndarray) -> None:
+        """Record the loss of the solved model on other windows, given their ``head_moments``."""
+        hidden = self.settings.hidden_units
+        moments = moments.reshape(hidden + 3, hidden + 3)
+        error = np.append(self.parameters[-hidden - 1 :], [-1, 0])
+        loss = max(float(error @ moments @ error) / 2, 0.0)
+        self.valid_losses.append(loss if moments[hidden, hidden] else None)
+
     def step_gates(self, gradient_sum: np.ndarray) -> None:
         penalty = self._noise / GATE_PRIOR**2 * self.parameters
         direction = self._adam.direction((gradient_sum + penalty) / self._windows)

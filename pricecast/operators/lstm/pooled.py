@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pricecast.operators.lstm.optimizers import (
     loss_sums,
     traced,
 )
-from pricecast.operators.matrices import to_lists
+from pricecast.operators.matrices import to_lists, to_matrix
 from pricecast.operators.skew import task_count
 from pricecast.sources.tables import Journal
 from pricecast.validation import require_choice, require_counts, require_rate
@@ -47,6 +48,14 @@ class Request(NamedTuple):
     parameters: np.ndarray
 
 
+class Plan(NamedTuple):
+    """A model to train on one pool, and the pool, if any, on which to record its held-out loss."""
+
+    pool: Hashable
+    settings: Training
+    held_out: Hashable = None
+
+
 class Epoch(NamedTuple):
     """Summed losses: on the training windows before the step, on held-out windows after it."""
 
@@ -66,7 +75,7 @@ class WindowPools:
         windows = windows.withColumn("_pool", F.col(pool_col))
         self.sizes = dict(windows.groupBy("_pool").count().take(MAX_POOLS + 1))
         if len(self.sizes) > MAX_POOLS:
-            raise ValueError(f"more than {MAX_POOLS} pools; train that many models by key instead")
+            raise ValueError(f"more than {MAX_POOLS} pools; train them in groups, or by key")
 
         blocks = {pool: math.ceil(size / BLOCK_WINDOWS) for pool, size in self.sizes.items()}
         block_count = F.coalesce(
@@ -112,9 +121,20 @@ class WindowPools:
         return totals
 
 
-def mean_gradient(pools: WindowPools, pool: Hashable, model: np.ndarray) -> tuple[np.ndarray, int]:
-    """The mean gradient of the loss over a pool, zero without windows, and their number."""
-    (sums,) = pools.totals([Request(pool, gradient_sums, model)])
+def mean_gradient(windows: DataFrame, model: np.ndarray) -> tuple[np.ndarray, int]:
+    """The mean gradient of the loss over labelled windows, zero without any, and their number.
+
+    One sum needs no layout: each task adds up the windows that it scans, and Spark adds the tasks.
+    """
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = (traced(model, to_matrix(batch["x"]), batch["y"].to_numpy()) for batch in batches)
+        return _add_up((0, gradient_sums(model, traces)) for traces in passes)
+
+    partial = windows.select("x", "y").mapInArrow(partial_sums, SUMS_SCHEMA)
+    sums = gradient_sums(model, [])
+    for place, total in partial.select(F.posexplode("sums")).groupBy("pos").sum("col").collect():
+        sums[place] = total
     return sums[2:] / max(sums[0], 1), int(sums[0])
 
 
@@ -157,26 +177,33 @@ def lstm_descend(
     return model, history
 
 
-def lstm_fit(
-    pools: WindowPools, plans: Mapping[Hashable, tuple[Hashable, Training]]
-) -> Iterator[tuple[Hashable, Fit]]:
+def lstm_fit(pools: WindowPools, plans: Mapping[Hashable, Plan]) -> Iterator[tuple[Hashable, Fit]]:
     """Train new models side by side, and yield each by name as soon as it has finished.
 
-    ``plans`` maps a model's name to its pool and settings. Pools without windows give no model.
+    An epoch is one pass. It sums what the head of the present gates needs, and the gradient of the
+    epoch before, whose head is known by now. A gradient that comes one epoch late does no harm,
+    while one taken with a stale head makes training stall. Pools without windows give no model.
     """
-    fits = {name: Fit(settings) for name, (pool, settings) in plans.items() if pool in pools.sizes}
-
-    def totals(summand: Callable[..., np.ndarray]) -> Iterable[tuple[Fit, np.ndarray]]:
-        requests = [Request(plans[name][0], summand, fits[name].single_precision) for name in fits]
-        return zip(fits.values(), pools.totals(requests))
-
+    fits = {name: Fit(plan.settings) for name, plan in plans.items() if plan.pool in pools.sizes}
+    solved = {}
     while fits:
-        for fit, moments in totals(head_moments):
+        requests = []
+        for name, fit in fits.items():
+            (pool, _, held_out), present = plans[name], fit.single_precision
+            requests += [
+                Request(pool, head_moments, present),
+                Request(held_out, head_moments, present),
+                Request(pool if name in solved else None, gradient_sums, solved.get(name, present)),
+            ]
+        answers = batched(pools.totals(requests), 3)
+        for (name, fit), (moments, held_out, sums) in zip(list(fits.items()), answers):
             fit.solve_head(moments)
-        for name in [name for name, fit in fits.items() if fit.finished]:
-            yield name, fits.pop(name)
-        for fit, sums in totals(gradient_sums):
-            fit.step_gates(sums[2:])
+            fit.record_held_out(held_out)
+            solved[name] = fit.single_precision
+            if fit.finished:
+                yield name, fits.pop(name)
+            elif sums[0]:
+                fit.step_gates(sums[2:])
 
 
 def _add_up(sums: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:

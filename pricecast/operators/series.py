@@ -7,6 +7,7 @@ window functions are safe here and share one shuffle. ``long_series`` covers unb
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,41 @@ from pricecast.validation import require_counts
 WINDOW_LENGTH = 10
 
 
+@dataclass(frozen=True)
+class WindowShape:
+    """What a model sees: ``length`` values, and a target ``horizon`` days after the last of them.
+
+    A model never reads the first place of a window. Without ``skip_first`` a filler takes that
+    place, so that all values are read.
+    """
+
+    length: int = WINDOW_LENGTH
+    horizon: int = 1
+    skip_first: bool = True
+
+    def __post_init__(self):
+        require_counts(length=self.length, horizon=self.horizon)
+        if self.skip_first and self.length == 1:
+            raise ValueError("a length of 1 leaves nothing to read unless skip_first is off")
+
+    def cut(
+        self, series: DataFrame, keys: Sequence[str], from_target: Sequence[str] = ("date",)
+    ) -> DataFrame:
+        windows = sliding_windows(series, keys, self.length, self.horizon, from_target=from_target)
+        return self._filled(windows)
+
+    def latest(
+        self, daily: DataFrame, keys: Sequence[str], scalers: DataFrame | None = None
+    ) -> DataFrame:
+        """The windows from which to forecast the next day."""
+        if self.horizon != 1:
+            raise ValueError(f"the model forecasts {self.horizon} days ahead, not the next day")
+        return self._filled(latest_windows(daily, keys, self.length, scalers))
+
+    def _filled(self, windows: DataFrame) -> DataFrame:
+        return windows if self.skip_first else windows.withColumn("x", F.array_prepend("x", 0.0))
+
+
 def select_series(daily: DataFrame, keys: Sequence[str] = (), price: str = "close") -> DataFrame:
     """Keep only the column to forecast."""
     return daily.select(*keys, "date", price)
@@ -52,6 +88,13 @@ def minmax_scale(
     return daily.withColumns(ranges).withColumn("value", scaled(price))
 
 
+def with_stored_range(rows: DataFrame, scalers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace ``lo`` and ``hi`` by those in ``scalers``. A series without any keeps its own."""
+    stored = scalers.select(*keys, F.struct("lo", "hi").alias("_range"))
+    ranges = {end: F.coalesce(f"_range.{end}", end) for end in ("lo", "hi")}
+    return rows.join(stored, list(keys), "left").withColumns(ranges).drop("_range")
+
+
 def scaled_series(
     daily: DataFrame, keys: Sequence[str] = (), price: str = "close", test_share: float = TEST_SHARE
 ) -> DataFrame:
@@ -122,6 +165,6 @@ def latest_windows(
         )
     )
     if scalers is not None:
-        latest = latest.drop("lo", "hi").join(scalers.select(*keys, "lo", "hi"), list(keys))
+        latest = with_stored_range(latest, scalers, keys)
     left_out = F.when(F.col("days") < length, "too_short").when(~varies(), "constant")
     return latest.withColumns({"x": F.transform("x", scaled), "left_out": left_out})

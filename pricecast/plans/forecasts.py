@@ -1,6 +1,8 @@
 """Forecasting closes from prices with one model for all instruments.
 
-That is the stored shared model, unless ``weights`` names the table that a training job wrote.
+That is the stored shared model, unless ``weights`` names the table that a training job wrote. Such
+a model is given windows of the shape that it was trained on, scaled by the ranges stored with it;
+only an instrument that it has never seen is scaled by its own range.
 """
 
 from __future__ import annotations
@@ -10,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.metrics import error_figures, forecast_error
-from pricecast.functions.prices import unscaled
+from pricecast.functions.prices import scaled, unscaled
 from pricecast.operators.long_series import long_sliding_windows
 from pricecast.operators.lstm.scoring import forecast_path, lstm_score
-from pricecast.operators.series import latest_windows, scaled_series, sliding_windows
-from pricecast.plans.inputs import SYMBOL, bar_days, shared_model, symbol_days, tick_series
+from pricecast.operators.series import WindowShape, scaled_series, with_stored_range
+from pricecast.plans.inputs import (
+    SYMBOL,
+    bar_days,
+    shared_model,
+    symbol_days,
+    tick_series,
+    trained_inputs,
+)
 from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
 
@@ -34,7 +43,8 @@ def next_day_close_forecast(
     forecasts. ``left_out`` lists the instruments that are constant or too short.
     """
     model, outputs = shared_model(spark, data_dir, weights), Outputs(spark, out_dir)
-    latest = checkpoint(latest_windows(symbol_days(spark, data_dir), SYMBOL))
+    shape, scalers = trained_inputs(spark, weights)
+    latest = checkpoint(shape.latest(symbol_days(spark, data_dir), SYMBOL, scalers))
     left_out = latest.select("symbol", "days", F.col("left_out").alias("reason"))
     outputs.table("left_out").replace(left_out.dropna(subset=["reason"]))
     forecasts = next_closes(latest, model).select(
@@ -49,8 +59,9 @@ def multi_day_close_forecast(
 ) -> DataFrame:
     """Forecast several closes ahead by feeding each forecast back in as if it had happened."""
     path = forecast_path(shared_model(spark, data_dir, weights), days)
+    shape, scalers = trained_inputs(spark, weights)
     return (
-        latest_windows(bar_days(spark, data_dir), SYMBOL)
+        shape.latest(bar_days(spark, data_dir), SYMBOL, scalers)
         .where(F.col("left_out").isNull())
         .select("*", F.posexplode(path).alias("step", "y_pred"))
         .select(
@@ -68,7 +79,10 @@ def symbol_forecast_vs_observed(
 ) -> DataFrame:
     """Replay the model over each instrument's history: forecast beside actual close, by date."""
     series = scaled_series(bar_days(spark, data_dir), SYMBOL)
-    windows = sliding_windows(series, SYMBOL, from_target=["date", "close"])
+    shape, scalers = trained_inputs(spark, weights)
+    if scalers is not None:
+        series = with_stored_range(series, scalers, SYMBOL).withColumn("value", scaled("close"))
+    windows = shape.cut(series, SYMBOL, from_target=["date", "close"])
     return lstm_score(windows, shared_model(spark, data_dir, weights)).select(
         "symbol",
         "target_date",
@@ -84,6 +98,8 @@ def long_series_forecast_errors(
     spark: SparkSession, data_dir: str, weights: str | None = None
 ) -> DataFrame:
     """Report the model's errors on the index's ticks month by month, to see when it fails."""
+    if trained_inputs(spark, weights)[0] != WindowShape():
+        raise ValueError("ticks are scored only by models with the default window shape")
     windows = long_sliding_windows(tick_series(spark, data_dir), from_target=["ts"])
     return (
         lstm_score(windows, shared_model(spark, data_dir, weights))

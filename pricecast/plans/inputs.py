@@ -11,9 +11,10 @@ from pricecast.operators.bars import labelled_bars
 from pricecast.operators.daily import cast_prices, daily_features, project_ohlc, usable_ticks
 from pricecast.operators.long_series import scaled_long_series
 from pricecast.operators.lstm.weights import load_model
+from pricecast.operators.series import WindowShape
 from pricecast.operators.splits import random_split
 from pricecast.sources.catalog import read_table
-from pricecast.sources.tables import Table
+from pricecast.sources.tables import Outputs, Table
 from pricecast.sources.workspace import checkpoint
 
 SYMBOL = ("symbol",)
@@ -61,3 +62,14 @@ def shared_model(spark: SparkSession, data_dir: str, weights: str | None = None)
     if weights:
         return load_model(Table(spark, weights).read())
     return load_model(read_table(spark, data_dir, "shared_weights"))
+
+
+def trained_inputs(
+    spark: SparkSession, weights: str | None
+) -> tuple[WindowShape, DataFrame | None]:
+    """The window shape and the scalers that a training job keeps beside its ``weights`` table."""
+    if not weights:
+        return WindowShape(), None
+    trained = Outputs(spark, weights.rstrip("/").rpartition("/")[0] or ".")
+    settings, scalers = trained.journal("settings").read() or {}, trained.table("scalers")
+    return WindowShape(**settings.get("shape", {})), scalers.read() if scalers.exists() else None

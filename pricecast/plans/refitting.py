@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators.lstm.by_key import gradient_step, gradients_by_key
+from pricecast.operators.lstm.by_key import gradient_step, gradients_by_key, loss_history
 from pricecast.operators.lstm.optimizers import ADAM_RATE, EPOCHS, PLAIN_RATE
 from pricecast.operators.lstm.pooled import Epoch, WindowPools, lstm_descend, mean_gradient
-from pricecast.operators.lstm.sequential import lstm_fit_in_order
+from pricecast.operators.lstm.sequential import Updates, lstm_fit_in_order
 from pricecast.operators.lstm.weights import (
     HIDDEN_UNITS,
     lstm_init,
@@ -19,7 +19,7 @@ from pricecast.operators.lstm.weights import (
 from pricecast.operators.splits import SEED, is_test, is_train
 from pricecast.operators.windows import labelled_windows
 from pricecast.plans.inputs import SERIES, shared_model
-from pricecast.sources.catalog import read_table
+from pricecast.sources.catalog import read_table, table_fingerprint
 from pricecast.sources.frames import small_frame
 from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
@@ -45,8 +45,7 @@ def lstm_init_weights(
 def lstm_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute how the shared model's mean training loss responds to each of its parameters."""
     model = shared_model(spark, data_dir)
-    with WindowPools(_labelled(spark, data_dir).where(is_train()), "split", ["window_id"]) as pools:
-        gradient, windows = mean_gradient(pools, "train", model)
+    gradient, windows = mean_gradient(_labelled(spark, data_dir).where(is_train()), model)
     rows = model_rows(spark, gradient).withColumnRenamed("value", "gradient")
     return rows.withColumn("n", F.lit(windows).cast("long"))
 
@@ -102,7 +101,8 @@ def fit_shared_model(
     stopped run, or extends a finished one to more epochs. Replaces ``losses`` and ``weights``.
     """
     start = shared_model(spark, data_dir)
-    outputs = Outputs(spark, out_dir).resume(data_dir=data_dir, learning_rate=learning_rate)
+    inputs = {n: table_fingerprint(spark, data_dir, n) for n in ("model_windows", "shared_weights")}
+    outputs = Outputs(spark, out_dir).resume(learning_rate=learning_rate, **inputs)
     with WindowPools(_labelled(spark, data_dir).where(is_train()), "split", ["window_id"]) as pools:
         journal = outputs.journal("state")
         model, history = lstm_descend(pools, start, epochs, learning_rate, "adam", journal)
@@ -146,17 +146,19 @@ def fit_series_models(
     epochs: int = EPOCHS,
     learning_rate: float = PLAIN_RATE,
     rule: str = "exact",
+    batch_size: int = 1,
 ) -> DataFrame:
     """Train a copy of the shared model per series, updating after each window in time order.
 
-    Replaces ``weights`` with the final models, and returns the losses per series and epoch.
+    With a ``batch_size``, that many consecutive windows make one update by their mean. Replaces
+    ``weights`` with the final models, and returns the losses per series and epoch.
     """
     windows, start = _labelled(spark, data_dir), shared_model(spark, data_dir)
-    models, history = lstm_fit_in_order(
-        windows, SERIES, TIME_ORDER, start, epochs, learning_rate, rule
-    )
+    updates = Updates(learning_rate, rule, batch_size)
+    models = lstm_fit_in_order(windows, SERIES, TIME_ORDER, start, epochs, updates)
     Outputs(spark, out_dir).table("weights").replace(unpack_models(models, SERIES))
-    return history
+    history = loss_history(models, [*SERIES, "n"])
+    return history.select(*SERIES, "epoch", "n", "train_loss", "valid_loss")
 
 
 def lstm_original_rule_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +167,7 @@ def lstm_original_rule_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     That rule is not the true gradient. It is kept for results that have to match older models.
     """
     windows, start = _labelled(spark, data_dir).where(is_train()), shared_model(spark, data_dir)
-    models, _ = lstm_fit_in_order(windows, SERIES, TIME_ORDER, start, epochs=1, rule="legacy")
+    models = lstm_fit_in_order(windows, SERIES, TIME_ORDER, start, 1, Updates(rule="legacy"))
     return unpack_models(models, SERIES)
 
 

@@ -11,8 +11,10 @@ from pricecast.operators.daily import cast_prices, daily_features, order_by_date
 from pricecast.operators.lstm.optimizers import ADAM_RATE, EPOCHS, Training
 from pricecast.operators.lstm.weights import HIDDEN_UNITS
 from pricecast.operators.neighbors.cells import K
+from pricecast.operators.series import WINDOW_LENGTH, WindowShape
 from pricecast.plans.direction import VOTE_COLUMNS, classify_days, split_days
 from pricecast.plans.training import forecast_market, market_errors
+from pricecast.sources.files import fingerprint
 from pricecast.sources.frames import small_frame
 from pricecast.sources.price_csv import scan_price_csv
 from pricecast.sources.tables import Outputs
@@ -29,23 +31,31 @@ def run_study(
     learning_rate: float = ADAM_RATE,
     strict: bool = False,
     multi_line: bool = False,
+    patience: int | None = None,
+    validate: bool = False,
+    length: int = WINDOW_LENGTH,
+    horizon: int = 1,
+    skip_first: bool = True,
 ) -> DataFrame:
     """Build the daily market table from a CSV, run both models on it and report their quality.
 
     Keeps ``daily``, the classifier's ``directions``, the forecaster's ``weights``, ``losses`` and
-    ``forecasts``, and the returned ``figures``. Each is built from the stored ones before it, so
-    a restarted run continues at the first that is missing. The classifier's split is random and
-    the forecaster's chronological. With ``strict``, a malformed date or price stops the run.
+    ``forecasts``, and the returned ``figures``. Each is built from the stored ones before it, so a
+    restarted run continues at the first that is missing; it is refused if the CSV has changed. The
+    classifier's split is random and the forecaster's chronological. With ``strict``, a malformed
+    date or price stops the run.
     """
     require_counts(k=k)
-    settings = Training(hidden_units, epochs, learning_rate, patience=None)
+    settings = Training(hidden_units, epochs, learning_rate, patience, validate)
+    shape = WindowShape(length, horizon, skip_first)
     raw = project_ohlc(scan_price_csv(spark, csv_path, multi_line))
-    outputs = Outputs(spark, out_dir).resume(csv=csv_path, k=k, strict=strict, **asdict(settings))
+    options = {"k": k, "strict": strict, "shape": asdict(shape), **asdict(settings)}
+    outputs = Outputs(spark, out_dir).resume(csv=fingerprint(spark, csv_path), **options)
 
     bars = cast_prices(raw, on_error="raise" if strict else "null")
     daily = outputs.table("daily").read_or_build(lambda: order_by_date(daily_features(bars)))
     directions = outputs.table("directions").read_or_build(lambda: _directions(daily, k))
-    forecasts = forecast_market(daily, settings, outputs)
+    forecasts = forecast_market(daily, settings, shape, outputs)
     return outputs.table("figures").read_or_build(lambda: _figures(directions, forecasts))
 
 

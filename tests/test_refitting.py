@@ -1,5 +1,7 @@
 """Stored models and the jobs that train them further, against the plain one-window forecaster."""
 
+from itertools import batched
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pricecast.operators.lstm.weights import (
     pack_models,
     unpack_models,
 )
+from pricecast.operators.runs import partition_by_key
 from pricecast.plans import refitting
 from pricecast.plans.forecasts import next_day_close_forecast
 from pricecast.plans.scoring import lstm_score_per_series, lstm_score_shared
@@ -102,13 +105,12 @@ def test_starting_models_are_uniform_and_depend_on_seed_and_series_only(spark, o
     assert -0.5 <= lowest < 0 < highest < 0.5
 
 
-@pytest.mark.parametrize(("block", "fan_in"), [(1024, 128), (7, 2)])
-def test_the_gradient_is_exact_however_it_is_summed(spark, odd_data, monkeypatch, block, fan_in):
-    monkeypatch.setattr(pooled, "BLOCK_WINDOWS", block)
-    monkeypatch.setattr(pooled, "FAN_IN", fan_in)
+def test_the_gradient_is_exact_and_summed_where_the_windows_lie(spark, odd_data, plans):
     windows = labelled_windows("train")
     expected = plain.to_rows(plain.gradient(SHARED_MODEL, windows))
     assert_rows(refitting.lstm_gradients(spark, odd_data), [(*r, len(windows)) for r in expected])
+    (plan,) = [plan for plan in plans if "MapInArrow" in plan]
+    assert "Exchange" not in plan.partition("MapInArrow")[2]
 
 
 def test_a_step_is_applied_once_and_keeps_the_old_weights(spark, odd_data, out_dir, tiny_limits):
@@ -154,7 +156,10 @@ def test_adam_continues_exactly_after_a_stop(spark, odd_data, out_dir, monkeypat
     assert len(outputs.journal("state")) == 4
 
 
-def test_the_validation_curve_brackets_each_step(spark, odd_data):
+@pytest.mark.parametrize(("block", "fan_in"), [(1024, 128), (7, 2)])
+def test_the_validation_curve_brackets_each_step(spark, odd_data, monkeypatch, block, fan_in):
+    monkeypatch.setattr(pooled, "BLOCK_WINDOWS", block)
+    monkeypatch.setattr(pooled, "FAN_IN", fan_in)
     train, test = labelled_windows("train"), labelled_windows("test")
     model, expected = SHARED_MODEL, []
     for epoch in (1, 2, 3):
@@ -163,24 +168,47 @@ def test_the_validation_curve_brackets_each_step(spark, odd_data):
     assert_rows(refitting.lstm_validation_curve(spark, odd_data, epochs=3), expected)
 
 
-def test_each_series_learns_window_by_window(spark, odd_data, out_dir, monkeypatch):
-    monkeypatch.setattr(sequential, "HISTORY_EPOCHS_PER_CHECKPOINT", 1)
+@pytest.mark.parametrize("long_series", [8_192, 30])
+@pytest.mark.parametrize("batch_size", [1, 5])
+def test_each_series_learns_in_order(
+    spark, odd_data, out_dir, monkeypatch, long_series, batch_size
+):
+    monkeypatch.setattr(sequential, "LONG_SERIES", long_series)
     history, weights = [], []
     for series_id in TRAINED_SERIES:
         train, test = (labelled_windows(split, series_id) for split in ("train", "test"))
         model = SHARED_MODEL
         for epoch in (1, 2):
             loss = 0.0
-            for window in train:
-                loss += plain.loss(model, [window])
-                model = plain.moved(model, plain.gradient(model, [window]), 0.1)
+            for windows in batched(train, batch_size):
+                loss += plain.loss(model, windows)
+                model = plain.moved(model, plain.gradient(model, windows), 0.1)
             held_out = plain.loss(model, test) if test else None
             history.append((series_id, epoch, len(train), loss, held_out))
         weights += plain.to_rows(model, series_id)
-    assert_rows(refitting.lstm_fit_per_series(spark, odd_data, out_dir), history)
+    assert min(n for _, _, n, *_ in history) < 30 < max(n for _, _, n, *_ in history)
+    losses = refitting.fit_series_models(spark, odd_data, out_dir, epochs=2, batch_size=batch_size)
+    assert_rows(losses, history)
     assert_rows(Outputs(spark, out_dir).table("weights").read(), weights)
 
 
+def test_more_epochs_cost_no_more_shuffles(spark, odd_data, monkeypatch, plans):
+    monkeypatch.setattr(sequential, "LONG_SERIES", 30)
+    shuffles = []
+    for epochs in (1, 4):
+        plans.clear()
+        losses = refitting.lstm_fit_per_series(spark, odd_data, epochs=epochs)
+        assert losses.count() == epochs * len(TRAINED_SERIES)
+        shuffles.append("".join(plans).count("Exchange"))
+    assert shuffles[0] == shuffles[1]
+
+
+def test_a_named_key_has_its_partition_to_itself(spark):
+    placed = partition_by_key(spark.range(50), ["id"], 2, [(7,), (30,)])
+    members = placed.groupBy(F.spark_partition_id()).agg(F.collect_set("id").alias("ids"))
+    assert_rows(members.where("size(ids) = 1"), [(0, [7]), (1, [30])])
+
+
 def test_the_legacy_rule_is_followed_step_by_step(spark, odd_data):
     expected = []
     for series_id in TRAINED_SERIES:
