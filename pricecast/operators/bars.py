@@ -50,7 +50,10 @@ def as_bar_store(bars: DataFrame) -> DataFrame:
 
 
 def bar_changes(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows to upsert into a bar store, plus each bar's ``previous_symbol``."""
+    """The rows to upsert into a bar store, plus each bar's ``previous_symbol``.
+
+    Of the store, only each bar's version, symbol and origin are needed.
+    """
     held = store.select(
         "bar_id",
         F.struct(*VERSION).alias("held_version"),
@@ -65,7 +68,7 @@ def bar_changes(store: DataFrame, updates: DataFrame) -> DataFrame:
         .join(held, "bar_id", "left")
         .where(is_newer)
         .withColumn("origin", origin)
-        .select(*store.columns, "previous_symbol")
+        .select("bar_id", *VERSION, "deleted", *BAR_FIELDS, "origin", "previous_symbol")
     )
 
 

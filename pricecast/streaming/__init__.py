@@ -4,5 +4,5 @@ A job takes a streaming DataFrame and an output folder, starts, and returns a ``
 Started again on the same folder, it continues where it stopped and counts nothing twice.
 
 There are no watermarks, because a correction must count however late it is. State therefore
-grows with the feed, and a large feed calls for Spark's RocksDB state store.
+grows with the feed, and is kept on disk in RocksDB unless the session names another store.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.prices import PRICES, above_range, below_range, is_finite, is_present
 from pricecast.operators.bars import (
     BAR_FIELDS,
+    VERSION,
     as_bar_store,
     bar_changes,
     labelled_bars,
@@ -16,21 +17,19 @@ from pricecast.operators.bars import (
     update_version,
     with_finite_prices,
 )
+from pricecast.operators.buckets import BUCKET, BUCKETS, Bucketing
 from pricecast.operators.daily import daily_features
 from pricecast.operators.neighbors.cells import K, Search
 from pricecast.operators.neighbors.join import build_index, other_neighbors
 from pricecast.operators.neighbors.votes import accuracy, knn_vote
 from pricecast.operators.series import latest_windows, series_range
-from pricecast.operators.skew import SALT, broadcast_if_small
+from pricecast.operators.skew import broadcast_if_small, salted_join
 from pricecast.plans.forecasts import next_closes
 from pricecast.plans.inputs import SYMBOL
 from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
 from pricecast.streaming.runner import RunningJob, add_to_totals, write_batches
 
-# A stream cannot be counted beforehand, so every symbol's updates are spread this many ways.
-STREAM_SALTS = 16
-
 
 def live_newest_bars(
     updates: DataFrame, out_dir: str | None = None, every: str | None = None
@@ -73,10 +72,12 @@ def live_on_time_means(
     def store(batch: DataFrame, number: int) -> None:
         late.append(batch.where(is_late), number)
         on_time.append(batch.where(~is_late), number)
-        # A handful of recent dates; as a literal filter they let the scan skip older files.
-        touched = batch.where(~is_late).select(F.col("date").cast("string")).distinct()
-        dates = [F.lit(text).cast("date") for (text,) in touched.collect()]
-        means.upsert(daily_means(on_time.read().where(F.col("date").isin(dates))), number)
+        touched = batch.where(~is_late).select("date").distinct()
+        # On-time dates are recent, so their range lets the scan skip the older files.
+        ends = touched.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
+        recent = F.col("date").between(*[F.lit(end).cast("date") for end in ends])
+        bars = on_time.read().where(recent).join(broadcast_if_small(touched), "date", "semi")
+        means.upsert(daily_means(bars), number)
 
     def result() -> DataFrame:
         late_counts = late.read().groupBy("date").agg(F.count("*").alias("n_late"))
@@ -91,13 +92,16 @@ def live_direction_accuracy(
     out_dir: str | None = None,
     every: str | None = None,
     k: int = K,
+    buckets: int = BUCKETS,
 ) -> RunningJob:
     """Classify each arriving bar by a fixed history, and track the accuracy per trading day.
 
-    A correction is not shown the stored version of its own bar. Votes go to ``predictions``.
+    A correction is not shown the stored version of its own bar. Votes go to ``predictions``. The
+    history is indexed in ``buckets``, of which a batch reads only those that it needs.
     """
     outputs = Outputs(updates.sparkSession, out_dir)
-    index = build_index(labelled_bars(history), Search("bar_id", SYMBOL, k=k).with_spare()).kept()
+    search = Search("bar_id", SYMBOL, k=k).with_spare()
+    index = build_index(labelled_bars(history), search).kept(buckets)
     arriving = _each_once(labelled_bars(live_bars(updates)))
     predictions = outputs.table("predictions")
     totals = outputs.table("totals", ["date"]).create("date date, n long, correct long")
@@ -125,35 +129,48 @@ def live_next_closes(
     model: np.ndarray,
     out_dir: str | None = None,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> RunningJob:
     """Keep each instrument's next-close forecast in ``forecasts`` current as its bars change.
 
     A correction can move any past close and with it the scaler, so an affected instrument is
-    forecast afresh from the table ``bars``. It is removed if it no longer qualifies.
+    forecast afresh from the table ``bars``. It is removed if it no longer qualifies. ``bars`` is
+    stored in ``buckets`` by symbol, and ``homes``, stored by bar, has each bar's symbol and
+    version. A batch reads only the buckets of its own bars and of the symbols that they have or
+    had.
     """
-    outputs = Outputs(updates.sparkSession, out_dir)
-    bars, forecasts = outputs.table("bars", ["bar_id"]), outputs.table("forecasts", SYMBOL)
+    outputs = Outputs(updates.sparkSession, out_dir).resume(buckets=buckets)
+    by_symbol, by_bar = Bucketing(SYMBOL, buckets), Bucketing(["bar_id"], buckets)
+    bars, homes = (outputs.table(name, [BUCKET, "bar_id"]) for name in ("bars", "homes"))
+    forecasts = outputs.table("forecasts", SYMBOL)
+    initial = as_bar_store(history.select("bar_id", *BAR_FIELDS))
+
+    def homes_of(store: DataFrame) -> DataFrame:
+        return by_bar.arranged(store.select("bar_id", *VERSION, "symbol", "origin"))
 
     def forecast_from(store: DataFrame) -> DataFrame:
         latest = latest_windows(daily_features(live_bars(store), SYMBOL), SYMBOL)
         return next_closes(latest, model).select("symbol", "days", "last_date", "forecast_close")
 
     def store(batch: DataFrame, number: int) -> None:
-        if bars.has_batch(number):
+        if homes.has_batch(number):
             return
-        before = bars.read()
         named = broadcast_if_small(batch.select("bar_id").distinct())
-        changes = checkpoint(bar_changes(before.join(named, "bar_id", "semi"), batch))
-        changed = changes.select(*before.columns)
-        symbols = F.explode(F.array_compact(F.array("symbol", "previous_symbol")))
-        affected = broadcast_if_small(changes.select(symbols.alias("symbol")).distinct())
-        unchanged = before.join(affected, "symbol", "semi").join(changed, "bar_id", "anti")
-        forecasts.upsert(forecast_from(unchanged.unionByName(changed)), number, replacing=affected)
-        # Last, so that a replayed batch still finds the bars as they were before it.
-        bars.upsert(changed, number)
-
-    initial = bars.read_or_build(lambda: as_bar_store(history.select("bar_id", *BAR_FIELDS)))
-    forecasts.read_or_build(lambda: forecast_from(initial))
+        known = by_bar.touched(homes.read(), batch).join(named, "bar_id", "semi")
+        changes = checkpoint(bar_changes(known, batch))
+        changed = changes.select(*initial.columns)
+        vacated = changes.select("bar_id", F.col("previous_symbol").alias("symbol"))
+        symbols = changed.select("symbol").union(vacated.select("symbol")).dropna().distinct()
+        affected = broadcast_if_small(symbols)
+        bars.upsert(by_symbol.arranged(changed), number, replacing=by_symbol.marked(vacated))
+        current = by_symbol.touched(bars.read(), symbols).join(affected, "symbol", "semi")
+        forecasts.upsert(forecast_from(current), number, replacing=affected)
+        # Last, so that a replayed batch still finds the versions as they were before it.
+        homes.upsert(homes_of(changed), number)
+
+    stored = bars.read_or_build(lambda: by_symbol.arranged(initial), [BUCKET])
+    homes.read_or_build(lambda: homes_of(stored), [BUCKET])
+    forecasts.read_or_build(lambda: forecast_from(stored))
     return RunningJob([write_batches(updates, forecasts, store, every)], forecasts.read)
 
 
@@ -168,23 +185,25 @@ def live_scaler_drift(
     scalers = outputs.table("scalers").read_or_build(
         lambda: series_range(daily_features(history, SYMBOL), SYMBOL)
     )
-    salts = F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))
     closes = live_bars(updates).where(is_present("symbol") & is_finite("close"))
-    seen = (
-        _each_once(closes.select("update_id", "symbol", "close"))
-        .withColumn(SALT, F.pmod(F.hash("update_id"), F.lit(STREAM_SALTS)))
-        .join(scalers.withColumn(SALT, F.explode(salts)), ["symbol", SALT], "left")
-        .groupBy("symbol", "lo", "hi")
-        .agg(
+    closes = _each_once(closes.select("update_id", "symbol", "close"))
+
+    def tally(judged: DataFrame) -> DataFrame:
+        return judged.groupBy("symbol", "lo", "hi").agg(
             F.count("*").alias("n"),
             F.min("close").alias("seen_lo"),
             F.max("close").alias("seen_hi"),
             F.count_if(below_range("close")).alias("n_below"),
             F.count_if(above_range("close")).alias("n_above"),
         )
-    )
-    drift = outputs.table("drift", SYMBOL).create(seen.schema)
-    return RunningJob([write_batches(seen, drift, drift.upsert, every, "update")], drift.read)
+
+    drift = outputs.table("drift", SYMBOL).create(tally(closes.join(scalers, "symbol")).schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        seen = checkpoint(tally(salted_join(batch, scalers, SYMBOL, "update_id", "left")))
+        add_to_totals(drift, seen, number, lo=F.min, hi=F.max, seen_lo=F.min, seen_hi=F.max)
+
+    return RunningJob([write_batches(closes, drift, store, every)], drift.read)
 
 
 def _each_once(updates: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from pricecast.functions.prices import PRICES
 from pricecast.operators.daily import (
     SPREADS,
     cast_prices,
-    daily_mean,
+    daily_totals,
     drop_incomplete,
+    means_of_totals,
     with_spreads,
 )
 from pricecast.sources.price_csv import data_lines, with_headers
 from pricecast.sources.tables import Outputs
-from pricecast.streaming.runner import RunningJob, write_batches
+from pricecast.sources.workspace import checkpoint
+from pricecast.streaming.runner import RunningJob, add_to_totals, write_batches
 
 
 def live_market_features(
@@ -23,21 +25,31 @@ def live_market_features(
 ) -> RunningJob:
     """Keep the market's table ``daily`` current as files land; a late file revises its dates.
 
-    Each row of the feed is a file of its own, even under a repeated name. The state is one row per
-    date. Files without a sound header are listed in ``refused``.
+    Each ``file_id`` counts once, however often it is delivered, and a repeated name is another
+    file. Sums and counts per date are kept in ``totals``. Files without a sound header are listed
+    in ``refused``.
     """
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return daily_totals(cast_prices(data_lines(batch.select("content"))))
+
+    def days_of(sums: DataFrame) -> DataFrame:
+        means = sums.groupBy("date").agg(*means_of_totals(), F.sum("n_rows").alias("n_lines"))
+        return with_spreads(drop_incomplete(means)).select("date", *PRICES, *SPREADS, "n_lines")
+
+    def unsound(batch: DataFrame) -> DataFrame:
+        return with_headers(batch).drop("lines", "positions").where(F.size("bad_columns") > 0)
+
     outputs = Outputs(files.sparkSession, out_dir)
-    days = (
-        daily_mean(cast_prices(data_lines(files.select("content"))))
-        .transform(drop_incomplete)
-        .transform(with_spreads)
-        .select("date", *PRICES, *SPREADS, F.col("n_rows").alias("n_lines"))
-    )
-    unsound = with_headers(files).drop("lines", "positions").where(F.size("bad_columns") > 0)
-    daily = outputs.table("daily", ["date"]).create(days.schema)
-    refused = outputs.table("refused").create(unsound.schema)
-    queries = [
-        write_batches(days, daily, daily.upsert, every, "update"),
-        write_batches(unsound, refused, refused.append, every),
-    ]
-    return RunningJob(queries, daily.read)
+    totals = outputs.table("totals", ["date"]).create(totals_of(files).schema)
+    daily = outputs.table("daily", ["date"]).create(days_of(totals.read()).schema)
+    refused = outputs.table("refused").create(unsound(files).schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        refused.append(unsound(batch), number)
+        increments = checkpoint(totals_of(batch))
+        add_to_totals(totals, increments, number)
+        daily.upsert(days_of(totals.read().join(increments, "date", "semi")), number)
+
+    each_once = files.dropDuplicates(["file_id"])
+    return RunningJob([write_batches(each_once, daily, store, every)], daily.read)

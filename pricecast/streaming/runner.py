@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricecast.session import STATE_ON_DISK, default_settings
 from pricecast.sources.tables import Table
 from pricecast.sources.workspace import checkpoint
 
+MIN_PARTITION_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -52,15 +56,23 @@ def write_batches(
         # Runs the batch once and in full, even on a replay: Spark needs that to commit its state.
         stored = checkpoint(batch)
         # A batch has one partition per state partition, which would make many tiny files.
-        store(stored.coalesce(batch.sparkSession.sparkContext.defaultParallelism), number)
+        size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 1
+        store(stored.coalesce(math.ceil(size / MIN_PARTITION_BYTES)), number)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{table.path}/stream")
+    with default_settings(rows.sparkSession, STATE_ON_DISK):
+        return writer.start(checkpointLocation=f"{table.path}/stream")
+
 
+def add_to_totals(
+    totals: Table, increments: DataFrame, number: int, **merges: Callable[[str], Column]
+) -> None:
+    """Add a batch's sums to the running ones, rewriting only the keys that it has.
 
-def add_to_totals(totals: Table, increments: DataFrame, number: int) -> None:
-    """Add a batch's sums to the running ones, rewriting only the keys that it has."""
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in totals.key]
+    ``merges`` names the aggregate of each column that is not a sum.
+    """
+    values = [name for name in increments.columns if name not in totals.key]
+    merged = [merges.get(name, F.sum)(name).alias(name) for name in values]
     so_far = totals.read().join(increments, totals.key, "semi")
-    totals.upsert(so_far.unionByName(increments).groupBy(*totals.key).agg(*sums), number)
+    totals.upsert(so_far.unionByName(increments).groupBy(*totals.key).agg(*merged), number)

@@ -1,4 +1,4 @@
-"""Scoring and learning from windows as they arrive. Each window arrives once."""
+"""Scoring and learning from windows as they arrive. Each ``window_id`` counts once."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def live_forecast_errors(
 ) -> RunningJob:
     """Append each usable window's forecast to ``forecasts``, and keep running error figures."""
     outputs = Outputs(windows.sparkSession, out_dir)
-    scored = windows.select(
+    scored = windows.dropDuplicates(["window_id"]).select(
         "window_id",
         "series_id",
         "split",
@@ -93,4 +93,5 @@ def live_online_training(
         # Last, so that a replayed batch still finds the models as they were before it.
         models.upsert(final_models(visited, SERIES), number)
 
-    return RunningJob([write_batches(usable, forecasts, store, every)], forecasts.read)
+    each_once = usable.dropDuplicates(["window_id"])
+    return RunningJob([write_batches(each_once, forecasts, store, every)], forecasts.read)

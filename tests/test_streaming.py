@@ -1,6 +1,7 @@
 """Each stream is stopped in the middle of its second batch, restarted, and then fed a third."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -49,6 +50,12 @@ def thirds(rows):
     return [rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3] for part in range(3)]
 
 
+def redelivered(batches):
+    """Some rows come again within their batch, and some in a later one."""
+    first, second, third = batches
+    return [first + first[:2], second + first[:3], third + second[-3:]]
+
+
 def update(update_id, bar_id, sent, date=0, close=2.0, deleted=False, symbol="A"):
     return update_id, bar_id, minute(sent * 1440), deleted, symbol, day(date), 1.0, 3.0, 0.0, close
 
@@ -59,7 +66,7 @@ def history(spark, *closes):
 
 
 def test_market_features(spark, odd_data, out_dir, run_with_a_stop, tiny_limits):
-    files = thirds(odd_tables.price_files())
+    files = redelivered(thirds(odd_tables.price_files()))
     daily = run_with_a_stop(deliveries.live_market_features, "price_files", files, "daily")
     days = inputs_sql.days(deliveries_sql.LINES, "date", ", count(*) AS n_lines")
     assert_matches_sql(daily, odd_data, f"SELECT {', '.join(daily.columns)} FROM {days}")
@@ -67,10 +74,11 @@ def test_market_features(spark, odd_data, out_dir, run_with_a_stop, tiny_limits)
     assert_rows(refused.select("file_id"), zip([6, 7, 8, 9, 11]))
 
 
-@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
-def test_newest_bars(run_with_a_stop, setting, store):
-    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
-    setting("spark.sql.streaming.stateStore.providerClass", provider)
+@pytest.mark.parametrize("chosen", ["HDFSBacked", None])
+def test_newest_bars(run_with_a_stop, out_dir, setting, chosen):
+    if chosen:
+        provider = f"org.apache.spark.sql.execution.streaming.state.{chosen}StateStoreProvider"
+        setting("spark.sql.streaming.stateStore.providerClass", provider)
     batches = [
         [update(5, 1, sent=2, close=5.0), update(1, 2, sent=0)],
         [update(9, 1, sent=1), update(2, 2, sent=0, deleted=True), update(1, 2, sent=0)],
@@ -81,6 +89,7 @@ def test_newest_bars(run_with_a_stop, setting, store):
         newest.select("bar_id", "update_id", "deleted", "close", "versions"),
         [(1, 5, False, 5.0, 2), (2, 2, True, 2.0, 2), (3, 3, False, None, 1)],
     )
+    assert (chosen or "RocksDB") in Path(out_dir, "bars/stream/offsets/0").read_text()
 
 
 def test_on_time_means(spark, out_dir, run_with_a_stop):
@@ -122,11 +131,12 @@ def test_scaler_drift(spark, run_with_a_stop):
     assert_rows(drift, [("A", 1.0, 4.0, 3, 0.5, 4.5, 1, 1), ("NEW", None, None, 1, 2.0, 2.0, 0, 0)])
 
 
-def test_next_closes(spark, odd_data, out_dir, run_with_a_stop):
+@pytest.mark.parametrize("stop", ["forecasts", "homes"])
+def test_next_closes(spark, odd_data, out_dir, run_with_a_stop, stop):
     stored, model = read_table(spark, odd_data, "price_bars"), shared_model(spark, odd_data)
     updates = thirds(odd_tables.bar_updates())
     forecasts = run_with_a_stop(
-        bars.live_next_closes, "bar_updates", updates, "bars", stored, model, write=3
+        bars.live_next_closes, "bar_updates", updates, stop, stored, model, write=3
     )
     scored = inputs_sql.forecasts(forecasts_sql.latest_windows(bars_sql.UPDATED_DAYS))
     columns = f"symbol, days, last_date, {forecasts_sql.FORECAST_CLOSE}"
@@ -136,10 +146,32 @@ def test_next_closes(spark, odd_data, out_dir, run_with_a_stop):
     assert_rows(at_first.select("symbol").subtract(forecasts.select("symbol")), [("a ",)])
 
 
+def test_a_batch_of_one_bar_reads_only_its_buckets(spark, odd_data, tmp_path, out_dir):
+    rows = [(n, f"S{n // 12}", day(n % 12), 1.0, 3.0, 0.0, float(n)) for n in range(120)]
+    stored, model = small_frame(spark, rows, SCHEMAS["price_bars"]), shared_model(spark, odd_data)
+
+    def work_off(name, updates):
+        write_rows(tmp_path / "feed" / name, "bar_updates", updates)
+        feed = read_feed(spark, str(tmp_path / "feed"), "bar_updates")
+        return bars.live_next_closes(feed, stored, model, out_dir).wait()
+
+    work_off("1.parquet", [])
+    for name in ("bars", "homes"):
+        own = Outputs(spark, out_dir).table(name).read().where("bar_id = 0").first().bucket
+        files = Path(out_dir, name).glob("data-*/bucket=*/*.parquet")
+        others = [file for file in files if file.parent.name != f"bucket={own}"]
+        assert len(others) > 3
+        for file in others:
+            # Corrupted on purpose: reading any of these files would fail the batch.
+            file.write_text("unreadable")
+    forecasts = work_off("2.parquet", [update(1, 0, sent=0, deleted=True, symbol="S0")])
+    assert_rows(forecasts.where("days != 12").select("symbol", "days"), [("S0", 11)])
+
+
 def test_forecast_errors(spark, odd_data, out_dir, run_with_a_stop):
     rows, model = odd_tables.model_windows(), shared_model(spark, odd_data)
-    job = windows.live_forecast_errors
-    figures, expected = run_with_a_stop(job, "model_windows", thirds(rows), "totals", model), []
+    job, batches = windows.live_forecast_errors, redelivered(thirds(rows))
+    figures, expected = run_with_a_stop(job, "model_windows", batches, "totals", model), []
     for series_id, split in {row[1:3] for row in rows}:
         labelled = odd_tables.labelled_windows(split, series_id)
         errors = [abs(y - plain.forecast(odd_tables.SHARED_MODEL, x)) for x, y in labelled]
@@ -153,7 +185,7 @@ def test_forecast_errors(spark, odd_data, out_dir, run_with_a_stop):
 
 
 def test_online_training(spark, odd_data, run_with_a_stop):
-    batches, start = thirds(odd_tables.model_windows()), shared_model(spark, odd_data)
+    batches, start = redelivered(thirds(odd_tables.model_windows())), shared_model(spark, odd_data)
     job = windows.live_online_training
     forecasts = run_with_a_stop(job, "model_windows", batches, "models", start)
     expected = plain.online_forecasts(odd_tables.SHARED_MODEL, odd_tables.usable_windows())
