@@ -9,7 +9,10 @@ from tests.support import assert_matches_sql, sample_data
 
 AREAS = ("daily", "deliveries", "bars", "series", "direction", "similarity", "scoring", "forecasts")
 SIZE_DEPENDENT_AREAS = ("deliveries", "direction", "similarity")
-UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+# One task may take only a row from each partition, or a row for each day of the calendar.
+INTO_ONE_TASK = r"Exchange SinglePartition.*\n(?:.*(?:Project|Filter).*\n)*(.*)"
+BOUNDED_INPUT = r"Aggregate\(keys?=\[(date#\d+)?\]"
 
 
 def stated_jobs(areas=AREAS):
@@ -23,12 +26,13 @@ def stated_jobs(areas=AREAS):
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 class TestStatedJob:
-    def test_sample_tables(self, spark, capsys, job, sql):
+    def test_sample_tables(self, spark, plans, job, sql):
         data_dir = sample_data("sf0.001")
-        result = job(spark, data_dir)
-        assert_matches_sql(result, data_dir, sql)
-        result.explain()
-        assert not re.search(UNSCALABLE_STEPS, capsys.readouterr().out)
+        assert_matches_sql(job(spark, data_dir), data_dir, sql)
+        for plan in plans:
+            assert not re.search(UNSCALABLE_STEPS, plan), plan
+            for step in re.findall(INTO_ONE_TASK, plan):
+                assert re.search(BOUNDED_INPUT, step), plan
 
     def test_odd_tables(self, spark, odd_data, job, sql):
         assert_matches_sql(job(spark, odd_data), odd_data, sql)
