@@ -34,7 +34,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out plentiful sources and repeat scarce ones; a document is a row in each of its epochs."""
+    """Thin out plentiful sources and repeat scarce ones; a document has a row for each epoch."""
     rows = docs.selectExpr("doc_id", "text", "lang", "source", "struct(*) as row")
     return mix_sources(rows, TRAINING_MIX).select("row.*")
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing the result of each as Parquet on shared storage."""
+    """Apply the stages to ``documents``, storing each result as Parquet on shared storage."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
