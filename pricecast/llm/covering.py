@@ -72,7 +72,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def covering_views(max_distance: int) -> tuple[list[tuple[int, ...]], int]:
-    """The fewest views, and the threshold that one of them keeps however the differing bits fall."""
+    """The fewest views, and the threshold that one of them keeps wherever the bits differ."""
     fields = range(len(FIELD_BITS))
     views = list(combinations(fields, 3))
     errors = list(combinations_with_replacement(fields, max_distance))
@@ -84,12 +84,12 @@ def covering_views(max_distance: int) -> tuple[list[tuple[int, ...]], int]:
     }
     families = (family for size in range(len(views)) for family in combinations(views, size + 1))
     every_error = (1 << len(errors)) - 1
-    best = next(family for family in families if reduce(or_, map(catches.get, family)) == every_error)
+    best = next(some for some in families if reduce(or_, map(catches.get, some)) == every_error)
     return list(best), threshold
 
 
 def flips_by_syndrome(radius: int) -> list[list[int]]:
-    """For each syndrome, the masks that take a word to the anchors within ``radius``, home first."""
+    """By syndrome, the masks that take a word to the anchors within ``radius``, home first."""
     flips = [[] for _ in range(CODE_BITS + 1)]
     for weight in range(radius + 1):
         for bits in combinations(range(CODE_BITS), weight):
@@ -145,7 +145,7 @@ def _spanning_forest(tile: pa.Table, max_distance: int) -> pa.Table:
 
 
 def _close_rows(tile: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of pairs of row numbers: each anchor's own fingerprints against all that reached it."""
+    """Close pairs of rows, in blocks: each anchor's own fingerprints against all at it."""
     bits = tile["fingerprint"].to_numpy().view(np.uint64)
     _, starts, sizes = np.unique(tile["anchor"].to_numpy(), return_index=True, return_counts=True)
     homes = np.add.reduceat(tile["is_home"].to_numpy().astype(np.int64), starts)

@@ -46,7 +46,7 @@ class CopyIndex:
 
     def ingest(self) -> CopyIndex:
         """Digest the new files and fold them into the state."""
-        # A pattern is the one kind of path that a file stream accepts for a file and a folder alike.
+        # Only as a pattern does a file stream accept a file and a folder alike.
         pattern = re.sub(r"(\w)/*$", r"[\1]", self.path)
         arriving = self._arrivals(self._stream(self._documents, pattern))
         self._drain(arriving.writeStream.option("path", f"{self.state_dir}/arrivals"), "digesting")
@@ -104,7 +104,7 @@ class CopyIndex:
         return self.spark.read.schema(self._schema).parquet(self.path)
 
     def _arrivals(self, documents: DataFrame) -> DataFrame:
-        """Each row's ``digest``, and as ``row`` what the state keeps of it, in order of precedence."""
+        """Each row's ``digest``, and as ``row`` what the state keeps; the least row stays."""
         row = F.struct(
             (-F.length(whole_text())).alias("shortness"),
             F.col("doc_id").isNull().alias("anonymous"),

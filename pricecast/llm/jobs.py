@@ -36,7 +36,7 @@ TRAINING_MIX = Recipe(
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Give every document a shard and a slot, so that each shard has the corpus's mix of sources."""
+    """Give every document a shard and a slot, so that each shard has the same mix of sources."""
     described = _documents(spark, data_dir).select(
         "doc_id",
         (F.length(text_bytes()).cast("long") + 1).alias("size"),
@@ -62,7 +62,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, max_distance: int = 4) -
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by limits learned for its language and source, and say what it breaks."""
+    """Judge every document by limits learned for its language and source, naming what it breaks."""
     report = quality_report(_documents(spark, data_dir))
     return report.select("doc_id", *COUNTS[:5], "base_failed", "kept", "broken_rules")
 
@@ -91,7 +91,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Name the row that stays for each document. With a ``state_dir`` only new files are streamed."""
+    """Name the row that stays for each document. A ``state_dir`` lets later runs add files."""
     index = CopyIndex(spark, f"{data_dir}/documents.parquet", state_dir or new_folder(spark))
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return index.ingest().verdicts().select("doc_id", "keep_id", "group_size", "kept", digest)

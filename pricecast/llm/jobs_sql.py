@@ -14,7 +14,8 @@ windows AS (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING)
     QUALIFY count(*) OVER ahead = {length}),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY {scope}) > 1),
-covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + {length})) AS place FROM repeated)"""
+covered AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + {length})) AS place FROM repeated)"""
 
 
 REPEATED_PASSAGES = f"""

@@ -1,8 +1,8 @@
 """Language identification with hyperdimensional letter-trigram profiles (Joshi et al., 2016).
 
 Every letter has a random vector of signs. A trigram is bound from its letters, each rotated by its
-position, and a text's profile is the bundle, that is the sum, of its trigrams. A trigram is weighted
-by the root of its count, so that the commonest few do not drown the rest.
+position, and a text's profile is the bundle, that is the sum, of its trigrams. A trigram is
+weighted by the root of its count, so that the commonest few do not drown the rest.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ def keep_known_languages(
 
 
 def count_trigrams(text: bytes) -> Trigrams:
-    """The distinct trigrams of a text's lower-cased words and the spaces around them, and counts."""
+    """The distinct trigrams of a text's lower-cased, space-padded words, and their counts."""
     lowered = unicodedata.normalize("NFC", text.decode(errors="replace")).lower()
     spaced = f" {' '.join(regex.findall(LETTER_RUN, lowered))} "
     codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.int64)

@@ -71,9 +71,9 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count and train on every token of ``docs``. Without rows, all words are unknown.
 
-    An epoch is taken in ``merges_per_epoch`` random parts. The texts of a part are dealt to replicas
-    of about ``replica_tokens``, which train side by side from the same parameters and are then
-    averaged. The deal depends on the seed, ids and texts, and not on the layout of the input.
+    An epoch is taken in ``merges_per_epoch`` random parts. The texts of a part are dealt to
+    replicas of about ``replica_tokens``, which train side by side from the same parameters and are
+    then averaged. The deal depends on the seed, ids and texts, and not on the layout of the input.
     """
     counts = store(count_words(docs.select(text_bytes())))
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -106,9 +106,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: ``doc_id, n_tokens, n_known, base_score, score``.
 
     ``score`` is the log10 probability of the text under the model, and ``base_score`` that under
-    smoothed word counts alone. The end of a text is a token, so a null or empty text has one. Common
-    words are looked up in the broadcast lexicon. Only the others are joined with the vocabulary,
-    once for each text that has them, so that the join never sees the hot words.
+    smoothed word counts alone. The end of a text is a token, so a null or empty text has one.
+    Common words are looked up in the broadcast lexicon. Only the others are joined with the
+    vocabulary, once for each text that has them, so that the join never sees the hot words.
     """
     lexicon, masses = model.lexicon, model.masses
     network, parameters = model.network, model.parameters

@@ -19,9 +19,10 @@ BLOCK_CONTEXTS = 128
 class LogBilinear:
     """A network's shape. Its parameters are one flat vector, which makes them easy to average.
 
-    The embeddings of the ``context`` previous classes, each times the matrix of its position, add up
-    to a predicted embedding. A class's score is the product of that with its own output embedding,
-    plus its bias, plus the log of its ``prior``. An untrained network is thus close to the prior.
+    The embeddings of the ``context`` previous classes, each times the matrix of its position, add
+    up to a predicted embedding. A class's score is the product of that with its own output
+    embedding, plus its bias, plus the log of its ``prior``. An untrained network is thus close to
+    the prior.
     """
 
     prior: np.ndarray

@@ -24,9 +24,9 @@ class Recipe:
     """Target weights, each relative to those of its siblings in the tree.
 
     ``domains`` names the domain of each source; the other sources share the domain null. Whatever
-    has no weight of its own, null included, gets ``other_weight``, and a weight of 0 leaves a branch
-    out. ``budget`` is the number of tokens wanted, by default as many as the corpus has. No source
-    is read more than ``max_epochs`` times.
+    has no weight of its own, null included, gets ``other_weight``, and a weight of 0 leaves a
+    branch out. ``budget`` is the number of tokens wanted, by default as many as the corpus has. No
+    source is read more than ``max_epochs`` times.
     """
 
     domains: Mapping[str, str] = field(default_factory=dict)
@@ -58,8 +58,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     ``tokens`` sizes a document and defaults to its words. Only ids and sizes are sorted; what comes
     of that is one cutoff per leaf, so texts are filtered where they lie.
 
-    Null or negative sizes count as 0, and a leaf without tokens gives no rows. Rows with the same id
-    and text all count and are selected together. An existing ``epoch`` column is replaced.
+    Null or negative sizes count as 0, and a leaf without tokens gives no rows. Rows with the same
+    id and text all count and are selected together. An existing ``epoch`` column is replaced.
     """
     tokens = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     identity = [F.struct("lang", "source").alias("leaf"), F.xxhash64(row_key()).alias("key")]

@@ -51,9 +51,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a seeded sample of at most ``max_labelled`` rows of ``(doc_id, quality)``.
 
-    The space is spanned by the leading singular vectors of the sample's TF-IDF matrix, and the bound
-    fixes the size of the broadcast. Null labels and labels without a document are ignored. Equal
-    texts are one example with their mean label, so a group of copies has one vote.
+    The space is spanned by the leading singular vectors of the sample's TF-IDF matrix, and the
+    bound fixes the size of the broadcast. Null labels and labels without a document are ignored.
+    Equal texts are one example with their mean label, so a group of copies has one vote.
     """
     require_counts(max_labelled=max_labelled, dimensions=dimensions)
     examples = checkpoint(_examples(docs, labels, max_labelled, seed).repartition(FITTING_TASKS))

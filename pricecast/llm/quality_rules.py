@@ -117,12 +117,11 @@ def adaptive_limits(
     least = F.coalesce(*(F.when(F.col("rule") == rule.name, rule.least_spread) for rule in rules))
     margin = reach * F.greatest(upper - lower, least)
     two_sided = F.col("rule").isin([rule.name for rule in rules if rule.two_sided])
+    low, high = F.when(two_sided, lower - margin), upper + margin
     return (
         own.join(broadcast_if_small(pooled), "language")
         .select("language.*", "source", "own", "pooled")
-        .select(
-            *by_source, F.when(two_sided, lower - margin).alias("low"), (upper + margin).alias("high")
-        )
+        .select(*by_source, low.alias("low"), high.alias("high"))
     )
 
 

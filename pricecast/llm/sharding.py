@@ -16,11 +16,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless position from 0 in its shard.
 
-    The rows of each stratum are shuffled by a seeded hash and ranked. Row r of n gets the fractional
-    rank (r + phase) / n, which spreads every stratum evenly over [0, 1). All rows are ordered by it
-    and the order is cut into pieces whose row counts are at most one apart. So each shard, and each
-    stretch of slots in it, has the mixture of the whole. The phase is drawn per stratum, or else
-    all one-row strata would meet in the middle shard.
+    The rows of each stratum are shuffled by a seeded hash and ranked. Row r of n gets the
+    fractional rank (r + phase) / n, which spreads every stratum evenly over [0, 1). All rows are
+    ordered by it and the order is cut into pieces whose row counts are at most one apart. So each
+    shard, and each stretch of slots in it, has the mixture of the whole. The phase is drawn per
+    stratum, or else all one-row strata would meet in the middle shard.
 
     Null is a stratum like any other. The shuffle hashes whole rows, so rows with a null or repeated
     id are spread too, and identical rows get a slot each. With fewer rows than shards some shards

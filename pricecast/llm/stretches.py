@@ -38,8 +38,8 @@ def candidate_stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """
     whole = docs.select(row_key().alias("key"), F.lit(0).alias("start"), "text")
     coarse = _shared_runs(whole, min_words, phrase_words=(min_words + 2) // 3)
-    owner = F.when(~F.col("is_crowded"), F.col("owner"))
-    routed = _cut(whole, coarse.withColumns({"owner": owner, "is_reference": F.lit(True)}), min_words)
+    route = {"owner": F.when(~F.col("is_crowded"), F.col("owner")), "is_reference": F.lit(True)}
+    routed = _cut(whole, coarse.withColumns(route), min_words)
 
     crowded = routed.where("owner is null").select(whole.columns)
     fine = _shared_runs(crowded, min_words, phrase_words=min_words)

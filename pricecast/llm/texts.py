@@ -56,8 +56,8 @@ def word_windows(words: Sequence[bytes], length: int) -> Iterator[tuple[bytes, .
 def bound_batches(spark: SparkSession) -> None:
     """Limit the session's Arrow batches, unless the user has.
 
-    Work on texts takes many times their size in memory. Spark reads the limit only when a plan runs,
-    so it has to stay set.
+    Work on texts takes many times their size in memory. Spark reads the limit only when a plan
+    runs, so it has to stay set.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -35,8 +35,8 @@ class Tokens(NamedTuple):
 class Lexicon:
     """The commonest ``words``, commonest first, with their ``counts``; small enough to broadcast.
 
-    The first ``word_classes`` are classes of their own. Any other word, known or not, belongs to one
-    of ``suffix_classes`` by a hash of its ending.
+    The first ``word_classes`` are classes of their own. Any other word, known or not, belongs to
+    one of ``suffix_classes`` by a hash of its ending.
     """
 
     words: pa.Array

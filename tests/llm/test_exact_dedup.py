@@ -53,7 +53,8 @@ def test_the_bytes_decide_when_digests_collide(spark, arrive, no_broadcasts):
 
 def test_a_hot_group_keeps_one_row(spark, arrive, no_broadcasts):
     index = arrive(documents(spark, [f"own {n}" if n % 3 else "shared" for n in range(300)]))
-    assert_rows(index.kept_documents().select("doc_id"), [(n,) for n in range(300) if n % 3 or not n])
+    own = [n for n in range(300) if n % 3]
+    assert_rows(index.kept_documents().select("doc_id"), zip([0, *own]))
 
 
 def test_one_of_each_odd_text_stays(odd_docs, no_docs):

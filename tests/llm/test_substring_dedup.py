@@ -37,7 +37,7 @@ def assert_as_plain(cleaned, rows, length):
 @given(st.lists(st.tuples(SEQUENCES, st.integers(1, 2)), max_size=4), SEQUENCES)
 def test_matching_statistics_equal_a_plain_search(passages, text):
     def occurrences(part):
-        return sum(n * (p[at : at + len(part)] == part) for p, n in passages for at in range(len(p)))
+        return sum(n * (p[i : i + len(part)] == part) for p, n in passages for i in range(len(p)))
 
     expected = [
         max((end - start for start in range(end) if occurrences(text[start:end]) > 1), default=0)
