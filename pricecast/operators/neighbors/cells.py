@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from pricecast.operators.buckets import BUCKET, BUCKETS, Bucketing
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.skew import SALT, broadcast_if_small, salt_hot_keys, salted_join
+from pricecast.operators.skew import (
+    MAX_BROADCAST_BYTES,
+    SALT,
+    broadcast_if_small,
+    salt_hot_keys,
+    salted_join,
+)
 from pricecast.operators.splits import is_daily
 from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
@@ -32,7 +38,6 @@ CELL = "_cell"
 CELL_ROWS = 16_384
 SAMPLES_PER_CELL = 256
 MAX_FANOUT = 64
-MAX_BROADCAST_BYTES = 32 << 20
 
 # Distances that differ by more than this cannot be equal once they are rounded.
 SLACK = 2e-9

@@ -15,6 +15,7 @@ ROWS_PER_SALT = 5_000
 # Tables of keys are collected up to the first size, broadcast up to the second, and else shuffled.
 MAX_LISTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_SKETCHES = 4_096
 
 
@@ -38,16 +39,23 @@ def keys_with_more_than(rows: DataFrame, keys: Sequence[str], limit: int) -> Dat
     return rows.groupBy(*keys).count().where(F.col("count") > limit)
 
 
+def row_bytes() -> Column:
+    """About the size of a whole row, whatever its types."""
+    return F.octet_length(F.struct("*").cast("string"))
+
+
 def broadcast_if_small(keys: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Compute a table of keys and counts now, and broadcast it if it has few enough rows.
+    """Compute a table of keys and side data now, and broadcast it if it has few rows and bytes.
 
     Left to itself, Spark would learn its size only after shuffling the large side of the join.
     A larger table gives a plain shuffle join, which adaptive execution can unskew. A row that holds
     a list counts as its number of ``entries``.
     """
     stored = checkpoint(keys)
-    size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_KEYS else stored
+    count = F.count("*") if entries is None else F.sum(entries)
+    rows, size = stored.agg(F.zeroifnull(count), F.zeroifnull(F.sum(row_bytes()))).first()
+    is_small = rows <= MAX_BROADCAST_KEYS and size <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored
 
 
 def salt_hot_keys(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricecast.operators.skew import row_bytes
 from pricecast.session import STATE_ON_DISK, default_settings
 from pricecast.sources.tables import Table
 from pricecast.sources.workspace import checkpoint
@@ -56,7 +57,7 @@ def write_batches(
         # Runs the batch once and in full, even on a replay: Spark needs that to commit its state.
         stored = checkpoint(batch)
         # A batch has one partition per state partition, which would make many tiny files.
-        size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 1
+        size = stored.agg(F.sum(row_bytes())).first()[0] or 1
         store(stored.coalesce(math.ceil(size / MIN_PARTITION_BYTES)), number)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
