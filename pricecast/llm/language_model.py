@@ -125,7 +125,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     smoothed = F.coalesce("count", F.lit(0)) + SMOOTHING
     rare = (
         texts.select("row", F.inline("rare"))
-        .join(model.counts.hint("shuffle_hash"), "word", "left")
+        .join(model.counts, "word", "left")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("n_rare"),

@@ -66,7 +66,7 @@ def _shared_runs(pieces: DataFrame, min_words: int, phrase_words: int) -> DataFr
     )
     # Stored, the anchors make a plain shuffle join, whose hot partitions adaptive execution splits.
     shared = store(anchors.where("is_shared").drop("is_shared"))
-    return runs.join(shared.hint("shuffle_hash"), "anchor")
+    return runs.join(shared, "anchor")
 
 
 def _cut(pieces: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
