@@ -72,6 +72,8 @@ class CopyIndex:
         rows = arrivals.join(groups, "digest", "left")
 
         hits = store(self._with_content(arrivals.join(groups, "digest")))
+        if hits.count() != (groups.agg(F.sum("group_size")).first()[0] or 0):
+            raise RuntimeError(f"{self.path} has lost ingested rows, or an ingest is unfinished")
         collided = checkpoint(_collided_digests(hits))
         if not collided.isEmpty():
             unsure = hits.join(collided, "digest").select("digest", "content", "row")
@@ -90,10 +92,16 @@ class CopyIndex:
 
     def kept_documents(self) -> DataFrame:
         """The ingested rows that stay, with all their columns."""
-        kept = broadcast_if_small(self.verdicts().where("kept").select("locator"))
-        documents = self._documents
-        located = documents.select(_locator(documents), F.struct("*").alias("row"))
-        return located.join(kept, "locator", "semi").select("row.*")
+        verdicts, documents = self.verdicts(), self._documents
+        dropped = broadcast_if_small(verdicts.where("not kept").select("locator"))
+        ingested = broadcast_if_small(verdicts.select("locator.file").distinct())
+        return (
+            documents.select(_locator(documents), F.struct("*").alias("row"))
+            .withColumn("file", F.col("locator.file"))
+            .join(ingested, "file", "semi")
+            .join(dropped, "locator", "anti")
+            .select("row.*")
+        )
 
     @cached_property
     def _schema(self) -> StructType:

@@ -51,6 +51,16 @@ def test_the_bytes_decide_when_digests_collide(spark, arrive, no_broadcasts):
     assert_rows(verdicts(index), VERDICTS)
 
 
+def test_a_locator_that_leads_nowhere_is_an_error(spark, arrive, tmp_path):
+    arrive(documents(spark, ["same"]))
+    first_files = list((tmp_path / "docs").glob("*.parquet"))
+    index = arrive(documents(spark, ["same"]))
+    for path in first_files:
+        path.unlink()
+    with pytest.raises(RuntimeError, match="lost ingested rows"):
+        index.verdicts()
+
+
 def test_a_hot_group_keeps_one_row(spark, arrive, no_broadcasts):
     index = arrive(documents(spark, [f"own {n}" if n % 3 else "shared" for n in range(300)]))
     own = [n for n in range(300) if n % 3]
