@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.log_bilinear import LogBilinear
+from pricecast.llm.repeats import rekey_hot_repeats
 from pricecast.llm.texts import per_batch, row_key, text_bytes
 from pricecast.llm.vocabulary import (
     SMOOTHING,
@@ -91,6 +92,7 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
 
     classes = per_batch(lambda: classes_of, "binary", text_bytes()).alias("classes")
     sequences = store(docs.select(F.xxhash64(row_key()).alias("key"), classes))
+    sequences = rekey_hot_repeats(sequences)
     parts = settings.merges_per_epoch
     replicas = math.ceil(tokens / parts / settings.replica_tokens) or 1
     parameters = network.initial(settings.seed)

@@ -74,9 +74,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
         )
     )
     last_order = draw(recipe.seed, "full_epochs", "key")
-    last_epoch = sizes.join(epochs, "leaf").where("rest > 0").withColumn("draw", last_order)
+    last_epoch = (
+        sizes.join(epochs.where("rest > 0"), "leaf")
+        .groupBy("leaf", "rest", last_order.alias("draw"))
+        .agg(F.sum("tokens").alias("tokens"))
+    )
     cutoffs = (
-        with_running_total(last_epoch, ["leaf"], ["draw", "tokens"], F.col("tokens"))
+        with_running_total(last_epoch, ["leaf"], ["draw"], F.col("tokens"))
         .where("2 * before + tokens <= 2 * rest")
         .groupBy("leaf")
         .agg(F.max("draw").alias("cutoff"))

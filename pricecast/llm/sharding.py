@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.prefix_sums import draw, with_running_total
+from pricecast.llm.repeats import rekey_hot_repeats
 from pricecast.validation import require_counts
 
 
@@ -29,8 +30,9 @@ def assign_shards(
     require_counts(shards=shards)
     docs = docs.drop("shard", "slot")
     rows = docs.select(F.struct(*strata).alias("stratum"), F.struct("*").alias("row"))
-    shuffled = rows.withColumn("draw", draw(seed, F.col("row").cast("string")))
-    ranked = with_running_total(shuffled, ["stratum"], ["draw"], F.lit(1))
+    keyed = rekey_hot_repeats(rows.withColumn("key", F.xxhash64(F.col("row").cast("string"))))
+    shuffled = keyed.withColumn("draw", draw(seed, "key"))
+    ranked = with_running_total(shuffled, ["stratum"], ["draw", "key"], F.lit(1))
 
     fraction = (F.col("before") + draw(seed, "stratum")) / F.col("total")
     spread = ranked.select(fraction.alias("fraction"), "stratum", "row")

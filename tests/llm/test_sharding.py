@@ -3,6 +3,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from pricecast.llm import repeats
 from pricecast.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows, rows_of
@@ -47,6 +48,15 @@ def test_one_row_sources_do_not_gather_in_the_middle(spark):
     assert all(70 < count < 130 for _, count in rows_of(sites.groupBy("shard").count()))
 
 
+def test_a_much_repeated_row_is_spread_over_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_COPIES", 30)
+    rows = [(n % 2 * n, "text", "north", "a") for n in range(800)]
+    sharded = assign_shards(documents(spark, rows), 4)
+    assert_rows(sharded.drop("shard", "slot"), rows)
+    copies = sharded.where("doc_id = 0").groupBy("shard").count()
+    assert all(70 < count < 130 for _, count in rows_of(copies))
+
+
 def test_odd_rows_get_a_slot_each(odd_docs, no_docs):
     sharded = assign_shards(odd_docs, 16)
     assert_even_and_gapless(sharded, 16)
