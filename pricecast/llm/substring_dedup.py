@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,15 +92,16 @@ def _busiest_shards(stretches: DataFrame, passages: DataFrame, max_words: int) -
 
 def _match_broadcast(stretches: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "automaton": [_automaton_of(shard)]})
+        packed = zstandard.compress(_automaton_of(shard))
+        return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
 
     spark = stretches.sparkSession
     by_shard = passages.repartition(task_count(spark), "shard").groupBy("shard")
     built = by_shard.applyInArrow(build, "shard long, automaton binary").collect()
-    automata = spark.sparkContext.broadcast({shard: bytes(stored) for shard, stored in built})
+    automata = spark.sparkContext.broadcast(dict(built))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = cache(lambda shard: Automaton(automata.value[shard]))
+        automaton = cache(lambda shard: Automaton(zstandard.decompress(automata.value[shard])))
         for batch in batches:
             yield _matches(batch, automaton, min_words)
 

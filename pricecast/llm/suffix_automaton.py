@@ -13,7 +13,7 @@ import numpy as np
 def build_automaton(passages: Iterable[tuple[np.ndarray, int]]) -> bytes:
     """The automaton of all substrings of ``(words, copies)`` passages (Blumer et al., 1985).
 
-    It is returned as flat arrays, about 45 bytes for each word, that are searched as they are.
+    It is returned as flat arrays, about 40 bytes for each word, that are searched as they are.
     """
     edges: list[dict[int, int]] = [{}]
     link, length, count = [-1], [0], [0]
@@ -57,13 +57,16 @@ class Automaton:
 
     def __init__(self, stored: bytes) -> None:
         arrays = np.load(BytesIO(stored))
-        self._tables = [memoryview(arrays[name]) for name in arrays.files]
+        self._alphabet, *tables = (arrays[name] for name in arrays.files)
+        self._tables = list(map(memoryview, tables))
 
     def matching_statistics(self, words: np.ndarray) -> Iterator[int]:
         """For each word, the length of the longest passage that ends there and is held twice."""
         first, labels, targets, link, length, repeated = self._tables
+        ranks = self._alphabet.searchsorted(words)
+        is_known = self._alphabet.searchsorted(words, "right") > ranks
         state = matched = 0
-        for word in words.tolist():
+        for word in np.where(is_known, ranks, -1).tolist():
             while True:
                 end = first[state + 1]
                 edge = bisect_left(labels, word, first[state], end)
@@ -93,16 +96,18 @@ def _flatten(
     edges: list[dict[int, int]], link: np.ndarray, length: np.ndarray, count: np.ndarray
 ) -> bytes:
     degrees = np.fromiter(map(len, edges), np.int64, len(edges))
-    labels = np.fromiter(chain.from_iterable(edges), np.uint64)
+    words = np.fromiter(chain.from_iterable(edges), np.uint64)
+    alphabet, labels = np.unique(words, return_inverse=True)
     targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int32)
-    order = np.lexsort((labels, np.repeat(np.arange(len(edges)), degrees)))
+    order = np.argsort(np.repeat(np.arange(len(edges)), degrees) * len(alphabet) + labels)
     # Every state that links to this one adds an occurrence, and a suffix link always has two.
     occurs_twice = count + np.bincount(link[1:], minlength=len(link)) > 1
     stored = BytesIO()
     np.savez(
         stored,
+        alphabet=alphabet,
         first=np.append(0, degrees.cumsum()).astype(np.int32),
-        labels=labels[order],
+        labels=labels[order].astype(np.int32),
         targets=targets[order],
         link=link.astype(np.int32),
         length=length.astype(np.int32),
