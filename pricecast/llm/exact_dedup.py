@@ -30,7 +30,8 @@ class CopyIndex:
 
     Texts are equal if they are identical without their ASCII white space; null is empty. Of equal
     texts the one with the most code points stays, then the smallest id (null last), then the first
-    by file and row, so exactly one of several identical rows stays.
+    by file and row, so exactly one of several identical rows stays. Other columns play no part,
+    whatever their names, and an empty table gives no rows.
 
     ``ingest`` streams the files that are new since its last call. Its state, in RocksDB and without
     expiry, holds for each digest a count and the id and locator (file and row) of the row that

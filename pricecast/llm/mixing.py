@@ -58,8 +58,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     ``tokens`` sizes a document and defaults to its words. Only ids and sizes are sorted; what comes
     of that is one cutoff per leaf, so texts are filtered where they lie.
 
-    Null or negative sizes count as 0, and a leaf without tokens gives no rows. Rows with the same
-    id and text all count and are selected together. An existing ``epoch`` column is replaced.
+    Null or negative sizes count as 0, and a leaf without tokens gives no rows, nor does an empty
+    table. A null language or source is a branch like any other. Rows with the same id and text all
+    count and are selected together. An existing ``epoch`` column is replaced.
     """
     tokens = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     identity = [F.struct("lang", "source").alias("leaf"), F.xxhash64(row_key()).alias("key")]

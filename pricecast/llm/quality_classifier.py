@@ -78,7 +78,9 @@ def classify_quality(docs: DataFrame, model: QualityModel, neighbors: int = 15)
 
     Each text is compared with all examples, exactly and in blocks. Examples that tie with the last
     neighbour vote too. A text that resembles no example, as a null or wordless one does, gets the
-    mean label, and without examples every score is 0.5. A score of 0.5 predicts 1.
+    mean label, and without examples every score is 0.5. A score of 0.5 predicts 1. Only the whole
+    text is read, so repeated rows score alike. Existing columns of the two names are replaced, and
+    an empty table gives no rows.
     """
     require_counts(neighbors=neighbors)
     scored = docs.withColumn("score", _score(docs.sparkSession, model, neighbors))

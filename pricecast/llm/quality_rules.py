@@ -65,7 +65,10 @@ def quality_report(
 ) -> DataFrame:
     """For each row: ``doc_id, lang, source``, the ``COUNTS`` and the verdict of ``apply_limits``.
 
-    The texts are read once; the limits come from all rows of ``docs``, copies included.
+    The texts are read once and whole; the limits come from all rows of ``docs``, copies included. A
+    null or wordless text has counts of 0 and fails the base, and a null language or source is a
+    group like any other. Repeated rows get a row each, other columns are ignored, and an empty
+    table gives no rows.
     """
     counted = store(with_counts(docs.select("doc_id", "lang", "source", "text")).drop("text"))
     limits = adaptive_limits(sketch_ratios(counted, rules), rules, reach, min_docs)

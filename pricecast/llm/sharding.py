@@ -25,7 +25,7 @@ def assign_shards(
 
     Null is a stratum like any other. The shuffle hashes whole rows, so rows with a null or repeated
     id are spread too, and identical rows get a slot each. With fewer rows than shards some shards
-    are empty. Existing ``shard`` and ``slot`` columns are replaced.
+    are empty. An empty table gives no rows. Existing ``shard`` and ``slot`` columns are replaced.
     """
     require_counts(shards=shards)
     docs = docs.drop("shard", "slot")

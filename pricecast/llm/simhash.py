@@ -40,7 +40,9 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and links chain. Copies
     are searched once, by their fingerprint. Null and wordless texts have the fingerprint 0 and are
-    linked like any other. Null ids are never the smallest, unless a group has no other.
+    linked like any other. Null ids are never the smallest, unless a group has no other. Texts are
+    hashed whole, repeated rows get a row each, other columns are ignored, and an empty table gives
+    no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -50,7 +52,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep the row with the smallest id of each group, and just one even if that id is repeated."""
+    """Keep the row with the smallest id of each group, and just one even if that id is repeated.
+
+    The groups are those of ``near_duplicate_groups``. All columns pass through, whatever their
+    names.
+    """
     # Only rows that go or that are repeated are listed, so most of the corpus needs no partner.
     listed = broadcast_if_small(
         _grouped(docs, shingle_words, max_distance)

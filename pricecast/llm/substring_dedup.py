@@ -33,7 +33,9 @@ def remove_repeated_passages(
     All occurrences go, whether in other documents or in the same one, and they are judged on the
     input. Returns each row with what is left of its ``text``, white space as it was, and with
     ``n_words`` and ``n_removed``. Shorter texts stay whole, and a null text stays null with counts
-    of 0. A repeated row repeats its passages. The last two options only change the plan.
+    of 0. A repeated row repeats its passages, ids may be null, and an empty table gives no rows.
+    Other columns pass through, and existing counts are replaced. The last two options only change
+    the plan.
     """
     spans = repeated_spans(docs, min_words, shard_words, broadcast_words)
     by_row = spans.groupBy("key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
