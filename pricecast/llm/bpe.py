@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from pricecast.llm.merge_trie import MergeTable
 from pricecast.llm.texts import per_batch
 
-TRIE_WORDS = 50_000
+TRIE_WORDS = 8_192
 MAX_REMEMBERED_BYTES = 32 << 20
 
 
@@ -77,11 +77,12 @@ class BatchEncoder:
         if self._runs.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         lists = pc.ascii_split_whitespace(texts.view(pa.string()))
-        known = len(self._runs)
-        coded = pa.concat_arrays([self._runs, lists.flatten().view(pa.binary())]).dictionary_encode()
+        known, runs = len(self._runs), lists.flatten().view(pa.binary())
+        coded = pa.concat_arrays([self._runs, runs]).dictionary_encode()
         self._runs = coded.dictionary
         self._ids = pa.concat_arrays([self._ids, self._encode_new(self._runs[known:])])
         by_run = self._ids.take(coded.indices[known:])
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(by_run.offsets.take(lists.offsets), by_run.values)
 
     def _forget(self) -> None:
@@ -93,7 +94,7 @@ class BatchEncoder:
         parts = [self._ids[:0]]
         for some in batched(runs.take(order).to_numpy(zero_copy_only=False), TRIE_WORDS):
             pieces = [self._pieces(run.decode(errors="replace")) for run in some]
-            ids = self._merges.encode({p for p in chain(*pieces) if isinstance(p, str)})
+            ids = self._merges.encode(piece for piece in chain(*pieces) if isinstance(piece, str))
             ids.update({id_: [id_] for id_ in self._added.values()})
             joined = [[id_ for piece in run for id_ in ids[piece]] for run in pieces]
             parts.append(pa.array(joined, self._ids.type))
@@ -121,7 +122,7 @@ def _word_splitter(spec: dict):
 
 def _require_supported(spec: dict) -> None:
     model = spec["model"]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ["dropout", "continuing_subword_prefix", "ignore_merges"]))
     for token in spec["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     if (
@@ -130,7 +131,7 @@ def _require_supported(spec: dict) -> None:
         or "ByteLevel" not in json.dumps(spec["pre_tokenizer"])
         or _word_splitter(spec)(" a\tb \n") != ["a", "b"]
     ):
-        raise ValueError("expected a plain byte-level BPE that drops white space and has no decoder")
+        raise ValueError("expected a byte-level BPE that drops white space and has no decoder")
 
 
 def _join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:

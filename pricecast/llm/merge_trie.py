@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 # The last character of a word is another symbol than the same character inside it.
 _FINAL = 0x1000
+MAX_REMEMBERED_STEPS = 400_000
 
 
 class MergeTable:
@@ -37,6 +38,8 @@ class MergeTable:
         self.tokens = {spelling: token for token, spelling in spellings.items()}
         self.sizes = {token: len(spelling) for token, spelling in spellings.items()}
         self.prefixes = {text[:end] for text in self.tokens for end in range(len(text) + 1)}
+        self._steps: dict[str, tuple] = {}
+        self._may_follow: dict[int, dict[int, bool]] = {}
 
     def spell(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + self.final)
@@ -61,44 +64,63 @@ class MergeTable:
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The tokens of each distinct word."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for symbol in self.spell(word):
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[""] = word
-
-        encodings, steps, apart, sizes = {}, {}, {}, self.sizes
+        if len(self._steps) + sum(map(len, self._may_follow.values())) > MAX_REMEMBERED_STEPS:
+            self._steps, self._may_follow = {}, {}
+        spelled = {self.spell(word): word for word in words}
+        encodings, steps, sizes = {}, self._steps, self.sizes
         # The last token of each prefix of the current path, by its length.
-        last = [-1]
-        pending = [(symbol, node, 0, "") for symbol, node in trie.items()]
+        last = [-1] * (max(map(len, spelled), default=0) + 1)
+        pending = [(symbol, node, 0, "") for symbol, node in _trie(spelled).items()]
         while pending:
-            symbol, node, depth, tail = pending.pop()
-            if not symbol:
-                tokens = encodings[node] = []
+            edge, node, depth, tail = pending.pop()
+            is_leaf = isinstance(node, str)
+            for symbol in node[depth:] if is_leaf else edge:
+                tail, suffixes = steps.get(tail + symbol) or self._step(tail + symbol)
+                depth += 1
+                for token, size, may_follow in suffixes:
+                    before = last[depth - size]
+                    if (fits := may_follow.get(before)) is None:
+                        fits = may_follow[before] = self.stay_apart(before, token)
+                    if fits:
+                        break
+                last[depth] = token
+            if is_leaf:
+                tokens = []
                 while depth:
                     tokens.append(last[depth])
                     depth -= sizes[last[depth]]
-                tokens.reverse()
-                continue
-            tail, depth = tail + symbol, depth + 1
-            tail, suffixes = steps.get(tail) or steps.setdefault(tail, self._suffixes(tail))
-            for token, size in suffixes:
-                if size == depth:
-                    break
-                pair = last[depth - size], token
-                if (fits := apart.get(pair)) is None:
-                    fits = apart[pair] = self.stay_apart(*pair)
-                if fits:
-                    break
-            last[depth:] = (token,)
-            for symbol, child in node.items():
-                pending.append((symbol, child, depth, tail))
+                encodings[spelled[node]] = tokens[::-1]
+            else:
+                pending += [(symbol, child, depth, tail) for symbol, child in node.items()]
         return encodings
 
-    def _suffixes(self, tail: str) -> tuple[str, list[tuple[int, int]]]:
-        """As much of a tail as can still grow into a token, and the tokens in which it ends."""
+    def _step(self, path: str) -> tuple:
+        """As much of a path's end as can still grow into a token, and the tokens that it ends in.
+
+        Each token comes with what is known of the tokens that it may follow; -1 is a word's start.
+        """
+        tail = path
         while tail not in self.prefixes:
             tail = tail[1:]
-        ends = (tail[start:] for start in range(len(tail)))
-        return tail, [(self.tokens[end], len(end)) for end in ends if end in self.tokens]
+        suffixes = tuple(
+            (token, len(tail) - start, self._may_follow.setdefault(token, {-1: True}))
+            for start in range(len(tail))
+            if (token := self.tokens.get(tail[start:])) is not None
+        )
+        self._steps[path] = tail, suffixes
+        return tail, suffixes
+
+
+def _trie(words: Iterable[str]) -> dict:
+    """Nested dictionaries by symbol. A branch with one word is that word, and "" marks an end."""
+    root: dict = {}
+    for word in words:
+        node, depth = root, 1
+        for symbol in (*word, ""):
+            child = node.setdefault(symbol, word)
+            if child is word:
+                break
+            if isinstance(child, str):
+                child = node[symbol] = {child[depth : depth + 1]: child}
+            node, depth = child, depth + 1
+    return root
