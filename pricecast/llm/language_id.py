@@ -7,9 +7,11 @@ weighted by the root of its count, so that the commonest few do not drown the re
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 from pricecast.llm.texts import bound_batches, per_batch, text_bytes
 
 UNDETERMINED = "und"
-LETTER_RUN = r"\p{L}[\p{L}\p{M}]*"
 CODE_POINT_BITS = 21
 # More than there are living languages. It bounds the broadcast and exposes a wrong label column.
 MAX_LANGUAGES = 8_192
@@ -92,19 +93,20 @@ def identify_language(docs: DataFrame, model: LanguageProfiles) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.prototypes))
     seed = model.seed
 
-    def identify(texts: pa.Array) -> Iterator[tuple[str, float]]:
-        languages, prototypes = shared.value
+    def identify(count: TrigramCounter, texts: pa.Array) -> list[tuple[str, float]]:
+        (languages, prototypes), found = shared.value, []
         for start in range(0, len(texts), BLOCK_TEXTS):
-            block = [count_trigrams(text.as_py()) for text in texts[start : start + BLOCK_TEXTS]]
+            block = [count(text.as_py()) for text in texts[start : start + BLOCK_TEXTS]]
             cosines = (_unit(profiles(block, prototypes.shape[1], seed)) @ prototypes.T).round(9)
             for (trigrams, _), row in zip(block, cosines, strict=True):
                 if len(trigrams) and languages:
-                    yield languages[row.argmax()], float(np.clip(row.max(), 0, 1))
+                    found.append((languages[row.argmax()], max(row.max(), 0.0)))
                 else:
-                    yield UNDETERMINED, 0.0
+                    found.append((UNDETERMINED, 0.0))
+        return found
 
     found = per_batch(
-        lambda: lambda texts: list(identify(texts)), "lang_pred string, score double", text_bytes()
+        lambda: partial(identify, TrigramCounter()), "lang_pred string, score double", text_bytes()
     )
     rows = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), found.alias("found"))
     return rows.select("row.*", "found.*")
@@ -123,13 +125,29 @@ def keep_known_languages(
     return known.select(labelled.alias("row")).select("row.*")
 
 
-def count_trigrams(text: bytes) -> Trigrams:
-    """The distinct trigrams of a text's lower-cased, space-padded words, and their counts."""
-    lowered = unicodedata.normalize("NFC", text.decode(errors="replace")).lower()
-    spaced = f" {' '.join(regex.findall(LETTER_RUN, lowered))} "
-    codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.int64)
-    trigrams = (codes[:-2] << CODE_POINT_BITS | codes[1:-1]) << CODE_POINT_BITS | codes[2:]
-    return np.unique(trigrams, return_counts=True)
+class TrigramCounter:
+    """Counts the trigrams of a text's lower-cased words, with one space around each word.
+
+    A word is a run of letters and combining marks. A text without a letter has no trigrams.
+    """
+
+    def __init__(self) -> None:
+        codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+        characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
+        self._is_letter, self._in_word = np.zeros((2, len(codes)), bool)
+        for table, pattern in [(self._is_letter, r"\p{L}+"), (self._in_word, r"[\p{L}\p{M}]+")]:
+            for run in regex.finditer(pattern, characters):
+                table[run.start() : run.end()] = True
+
+    def __call__(self, text: bytes) -> Trigrams:
+        lowered = unicodedata.normalize("NFC", text.decode(errors="replace")).lower()
+        codes = np.frombuffer(f" {lowered} ".encode("utf-32-le"), "<u4").astype(np.int64)
+        if not self._is_letter.take(codes).any():
+            return codes[:0], codes[:0]
+        in_word = self._in_word.take(codes)
+        codes = np.where(in_word, codes, ord(" "))[in_word | np.append(True, in_word[:-1])]
+        trigrams = (codes[:-2] << CODE_POINT_BITS | codes[1:-1]) << CODE_POINT_BITS | codes[2:]
+        return np.unique(trigrams, return_counts=True)
 
 
 def profiles(
@@ -174,10 +192,11 @@ def letter_bits(codes: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count = TrigramCounter()
     for batch in batches:
         by_language: dict[str, list[Trigrams]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-            by_language.setdefault(lang, []).append(count_trigrams(text.as_py()))
+            by_language.setdefault(lang, []).append(count(text.as_py()))
         for lang, texts in by_language.items():
             trigrams, counts = map(np.concatenate, zip(*texts, strict=True))
             table = pa.table({"trigram": trigrams, "count": counts})

@@ -5,7 +5,7 @@ import pytest
 
 from pricecast.llm import language_id
 from pricecast.llm.language_id import (
-    count_trigrams,
+    TrigramCounter,
     fit_language_profiles,
     identify_language,
     keep_known_languages,
@@ -38,7 +38,7 @@ def plain_profile(*spaced_texts):
 def test_a_profile_bundles_the_bound_letters(monkeypatch):
     monkeypatch.setattr(language_id, "BLOCK_TRIGRAMS", 4)
     texts = ["Bananana, 42 ÉTÉ!", "", "a"]
-    found = profiles([count_trigrams(text.encode()) for text in texts], 2048, 23)
+    found = profiles([TrigramCounter()(text.encode()) for text in texts], 2048, 23)
     assert (found == [plain_profile(" bananana été "), [0] * 2048, plain_profile(" a ")]).all()
 
 
