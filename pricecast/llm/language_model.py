@@ -98,9 +98,9 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     parameters = network.initial(settings.seed)
     for step in range(settings.epochs * parts):
         lot = F.xxhash64(F.lit(settings.seed), F.lit(step // parts), "key")
-        dealt = sequences.withColumn("replica", F.pmod(lot, F.lit(parts * replicas)))
-        part = dealt.where(F.col("replica") % parts == step % parts)
-        parameters = _train_replicas(part, network, parameters, settings, step)
+        part = sequences.where(F.pmod(lot, parts) == step % parts)
+        dealt = part.withColumn("replica", F.pmod(F.xxhash64(lot), replicas).cast("int"))
+        parameters = _train_replicas(dealt, network, parameters, settings, step)
     return LanguageModel(counts, tokens, distinct, shared, masses, network, parameters)
 
 
@@ -159,7 +159,7 @@ def _train_replicas(
         return pa.table({"tokens": [len(classes)], "parameters": [trained.astype(np.float64)]})
 
     means = (
-        sequences.repartition(task_count(sequences.sparkSession), "replica")
+        sequences.repartitionById(task_count(sequences.sparkSession), "replica")
         .groupBy("replica")
         .applyInArrow(train, "tokens long, parameters array<double>")
         .select("tokens", F.posexplode("parameters"))

@@ -12,7 +12,7 @@ GROUP_TOKENS = 32
 BATCH_GROUPS = 64
 NOISE_SAMPLES = 16
 BLOCK_TOKENS = 16_384
-BLOCK_CONTEXTS = 128
+BLOCK_CONTEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,8 @@ class LogBilinear:
         fooled = _sigmoid(grouped @ unwanted.mT + offsets[noise][:, None])
         back = missed * wanted + (fooled @ unwanted).reshape(wanted.shape)
 
-        gradient = np.zeros_like(parameters)
+        # Not zeros_like: with an unpickled dtype object, np.add.at is ten times slower.
+        gradient = np.zeros(len(parameters), parameters.dtype.type)
         to_inputs, to_positions, to_outputs, to_biases = self._unpack(gradient)
         _add_rows(to_inputs, contexts, back @ positions.T)
         to_positions[:] = seen.T @ back
@@ -108,16 +109,7 @@ class LogBilinear:
         seen = inputs[np.stack(np.unravel_index(distinct, grid), axis=1)]
         predicted = seen.reshape(len(distinct), -1) @ positions
 
-        log_sums = np.empty(len(distinct))
-        for start in range(0, len(distinct), BLOCK_CONTEXTS):
-            scores = predicted[start : start + BLOCK_CONTEXTS] @ outputs.T
-            scores += offsets
-            top = scores.max(axis=1)
-            scores -= top[:, None]
-            sums = np.exp(scores, out=scores).sum(axis=1)
-            log_sums[start : start + BLOCK_CONTEXTS] = top + np.log(sums)
-
-        result = offsets[targets] - log_sums[index]
+        result = offsets[targets] - _log_sums(predicted, outputs, offsets)[index]
         for start in range(0, len(targets), BLOCK_TOKENS):
             part = slice(start, start + BLOCK_TOKENS)
             pairs = predicted.take(index[part], axis=0), outputs.take(targets[part], axis=0)
@@ -138,6 +130,24 @@ class LogBilinear:
         return parts
 
 
+def _log_sums(predicted: np.ndarray, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The log of each softmax's denominator.
+
+    Noise-contrastive training leaves these sums near 1, so they are taken directly, and only those
+    that come near the limits of single precision are taken again in logarithms.
+    """
+    sums, columns = np.empty(len(predicted)), outputs.T.copy()
+    with np.errstate(all="ignore"):
+        factors = np.exp(offsets)
+        for start in range(0, len(predicted), BLOCK_CONTEXTS):
+            scores = predicted[start : start + BLOCK_CONTEXTS] @ columns
+            sums[start : start + BLOCK_CONTEXTS] = np.exp(scores, out=scores) @ factors
+        logs = np.log(sums)
+    for row in np.flatnonzero(~(np.abs(logs) < 40)):
+        logs[row] = np.logaddexp.reduce(outputs @ predicted[row] + offsets, dtype=np.float64)
+    return logs
+
+
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 

@@ -47,6 +47,15 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     assert network.nce_gradient(start, contexts, targets, noise) == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize("scale", [0.3, 5])
+def test_classes_are_normalised_even_where_scores_overflow(scale):
+    network = LogBilinear(np.full(8, 1 / 8), 1, 4)
+    parameters = np.random.default_rng(1).normal(0, scale, len(network.initial(0)))
+    contexts, targets = np.divmod(np.arange(72), 8)
+    logs = network.log_probabilities(parameters.astype(np.float32), contexts[:, None], targets)
+    assert np.exp(logs).reshape(9, 8).sum(axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_the_probabilities_of_all_first_words_add_up_to_one(spark):
     model = fit_language_model(documents(spark, TEXTS[:6]), SMALL)
     unknown = {zlib.crc32(b"%03d" % n) % SMALL.suffix_classes: f"{n:03d}" for n in range(1000)}
