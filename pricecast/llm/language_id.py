@@ -89,6 +89,8 @@ def identify_language(docs: DataFrame, model: LanguageProfiles) -> DataFrame:
 
     A tie goes to the first language in sorted order, and a negative cosine counts as 0. A text that
     is null or has no letter is ``und`` with a score of 0, as are all if no language was learned.
+    Only the whole text is read, so repeated rows get the same result. Existing columns of the two
+    names are replaced, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.prototypes))
     seed = model.seed

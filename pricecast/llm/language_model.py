@@ -110,7 +110,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the log10 probability of the text under the model, and ``base_score`` that under
     smoothed word counts alone. The end of a text is a token, so a null or empty text has one.
     Common words are looked up in the broadcast lexicon. Only the others are joined with the
-    vocabulary, once for each text that has them, so that the join never sees the hot words.
+    vocabulary, once for each text that has them, so that the join never sees the hot words. Rows
+    with a null or repeated id get a row each, other columns are ignored, and an empty table gives
+    no rows.
     """
     lexicon, masses = model.lexicon, model.masses
     network, parameters = model.network, model.parameters
