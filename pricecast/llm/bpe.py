@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricecast.llm.merge_trie import MergeTable
-from pricecast.llm.texts import per_batch
+from pricecast.llm.texts import BatchFunction, per_batch
 
 TRIE_WORDS = 8_192
 MAX_REMEMBERED_BYTES = 32 << 20
@@ -38,26 +38,29 @@ class WordBpe:
         """The token ids of each whole text; a null or blank one has none.
 
         No special tokens are added, but those that are written in the text become their ids. Bytes
-        that are not UTF-8 are read as the replacement character.
+        that are not UTF-8 are read as the replacement character. Nothing but the text is read, so
+        repeated rows are encoded alike.
         """
-        file = self._file
         data = F.coalesce(text.cast("string"), F.lit("")).cast("binary")
-        return per_batch(lambda: BatchEncoder(json.loads(file.value)), "array<int>", data)
+        return per_batch(self.batch_encoder, "array<int>", data)
 
     def decode(self, ids: Column) -> Column:
         """The tokens with a space between them, as the library does for a file without a decoder.
 
         Special tokens are kept, and null or unknown ids are skipped. A null list gives null.
         """
-        file = self._file
-
-        def start_task():
-            spec = json.loads(file.value)
-            by_id = {id_: token for token, id_ in (spec["model"]["vocab"] | _added(spec)).items()}
-            tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.string())
-            return lambda lists: _join_tokens(lists, tokens)
-
-        return per_batch(start_task, "string", ids.cast("array<int>"))
+        return per_batch(self.batch_decoder, "string", ids.cast("array<int>"))
+
+    def batch_encoder(self) -> BatchFunction:
+        """``encode`` for use inside a task, where several steps can share one Python worker."""
+        return BatchEncoder(json.loads(self._file.value))
+
+    def batch_decoder(self) -> BatchFunction:
+        """``decode`` for use inside a task."""
+        spec = json.loads(self._file.value)
+        by_id = {id_: token for token, id_ in (spec["model"]["vocab"] | _added(spec)).items()}
+        tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.string())
+        return lambda lists: _join_tokens(lists, tokens)
 
 
 class BatchEncoder:

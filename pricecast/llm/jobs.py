@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,10 +21,18 @@ from pricecast.llm.quality_rules import COUNTS, quality_report
 from pricecast.llm.sharding import assign_shards
 from pricecast.llm.simhash import near_duplicate_groups
 from pricecast.llm.substring_dedup import remove_repeated_passages
-from pricecast.llm.texts import is_held_out, per_batch, per_text, text_bytes, word_count
+from pricecast.llm.texts import (
+    BatchFunction,
+    is_held_out,
+    per_batch,
+    per_text,
+    text_bytes,
+    word_count,
+)
 from pricecast.sources.workspace import new_folder, store
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+DECODED_ROWS = 128
 SOURCES_BY_DOMAIN = {"web": range(10), "books": range(10, 15), "reference": range(15, 20)}
 TRAINING_MIX = Recipe(
     domains={f"src{n}": domain for domain, numbers in SOURCES_BY_DOMAIN.items() for n in numbers},
@@ -133,21 +140,24 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     ``TOKENIZER_FILE`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     bpe = WordBpe(docs.sparkSession, tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    ids = F.col("token_ids")
-    return docs.select("doc_id", bpe.encode(F.col("text")).alias("token_ids")).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        per_batch(lambda: lambda lists: list(_digests(lists)), "string", ids).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"),
-        ids,
+    result = per_batch(
+        lambda: partial(_there_and_back, bpe.batch_encoder(), bpe.batch_decoder()),
+        "ids_sha256 string, decoded_sha256 string, token_ids array<int>",
+        text_bytes(),
     )
+    n_tokens = F.size("result.token_ids").cast("long").alias("n_tokens")
+    return docs.select("doc_id", result.alias("result")).select("doc_id", n_tokens, "result.*")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def _digests(lists: pa.Array) -> Iterator[str]:
-    ids = lists.values.to_numpy().astype("<u4")
-    for start, end in pairwise(lists.offsets.to_pylist()):
-        yield sha256(ids[start:end]).hexdigest()
+def _there_and_back(encode: BatchFunction, decode: BatchFunction, texts: pa.Array) -> pa.Array:
+    lists = encode(texts)
+    blocks = (lists[start : start + DECODED_ROWS] for start in range(0, len(lists), DECODED_ROWS))
+    decoded = (text.as_buffer() for block in blocks for text in decode(block))
+    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+    digests = ([sha256(data).hexdigest() for data in column] for column in (packed, decoded))
+    names = ["ids_sha256", "decoded_sha256", "token_ids"]
+    return pa.StructArray.from_arrays([*digests, lists], names)

@@ -74,6 +74,9 @@ def per_batch(start_task: Callable[[], BatchFunction], returns: str, values: Col
         for batch in batches:
             result = function(batch)
             yield result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+        # The worker outlives its task, and should not sit on memory while it waits for the next.
+        function = result = None
+        pa.default_memory_pool().release_unused()
 
     udf = F.arrow_udf(apply_to_batches, data_type)
     # The mark only stops Catalyst from copying the call into filters and so paying for it twice.
