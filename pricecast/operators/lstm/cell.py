@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Windows per matrix product; small enough for a batch's states to stay in the CPU cache.
-BATCH_WINDOWS = 256
+BATCH_WINDOWS = 512
 
 
 class Trace(NamedTuple):
@@ -85,14 +85,16 @@ def forward(parameters: np.ndarray, x: np.ndarray, skip_first: bool = True) -> T
     trace = Trace(inputs, gates, cells, x[..., 0])
 
     # sigmoid(a) = tanh(a / 2) / 2 + 1 / 2, so one tanh activates all gates and cannot overflow.
-    scale = np.array([0.5, 0.5, 1, 0.5], parameters.dtype).repeat(hidden)[:, None]
-    matrix, shift = matrix * scale, 1 - scale
+    matrix = matrix * np.array([0.5, 0.5, 1, 0.5], parameters.dtype).repeat(hidden)[:, None]
+    half = np.array(0.5, parameters.dtype)
     per_step = zip(inputs, gates, *by_gate(gates), cells, cells[1:], trace.hidden[1:])
     for z, active, f, i, g, o, cell_before, cell, h in per_step:
         np.tanh(np.matmul(matrix, z, active), active)
-        active *= scale
-        active += shift
-        np.add(f * cell_before, i * g, cell)
+        candidate = g.copy()
+        active *= half
+        active += half
+        g[...] = candidate
+        np.add(f * cell_before, i * candidate, cell)
         np.multiply(o, np.tanh(cell), h)
     return trace
 
@@ -114,26 +116,23 @@ def exact_gradient(parameters: np.ndarray, trace: Trace, error: np.ndarray) -> n
     """Gradient of ``sum(error^2) / 2`` by backpropagation through time; error = forecast - y."""
     matrix, head = gates_and_head(parameters)
     recurrent = matrix[..., :-2].swapaxes(-1, -2)
-    f, i, g, o = by_gate(trace.gates)
-    squashed = np.tanh(trace.cells[1:])
-
     deltas = np.empty_like(trace.gates)
-    delta_f, delta_i, delta_g, delta_o = by_gate(deltas)
-    np.multiply(f - f * f, trace.cells[:-1], out=delta_f)
-    np.multiply(i - i * i, g, out=delta_i)
-    np.multiply(1 - g * g, i, out=delta_g)
-    np.multiply(o - o * o, squashed, out=delta_o)
-    through_output = (1 - squashed * squashed) * o
-
-    # The first three gates act through the cell, the output gate through the hidden state.
-    via_cell = np.moveaxis(deltas.reshape(*f.shape[:-2], 4, *f.shape[-2:]), -3, 1)[:, :3]
-    at_hidden, at_cell = head[..., :-1, :] * error[..., None, :], np.zeros_like(f[0])
-    per_step = (values[::-1] for values in (deltas, via_cell, delta_o, through_output, f))
-    for delta, cell_gates, output_gate, through, forget in zip(*per_step):
-        at_cell += at_hidden * through
-        cell_gates *= at_cell
-        output_gate *= at_hidden
-        at_cell *= forget
+    at_hidden, at_cell = head[..., :-1, :] * error[..., None, :], np.zeros_like(trace.cells[0])
+
+    # Step by step, so that the operands stay in the CPU cache.
+    states = trace.cells[:-1], np.tanh(trace.cells[1:]), trace.hidden[1:]
+    per_step = (*by_gate(trace.gates), *states, deltas, *by_gate(deltas))
+    backwards = zip(*(values[::-1] for values in per_step))
+    for f, i, g, o, cell_before, squashed, h, delta, at_f, at_i, at_g, at_o in backwards:
+        shown = at_hidden * h
+        at_cell += at_hidden * o - shown * squashed
+        admitted = at_cell * i
+        at_cell *= f
+        kept, added = at_cell * cell_before, admitted * g
+        np.subtract(kept, kept * f, at_f)
+        np.subtract(added, added * i, at_i)
+        np.subtract(admitted, added * g, at_g)
+        np.subtract(shown, shown * o, at_o)
         at_hidden = recurrent @ delta
     return _per_parameter(deltas, trace.inputs[:-1], trace, error)
 
@@ -178,6 +177,6 @@ def _per_parameter(
     if error.shape[-1] == 1:
         # With one window per model, the steps are the only axis long enough to multiply over.
         deltas, inputs = deltas.swapaxes(0, -1), inputs.swapaxes(0, -1)
-    matrix = (deltas @ inputs.swapaxes(-1, -2)).sum(axis=0)
+    matrix = (inputs @ deltas.mT).sum(axis=0).mT
     head = (trace.head_inputs * error[..., None, :]).sum(axis=-1)
     return np.concatenate([matrix.reshape(*head.shape[:-1], -1), head], axis=-1)
