@@ -38,17 +38,25 @@ def nearest(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions and distances of each query's k nearest points; earlier points win ties."""
     kept = _first_copies(points, k)
-    points, k, scale = points[kept], min(k, len(kept)), 10.0**DECIMALS
+    points, k = points[kept], min(k, len(kept))
     with np.errstate(over="ignore", invalid="ignore"):
-        query, point = np.concatenate(list(_contenders(queries, points, k)), axis=1)
-        distance = np.sqrt(np.square(queries[query] - points[point]).sum(axis=1))
-        if rounded:
-            distance = np.where(distance < 1e9, np.floor(distance * scale + 0.5) / scale, distance)
+        if points.shape[1] == 1:
+            query, point = _line_contenders(queries, points, k, rounded)
+        else:
+            query, point = np.concatenate(list(_contenders(queries, points, k)), axis=1)
+        distance = _lengths(queries[query] - points[point], rounded)
     order = np.lexsort((distance, query))
     best = order[np.searchsorted(query[order], np.arange(len(queries)))[:, None] + np.arange(k)]
     return kept[point[best]], distance[best]
 
 
+def _lengths(gaps: np.ndarray, rounded: bool) -> np.ndarray:
+    """``feature_distance`` along the last axis."""
+    exact = np.abs(gaps[..., 0]) if gaps.shape[-1] == 1 else np.sqrt(np.square(gaps).sum(axis=-1))
+    scale = 10.0**DECIMALS
+    return np.where(exact < 1e9, np.floor(exact * scale + 0.5) / scale, exact) if rounded else exact
+
+
 def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
     """The positions of the points, without those that have k equal points before them."""
     order = np.lexsort(points.T)
@@ -57,6 +65,39 @@ def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
     return np.flatnonzero(is_needed)
 
 
+def _line_contenders(
+    queries: np.ndarray, points: np.ndarray, k: int, rounded: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """At most 4k pairs of positions per query that include its neighbours, however many tie.
+
+    Points nearer than the k-th distance are among the k on either side. Those that win the ties at
+    it are among the k earliest of all within it, a range that two runs of a power of two cover.
+    """
+    order = np.argsort(points[:, 0])
+    line, size = points[order], len(points)
+    middle, width = line[:, 0].searchsorted(queries[:, 0]), min(2 * k, size)
+    around = (middle - k).clip(0, size - width)[:, None] + np.arange(width)
+    radius = np.partition(_lengths(queries[:, None] - line[around], rounded), k - 1)[:, k - 1]
+
+    def is_within(places: np.ndarray) -> np.ndarray:
+        gaps = queries - line.take(places, axis=0, mode="clip")
+        return (places >= 0) & (places < size) & (_lengths(gaps, rounded) <= radius)
+
+    first = end = middle
+    for stride in 2 ** np.arange(size.bit_length())[::-1]:
+        first = first - stride * is_within(first - stride)
+        end = end + stride * is_within(end + stride - 1)
+
+    offsets = np.arange(len(queries))[:, None] * size
+    pairs, earliest, run = [offsets + order[around]], order[:, None], 1
+    while run <= (end - first).max():
+        fits = (end - first) // run == 1
+        pairs += [offsets[fits] + earliest[start[fits]] for start in (first, end - run)]
+        earliest, run = np.sort(np.hstack([earliest[:-run], earliest[run:]]))[:, :k], 2 * run
+    codes = np.sort(np.concatenate(pairs, axis=None))
+    return np.divmod(codes[np.diff(codes, prepend=-1) > 0], size)
+
+
 def _contenders(queries: np.ndarray, points: np.ndarray, k: int) -> Iterator[np.ndarray]:
     """Pairs of positions that include every query's k nearest points and all ties with them.
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.prices import feature_distance
 from pricecast.operators.neighbors.cells import CellIndex, Search
-from pricecast.operators.neighbors.line import LineIndex
+from pricecast.operators.neighbors.line import LineIndex, has_crowded_ties
 from pricecast.operators.neighbors.space import SpaceIndex
 from pricecast.operators.ordering import first_per_group, with_position
 from pricecast.operators.skew import broadcast_if_small, salted_join
+from pricecast.operators.splits import is_daily
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
@@ -27,8 +28,16 @@ PAIRED_QUERIES_PER_SALT = 1_000
 
 def build_index(train: DataFrame, search: Search) -> CellIndex:
     """Arrange candidates for searching. ``train`` is read more than once, as are queries, so
-    checkpoint whichever is costly to compute."""
-    return (LineIndex if len(search.features) == 1 else SpaceIndex)(train, search)
+    checkpoint whichever is costly to compute.
+
+    ``LineIndex`` measures every value that may tie. Where those crowd, ``SpaceIndex`` gives the
+    same neighbours: it cuts through the crowd, and takes only k of it from each cell.
+    """
+    if len(search.features) > 1:
+        return SpaceIndex(train, search)
+    if not is_daily(train, search.id_col) and has_crowded_ties(train, search):
+        return SpaceIndex(train, replace(search, reach=1.0))
+    return LineIndex(train, search)
 
 
 def knn_join(

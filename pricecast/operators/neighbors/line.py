@@ -15,10 +15,25 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.arrays import computed_here
 from pricecast.functions.prices import feature_distance
-from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level
+from pricecast.operators.neighbors.cells import CELL, SLACK, CellIndex, Level, Search
 from pricecast.operators.skew import SALT, task_count
 
 CHUNK_RANKS = 32
+# About this many distinct values that may all tie are a crowd; one in CROWD_STEP is looked at.
+CROWD_VALUES = 256
+CROWD_STEP = 32
+
+
+def has_crowded_ties(train: DataFrame, search: Search) -> bool:
+    """Whether so many distinct values of a group may tie that measuring them all would be slow."""
+    value = F.col(search.features[0]).cast("double")
+    band = (value - value % SLACK).alias("_band")
+    sample = train.select(*search.keys, band, F.xxhash64(value).alias("_hash"))
+    # Each value sets one of 64 bits, so its copies count once without a shuffle of their own.
+    seen = F.expr("bit_count(bit_or(shiftleft(1L, int(shiftrightunsigned(_hash, 58)))))")
+    bands = sample.where(F.col("_hash") % CROWD_STEP == 0).groupBy(*search.keys, "_band")
+    crowds = bands.agg(seen.alias("_seen")).where(F.col("_seen") * CROWD_STEP >= CROWD_VALUES)
+    return not crowds.isEmpty()
 
 
 class LineIndex(CellIndex):

@@ -1,4 +1,4 @@
-"""Neighbours by several features.
+"""Neighbours by several features, or by one whose values crowd.
 
 Cells are the leaves of a tree of cutting planes. A query first searches its own cell, which
 bounds how far its k-th neighbour can be. Only if that ball crosses a plane does the query also
@@ -40,7 +40,7 @@ class SpaceIndex(CellIndex):
     def _search_further(self, found: DataFrame, query_id: str) -> DataFrame:
         """Per query, ``_further``: its best candidates in the other cells that its ball meets."""
         query_keys, k = [*self.search.keys, query_id], self.search.k
-        slack = SLACK + geometry.RELATIVE_ERROR * F.greatest(*map(F.abs, self._coordinates()))
+        slack = SLACK + geometry.RELATIVE_ERROR * F.array_max(F.transform("_point", F.abs))
         radius = F.coalesce(F.get("neighbors", k - 1)["distance"] + slack, F.lit(math.inf))
         balls = self._at_root(found.withColumnRenamed(CELL, "_home"), query_id).select(
             *query_keys, CELL, "_point", "_home", radius.alias("_radius")

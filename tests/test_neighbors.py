@@ -15,6 +15,7 @@ from pricecast.operators.neighbors.join import (
     pair_distances,
     top_k_per_query,
 )
+from pricecast.operators.neighbors.line import LineIndex
 from pricecast.operators.neighbors.votes import knn_vote
 from pricecast.plans.direction import market_direction_accuracy, symbol_direction_accuracy
 from pricecast.sources.frames import small_frame
@@ -71,6 +72,7 @@ def assert_exact(spark, size, k, keys):
     train, train_rows = point_rows(spark, random, 900, size)
     queries, query_rows = point_rows(spark, random, 300, size)
     index = build_index(train_rows, Search("id", keys, train_rows.columns[2:], k, carry=()))
+    assert isinstance(index, LineIndex) == (size == 1)
     expected = []
     for key, number, *point in queries:
         candidates = [(row[1], row[2:]) for row in train if not keys or row[0] == key]
@@ -127,7 +129,7 @@ def test_values_too_large_for_nine_decimals_are_searched_exactly(spark, tiny_lim
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 900), st.integers(2, 5), st.integers(1, 9))
+@given(st.integers(0, 2**32), st.integers(1, 900), st.integers(1, 5), st.integers(1, 9))
 def test_the_search_within_a_cell_matches_brute_force(seed, count, size, k):
     random = np.random.default_rng(seed)
     queries, points = awkward_points(random, 150, size), awkward_points(random, count, size)
@@ -136,6 +138,30 @@ def test_the_search_within_a_cell_matches_brute_force(seed, count, size, k):
     assert chosen.tolist() == distances.argsort(axis=1, stable=True)[:, :k].tolist()
 
 
+@pytest.mark.parametrize("rounded", [True, False])
+@pytest.mark.parametrize("arrange", [np.sort, np.flip, np.random.default_rng(3).permutation])
+@pytest.mark.parametrize(("count", "k"), [(1, 1), (5, 3), (9, 9), (2000, 1), (2000, 7)])
+def test_near_ties_cost_a_few_pairs_per_query(arrange, rounded, count, k):
+    points = 1 + arrange(np.arange(count))[:, None] * 2e-12
+    queries = np.vstack([points, points + 3.3e-9, [[-5.0], [7.0]]])
+    gaps = np.abs(queries - points.T)
+    distances = np.floor(gaps * 1e9 + 0.5) if rounded else gaps
+    chosen, _ = geometry.nearest(queries, points, k, rounded)
+    assert (chosen == distances.argsort(axis=1, stable=True)[:, :k]).all()
+    assert len(geometry._line_contenders(queries, points, k, rounded)[0]) <= 4 * k * len(queries)
+
+
+def test_a_crowd_of_near_ties_is_cut_into_cells(spark, tiny_limits):
+    random = np.random.default_rng(4)
+    values = random.permutation([*(1 + np.arange(800) * 2e-12), *random.normal(size=100)])
+    points = [(number, [value]) for number, value in enumerate(values.tolist())]
+    rows = small_frame(spark, list(enumerate(values.tolist())), "id long, open double")
+    index = build_index(rows, Search("id", carry=(), reach=0.1))
+    assert index.candidates.groupBy(*index.cell_keys).count().agg(F.max("count")).first()[0] < 200
+    expected = [(number, brute_force(point, points, 7)) for number, point in points]
+    assert_rows(index.find(rows, "id").select("id", "neighbors.neighbor_id"), expected)
+
+
 def test_enormous_values_do_not_disturb_the_other_neighbours():
     random = np.random.default_rng(0)
     points = np.vstack([random.random((700, 3)), np.full((1, 3), 1e300)])
