@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from pricecast.llm.locators import locator, marked_rows, store_waves
 from pricecast.llm.texts import whole_text
 from pricecast.operators.skew import broadcast_if_small, salted_join
 from pricecast.session import STATE_ON_DISK, default_settings
-from pricecast.sources.workspace import checkpoint, new_folder, store
+from pricecast.sources.workspace import checkpoint, new_folder
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
@@ -72,7 +73,7 @@ class CopyIndex:
         groups = broadcast_if_small(log.groupBy("digest").agg(newest).select("digest", "entry.*"))
         rows = arrivals.join(groups, "digest", "left")
 
-        hits = store(self._with_content(arrivals.join(groups, "digest")))
+        hits = self._read_again(arrivals.join(groups, "digest"))
         if hits.count() != (groups.agg(F.sum("group_size")).first()[0] or 0):
             raise RuntimeError(f"{self.path} has lost ingested rows, or an ingest is unfinished")
         collided = checkpoint(_collided_digests(hits))
@@ -93,16 +94,10 @@ class CopyIndex:
 
     def kept_documents(self) -> DataFrame:
         """The ingested rows that stay, with all their columns."""
-        verdicts, documents = self.verdicts(), self._documents
-        dropped = broadcast_if_small(verdicts.where("not kept").select("locator"))
-        ingested = broadcast_if_small(verdicts.select("locator.file").distinct())
-        return (
-            documents.select(_locator(documents), F.struct("*").alias("row"))
-            .withColumn("file", F.col("locator.file"))
-            .join(ingested, "file", "semi")
-            .join(dropped, "locator", "anti")
-            .select("row.*")
-        )
+        kept, documents = self.verdicts().select("locator", "kept"), self._documents
+        located = documents.select(locator(documents), F.struct("*").alias("row"))
+        waves = [wave.select("row.*") for wave in marked_rows(located, kept)]
+        return waves[0] if len(waves) == 1 else store_waves(waves)
 
     @cached_property
     def _schema(self) -> StructType:
@@ -113,20 +108,25 @@ class CopyIndex:
         return self.spark.read.schema(self._schema).parquet(self.path)
 
     def _arrivals(self, documents: DataFrame) -> DataFrame:
-        """Each row's ``digest``, and as ``row`` what the state keeps; the least row stays."""
+        return _located(documents).select(self._entry())
+
+    def _entry(self) -> list[Column]:
+        """A row's ``digest``, and as ``row`` what the state keeps; the least row stays."""
         row = F.struct(
             (-F.length(whole_text())).alias("shortness"),
             F.col("doc_id").isNull().alias("anonymous"),
             "doc_id",
-            _locator(documents),
+            "locator",
         )
-        return documents.select(self.digest(_content()).alias("digest"), row.alias("row"))
+        return [self.digest(_content()).alias("digest"), row.alias("row")]
 
-    def _with_content(self, hits: DataFrame) -> DataFrame:
-        documents = self._documents
-        wanted = broadcast_if_small(hits.withColumn("locator", F.col("row.locator")))
-        found = documents.select(_locator(documents), "text").join(wanted, "locator")
-        return found.select(*hits.columns, _content().alias("content"))
+    def _read_again(self, hits: DataFrame) -> DataFrame:
+        """The hits as ``digest, row, is_keeper, content``. No other text leaves its scan."""
+        is_keeper = F.col("row.locator") == F.col("keeper.locator")
+        marks = hits.select("row.locator", is_keeper.alias("is_keeper"), F.lit(True).alias("hit"))
+        columns = [*self._entry(), "is_keeper", _content().alias("content")]
+        waves = marked_rows(_located(self._documents), marks)
+        return store_waves([wave.select(columns) for wave in waves])
 
     def _stream(self, like: DataFrame, path: str) -> DataFrame:
         # By default a stream overlooks a new file that was written a week before the newest.
@@ -162,10 +162,8 @@ def _content() -> Column:
     return text.cast("binary")
 
 
-def _locator(documents: DataFrame) -> Column:
-    origin = documents.metadataColumn("_metadata")
-    file, index = origin["file_path"].alias("file"), origin["row_index"].alias("index")
-    return F.struct(file, index).alias("locator")
+def _located(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "text", locator(documents))
 
 
 def _groups(arrivals: DataFrame, key: str) -> DataFrame:
@@ -174,8 +172,6 @@ def _groups(arrivals: DataFrame, key: str) -> DataFrame:
 
 def _collided_digests(hits: DataFrame) -> DataFrame:
     """The digests under which some row's bytes differ from those at the retained locator."""
-    is_keeper = F.col("row.locator") == F.col("keeper.locator")
-    retained = hits.where(is_keeper).select("row.locator", F.col("content").alias("retained"))
-    copies = hits.where(~is_keeper).select("keeper.locator", "digest", "content", "row")
-    compared = salted_join(copies, retained, ["locator"], "row")
+    retained = hits.where("is_keeper").select("digest", F.col("content").alias("retained"))
+    compared = salted_join(hits.where("not is_keeper"), retained, ["digest"], "row")
     return compared.where("content != retained").select("digest").distinct()

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pricecast.llm import locators
 from pricecast.llm.exact_dedup import CopyIndex, drop_exact_copies
 from tests.llm.corpus import documents
 from tests.support import assert_rows
@@ -61,7 +62,8 @@ def test_a_locator_that_leads_nowhere_is_an_error(spark, arrive, tmp_path):
         index.verdicts()
 
 
-def test_a_hot_group_keeps_one_row(spark, arrive, no_broadcasts):
+def test_a_hot_group_keeps_one_row(spark, arrive, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(locators, "BITMAPS_PER_WAVE", 2)
     index = arrive(documents(spark, [f"own {n}" if n % 3 else "shared" for n in range(300)]))
     own = [n for n in range(300) if n % 3]
     assert_rows(index.kept_documents().select("doc_id"), zip([0, *own]))
