@@ -19,6 +19,8 @@ from pricecast.session import STATE_ON_DISK, default_settings
 from pricecast.sources.workspace import checkpoint, new_folder
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
+# Copies carry whole texts, so a group is split much sooner than one of ordinary rows.
+COPIES_PER_SALT = 128
 
 
 def sha256(content: Column) -> Column:
@@ -173,5 +175,6 @@ def _groups(arrivals: DataFrame, key: str) -> DataFrame:
 def _collided_digests(hits: DataFrame) -> DataFrame:
     """The digests under which some row's bytes differ from those at the retained locator."""
     retained = hits.where("is_keeper").select("digest", F.col("content").alias("retained"))
-    compared = salted_join(hits.where("not is_keeper"), retained, ["digest"], "row")
+    copies = hits.where("not is_keeper")
+    compared = salted_join(copies, retained, ["digest"], "row", rows_per_salt=COPIES_PER_SALT)
     return compared.where("content != retained").select("digest").distinct()
