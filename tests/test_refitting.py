@@ -1,5 +1,6 @@
 """Stored models and the jobs that train them further, against the plain one-window forecaster."""
 
+import tracemalloc
 from itertools import batched
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.operators.lstm import cell, pooled, sequential
+from pricecast.operators.lstm.optimizers import Fit, Training, gradient_sums, loss_sums, traced
 from pricecast.operators.lstm.weights import (
     check_models,
     load_model,
@@ -38,6 +40,36 @@ def test_a_one_unit_model_by_hand():
     assert slopes[-2:] == pytest.approx([-0.181655071, -0.761428630])
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_a_batch_leaves_nothing_behind_in_its_buffers(dtype):
+    random, buffers = np.random.default_rng(0), cell.Buffers()
+    for units, count in [(15, 600), (4, 37), (15, 1), (8, 500)]:
+        model, x = Fit(Training(units)).parameters.astype(dtype), random.random((count, 10))
+        gradient_sums(model, traced(model, np.full((512, 10), NAN), np.zeros(512), buffers))
+        reused = gradient_sums(model, traced(model, x, x[:, 0], buffers))
+        assert reused.tolist() == gradient_sums(model, traced(model, x, x[:, 0])).tolist()
+
+
+def test_a_further_pass_allocates_no_states():
+    model, x, buffers = Fit(Training()).single_precision, np.ones((500, 10)), cell.Buffers()
+    gradient_sums(model, traced(model, x, x[:, 0], buffers))
+    tracemalloc.start()
+    gradient_sums(model, traced(model, x, x[:, 0], buffers))
+    _, allocated = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert allocated < cell.forward(model, x).gates.nbytes / 4
+
+
+def test_a_small_pool_is_not_spread_over_every_shuffle_partition(spark, monkeypatch, setting):
+    setting("spark.sql.shuffle.partitions", "200")
+    monkeypatch.setattr(pooled, "BLOCK_WINDOWS", 2)
+    windows = spark.range(400).selectExpr("id", "'train' as split", "array(1d, 2d) as x", "3d as y")
+    with pooled.WindowPools(windows, "split", ["id"]) as pools:
+        model = np.zeros(cell.parameter_count(1))
+        assert pools.totals([pooled.Request("train", loss_sums, model)])[0].tolist() == [400, 1800]
+        assert pools._blocks.rdd.getNumPartitions() == 8
+
+
 def test_complete_models_survive_packing(spark, odd_data, tiny_limits):
     packed = pack_models(read_table(spark, odd_data, "series_weights"), ["series_id"])
     expected = [row for key, model in OWN_MODELS.items() for row in plain.to_rows(model, key)]
