@@ -50,6 +50,31 @@ def nearest(
     return kept[point[best]], distance[best]
 
 
+def nearest_earlier(
+    points: np.ndarray, days: np.ndarray, k: int, rounded: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Search each point's k nearest among those of earlier days; earlier points win ties.
+
+    Gives how many each point has, and their positions and distances, point by point.
+    """
+    by_day, found = np.argsort(days), []
+    for tile in np.split(by_day, range(TILE_QUERIES, len(days), TILE_QUERIES)):
+        past = np.flatnonzero(days <= days[tile[-1]])
+        with np.errstate(over="ignore", invalid="ignore"):
+            lengths = _lengths(points[tile, None] - points[past], rounded)
+        is_earlier = days[past] < days[tile, None]
+        lengths[~is_earlier] = np.inf
+        last = min(k, len(past)) - 1
+        kth = np.partition(lengths, last)[:, last, None]
+        ties = is_earlier & (lengths == kth)
+        query, point = np.nonzero((lengths < kth) | ties & (ties.cumsum(1, np.int32) <= k))
+        found.append((tile[query], past[point], lengths[query, point]))
+    query, point, distance = map(np.concatenate, zip(*found))
+    order, counts = np.lexsort((distance, query)), np.bincount(query, minlength=len(days))
+    best = order[np.arange(len(order)) - (counts.cumsum() - counts).repeat(counts) < k]
+    return np.minimum(counts, k), point[best], distance[best]
+
+
 def _lengths(gaps: np.ndarray, rounded: bool) -> np.ndarray:
     """``feature_distance`` along the last axis."""
     exact = np.abs(gaps[..., 0]) if gaps.shape[-1] == 1 else np.sqrt(np.square(gaps).sum(axis=-1))

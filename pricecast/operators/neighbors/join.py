@@ -12,11 +12,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.functions.prices import feature_distance
+from pricecast.functions.prices import feature_distance, is_present
 from pricecast.operators.neighbors.cells import CellIndex, Search
 from pricecast.operators.neighbors.line import LineIndex, has_crowded_ties
+from pricecast.operators.neighbors.periods import long_histories, search_periods
 from pricecast.operators.neighbors.space import SpaceIndex
-from pricecast.operators.ordering import first_per_group, with_position
+from pricecast.operators.ordering import first_per_group
 from pricecast.operators.skew import broadcast_if_small, salted_join
 from pricecast.operators.splits import is_daily
 from pricecast.sources.workspace import checkpoint
@@ -65,25 +66,22 @@ def knn_join_other_folds(rows: DataFrame, search: Search, folds: int) -> DataFra
 def knn_join_earlier(rows: DataFrame, search: Search) -> DataFrame:
     """Give each row its nearest rows among those with a strictly earlier ``date``.
 
-    Each group's dates are numbered. The numbers of an earlier and a later row agree down to some
-    bit, where the earlier has 0 and the later 1. So each bit gives one ordinary join, and together
-    these meet every earlier row exactly once, at the cost of a logarithm of the group's own days.
+    A short history is searched in one task, after one shuffle. A long one is cut into periods that
+    are searched like that, and each row keeps the nearest from its own and from earlier periods.
     """
-    rows, day = checkpoint(rows), [*search.keys, "date"]
-    numbers = with_position(rows.select(*day).distinct(), search.keys, ["date"], bounded=True)
-    numbered = rows.join(broadcast_if_small(numbers.toDF(*day, "_day", "_days")), day)
-    bits = F.length(F.bin(F.col("_days") - 1))
-    prefix = F.expr("shiftright(_day, _bit)")
-    by_bit = numbered.withColumn("_bit", F.explode(F.sequence(F.lit(0), bits - 1)))
-    by_bit = by_bit.withColumns({"_span": F.shiftright(prefix, 1), "_later": prefix % 2 == 1})
-    by_bit = by_bit.drop("_day", "_days")
-    found = knn_join(
-        by_bit.where("_later"),
-        by_bit.where("not _later"),
-        replace(search, keys=[*search.keys, "_bit", "_span"]),
-    )
+    day = [*search.keys, "date"]
+    rows = checkpoint(rows.where(is_present(*day)))
+    periods = broadcast_if_small(long_histories(rows, search.keys))
+    short = search_periods(rows.join(periods, day, "anti").withColumn("_period", F.lit(0)), search)
+    short = short.select(*rows.columns, "neighbors")
+    if periods.isEmpty():
+        return short
+
+    long = checkpoint(rows.join(periods, day))
+    within = search_periods(long.where("not _alone").select(*rows.columns, "_period"), search)
+    found = within.unionByName(_in_earlier_periods(long, search).select(*within.columns))
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, search.k)
-    return found.groupBy(*rows.columns).agg(nearest.alias("neighbors"))
+    return short.unionByName(found.groupBy(*rows.columns).agg(nearest.alias("neighbors")))
 
 
 def neighbor_rows(found: DataFrame, *columns: str) -> DataFrame:
@@ -121,3 +119,19 @@ def top_k_per_query(
     """
     require_counts(k=k)
     return first_per_group(pairs, [*keys, query_id], ["distance", neighbor_id], k)
+
+
+def _in_earlier_periods(rows: DataFrame, search: Search) -> DataFrame:
+    """Each row's ``neighbors`` in the periods before its own, in one row per run of periods.
+
+    The numbers of an earlier and a later period agree down to some bit, where the earlier has 0
+    and the later 1. So each bit gives one ordinary join, and together these meet every earlier
+    period exactly once, at the cost of a logarithm of the group's own periods.
+    """
+    bits = F.length(F.bin("_last_period"))
+    prefix = F.expr("shiftright(_period, _bit)")
+    by_bit = rows.withColumn("_bit", F.explode(F.sequence(F.lit(0), bits - 1)))
+    by_bit = by_bit.withColumns({"_span": F.shiftright(prefix, 1), "_later": prefix % 2 == 1})
+    by_bit = by_bit.drop("_alone", "_period", "_last_period")
+    search = replace(search, keys=[*search.keys, "_bit", "_span"])
+    return knn_join(by_bit.where("_later"), by_bit.where("not _later"), search)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pricecast.operators import ordering, skew
-from pricecast.operators.neighbors import cells, join
+from pricecast.operators.neighbors import cells, join, periods
 from pricecast.session import build_session
 from pricecast.sources import price_csv
 from tests import odd_tables
@@ -90,6 +90,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(cells, "MAX_FANOUT", 4)
     monkeypatch.setattr(join, "PAIRED_QUERIES_PER_SALT", 2)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 60)
+    monkeypatch.setattr(periods, "PERIOD_ROWS", 30)
     monkeypatch.setattr(price_csv, "LARGE_FILE_BYTES", 50)
     monkeypatch.setattr(price_csv, "PIECE_LINES", 2)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)

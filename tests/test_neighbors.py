@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pricecast.operators.neighbors import cells, geometry
+from pricecast.operators.neighbors import cells, geometry, periods
 from pricecast.operators.neighbors.cells import Search
 from pricecast.operators.neighbors.join import (
     build_index,
@@ -199,6 +199,31 @@ def test_only_strictly_earlier_days_are_neighbours(spark, tiny_limits):
     assert_rows(found.select("id", "neighbors.neighbor_id"), expected)
 
 
+@pytest.mark.parametrize("period_rows", [40, 2_048])
+def test_periods_do_not_change_the_earlier_neighbours(spark, monkeypatch, period_rows):
+    monkeypatch.setattr(periods, "PERIOD_ROWS", period_rows)
+    random = np.random.default_rng(3)
+    keys = random.choice(["long", "short"], 400, p=[0.93, 0.07]).tolist()
+    days = np.where(random.random(400) < 0.3, 20, random.integers(0, 50, 400))
+    opens = awkward_points(random, 400, 1)[:, 0].tolist()
+    rows = [*zip(keys, range(400), map(day, days), opens), ("single", 400, day(0), 0.5)]
+    expected = []
+    for key, number, date, price in rows:
+        if earlier := [(n, [p]) for other, n, d, p in rows if other == key and d < date]:
+            expected.append((number, brute_force([price], earlier, 7)))
+    unplaced = [(None, 401, day(0), 0.5), (None, 402, day(1), 0.5), ("short", 403, None, 0.5)]
+    bars = small_frame(spark, rows + unplaced, "key string, id long, date date, open double")
+    found = knn_join_earlier(bars, Search("id", ["key"], carry=()))
+    assert_rows(found.select("id", "neighbors.neighbor_id"), expected)
+
+
+def test_short_histories_are_searched_after_one_shuffle(spark, plans):
+    rows = [(n % 3, n, day(n), float(n)) for n in range(300)]
+    bars = small_frame(spark, rows, "key long, id long, date date, open double")
+    assert len(rows_of(knn_join_earlier(bars, Search("id", ["key"], carry=())))) == 297
+    assert plans[-1].count("Exchange hashpartitioning") == 1 and "Generate" not in plans[-1]
+
+
 def test_the_top_pairs_are_the_neighbours(spark):
     random = np.random.default_rng(2)
     (_, days), (_, queries) = (point_rows(spark, random, count, 2) for count in (80, 20))
