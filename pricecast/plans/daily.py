@@ -72,19 +72,24 @@ def price_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     Averaging skips bad fields silently, so this is where a broken source shows.
     """
 
-    def state(name: str) -> Column:
-        valid = is_valid(name)
-        return F.when(valid, "valid").when(is_missing(name), "missing").otherwise("malformed")
+    def fault(name: str) -> Column:
+        """Null for a valid field, empty for a missing one, and else the malformed text."""
+        text = F.when(is_missing(name), "").otherwise(F.col(name))
+        return F.when(~is_valid(name), text).alias(name)
 
     def tally(name: str) -> Column:
-        found = F.col(f"{name}_state")
-        counts = [F.count_if(found == s).alias(f"n_{s}") for s in ("valid", "missing", "malformed")]
-        example = F.min(F.when(found == "malformed", F.col(name))).alias("example")
+        text = F.col(name)
+        states = {"n_valid": text.isNull(), "n_missing": text == "", "n_malformed": text != ""}
+        counts = [F.sum(F.when(s, F.col("count")).otherwise(0)).alias(n) for n, s in states.items()]
+        example = F.min(F.when(text != "", text)).alias("example")
         return F.struct(F.lit(name).alias("field"), *counts, example)
 
+    # Spark sorts all rows that it takes the minimum of a text over. Plain counts need no sort, so
+    # rows with the same faults are counted first.
     return (
         read_table(spark, data_dir, "price_rows")
-        .withColumns({f"{name}_state": state(name) for name in FIELDS})
+        .groupBy("symbol", *map(fault, FIELDS))
+        .count()
         .groupBy("symbol")
         .agg(F.array(*map(tally, FIELDS)).alias("fields"))
         .select("symbol", F.inline("fields"))

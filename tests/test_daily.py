@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.parsing import is_malformed, parse_price, parse_trade_date
 from pricecast.operators.daily import cast_prices, daily_features, project_ohlc, with_direction
-from pricecast.plans.daily import daily_market_features, daily_symbol_features
+from pricecast.plans.daily import daily_market_features, daily_symbol_features, price_field_quality
 from pricecast.sources.frames import small_frame
 from pricecast.sources.price_csv import scan_price_csv
 from pricecast.sources.tables import Outputs
@@ -109,3 +109,13 @@ def test_the_daily_table_is_in_date_order_and_a_rerun_replaces_it(spark, odd_dat
 def test_series_keys_are_a_parameter(spark, odd_data):
     keyless = daily_symbol_features(spark, odd_data, keys=[]).drop("label")
     assert_rows(keyless, rows_of(daily_market_features(spark, odd_data)))
+
+
+def test_field_quality_is_counted_without_sorting_the_export(spark, tmp_path, plans):
+    closes = ["1", "2", "2", None, " ", "NaN", "x", "x", " y"]
+    rows = [("2020-1-1", "1", "1", "1", close, None) for close in closes]
+    report = price_field_quality(spark, write_tables(tmp_path, price_rows=rows))
+    sound = [(None, field, 9, 0, 0, None) for field in ("date", "open", "high", "low")]
+    assert_rows(report, [*sound, (None, "close", 3, 3, 3, " y")])
+    scanning = plans[-1].rpartition("Exchange")[2]
+    assert "HashAggregate" in scanning and "Sort" not in scanning
