@@ -17,8 +17,9 @@ from pricecast.operators.daily import (
     with_spreads,
 )
 from pricecast.operators.skew import broadcast_if_small
+from pricecast.session import default_settings
 from pricecast.sources.catalog import read_table
-from pricecast.sources.files import FILE_VERSION, list_files
+from pricecast.sources.files import FILE_VERSION, MANY_FILES_PER_TASK, list_files
 from pricecast.sources.price_csv import data_lines, scan_deliveries, with_headers
 from pricecast.sources.tables import Outputs
 from pricecast.sources.workspace import checkpoint
@@ -55,7 +56,11 @@ def ingest_price_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     place is loaded. Each load first claims its files in ``files``, so a stopped load is finished
     with the same files next time.
     """
-    outputs = Outputs(spark, out_dir)
+    with default_settings(spark, MANY_FILES_PER_TASK):
+        return _load_new_files(spark, folder, Outputs(spark, out_dir))
+
+
+def _load_new_files(spark: SparkSession, folder: str, outputs: Outputs) -> DataFrame:
     claimed, bars = outputs.table("files"), outputs.table("bars")
     refused = outputs.table("refused")
 

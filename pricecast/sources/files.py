@@ -9,6 +9,8 @@ from pricecast.sources.frames import small_frame
 
 # A file is taken to be unchanged for as long as these are.
 FILE_VERSION = ("path", "length", "modified")
+# Spark counts 4 MB for opening a file, which leaves a task only 32 files however small they are.
+MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "32k"}
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int | None]:

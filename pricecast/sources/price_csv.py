@@ -76,20 +76,32 @@ def scan_deliveries(
 ) -> Deliveries:
     """Read the listed files of a folder, each by its own header, and keep what ``parse`` returns.
 
-    Files are scanned as lines, so a large one is split over many tasks. A first scan finds each
-    header, the first line that is not blank. The second joins it to the others and parses them
-    once; no copy of the text is made.
+    A first scan finds each header, the first line that is not blank. The second joins it to the
+    others and parses them once; no copy of the text is made. Spark's line reader splits a large
+    file over many tasks and unpacks a compressed one. But setting it up costs more than reading a
+    small CSV file, so those are read whole.
     """
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    text = spark.read.text(folder, recursiveFileLookup=True)
     few = [path for (path,) in paths.take(MAX_PRUNED_PATHS + 1)]
-    if len(few) <= MAX_PRUNED_PATHS:
-        text = text.where(F.col("_metadata.file_path").isin(few))
+    path = F.col("_metadata.file_path")
+    wanted = path.isin(few) if len(few) <= MAX_PRUNED_PATHS else F.lit(True)
+    is_small = (F.col("_metadata.file_size") <= LARGE_FILE_BYTES) & F.lower(path).endswith(".csv")
+
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    text = spark.read.text(folder, recursiveFileLookup=True).where(wanted & ~is_small)
     filled = text.where(csv_text.is_filled(F.col("value")))
-    lines = filled.select("_metadata.file_path", place, "value").toDF("path", "place", "line")
+    lines = filled.select(path, place, "value").toDF("path", "place", "line")
     first_lines = lines.groupBy("path").agg(
         F.min("place").alias("header_place"), F.min_by("line", "place").alias("header")
     )
+
+    small = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(wanted & is_small)
+    # As in the line reader, a carriage return ends a line by itself too.
+    content = F.replace(F.col("content").cast("string"), F.lit("\r"), F.lit("\n"))
+    small = small.select(path.alias("path"), F.posexplode(csv_text.text_lines(content)))
+    small = small.selectExpr("path", "struct(0L as file_block_start, bigint(pos) as row)", "col")
+    small = small.toDF(*lines.columns)
+    lines, first_lines = lines.union(small), first_lines.union(small.where("place.row = 0"))
+
     # Both scans must number their lines alike, even if executors come or go between them.
     same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, same_splits):

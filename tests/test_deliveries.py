@@ -1,5 +1,7 @@
 """Loading files and merging updates: in any grouping, after any stop, and more than once."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from pricecast.plans.deliveries import (
     daily_features_incremental,
     ingest_price_csv,
 )
+from pricecast.sources import price_csv
 from pricecast.sources.catalog import read_table
 from pricecast.sources.tables import Outputs
 from tests import odd_tables
@@ -63,6 +66,22 @@ def test_a_large_file_is_read_in_pieces_by_its_first_line(spark, tmp_path, setti
     assert_rows(bars.select("date", "close"), [(day(n), float(n)) for n in range(1000)])
 
 
+def test_small_files_share_their_tasks_and_output_files(spark, tmp_path):
+    files = [(n, "", None, f"date,open,high,low,close\n2020-1-1,1,1,1,{n}") for n in range(640)]
+    bars = ingest_price_csv(spark, deliver(tmp_path / "in", files))
+    assert_rows(with_file_id(bars).select("file_id", "close"), [(n, float(n)) for n in range(640)])
+    assert len(bars.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("large_bytes", [10, 1_000])
+def test_files_read_whole_and_by_line_give_the_same_bars(spark, tmp_path, monkeypatch, large_bytes):
+    monkeypatch.setattr(price_csv, "LARGE_FILE_BYTES", large_bytes)
+    content = "\ufeff \r\nclose,date,open,high,low\r1\r\n\n2\n3".encode()
+    (tmp_path / "a.csv").write_bytes(content)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content))
+    assert_rows(ingest_price_csv(spark, str(tmp_path)).select("close"), zip([1.0, 2.0, 3.0] * 2))
+
+
 def test_no_file_is_passed_over_in_silence(spark, tmp_path, out_dir):
     def write(name, close, header="date,open,high,low,close"):
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
