@@ -6,6 +6,7 @@ first. Keeping them in one row lets a vote or an average follow without another
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -18,13 +19,14 @@ from pricecast.operators.neighbors.line import LineIndex, has_crowded_ties
 from pricecast.operators.neighbors.periods import long_histories, search_periods
 from pricecast.operators.neighbors.space import SpaceIndex
 from pricecast.operators.ordering import first_per_group
-from pricecast.operators.skew import broadcast_if_small, salted_join
+from pricecast.operators.skew import SALT, broadcast_if_small, salt_hot_keys, task_count
 from pricecast.operators.splits import is_daily
 from pricecast.sources.workspace import checkpoint
 from pricecast.validation import require_counts
 
 # A query that is paired with every day of a series is far more work than an ordinary row.
 PAIRED_QUERIES_PER_SALT = 1_000
+PAIRED_QUERIES_PER_TASK = 2_000
 
 
 def build_index(train: DataFrame, search: Search) -> CellIndex:
@@ -100,14 +102,23 @@ def pair_distances(
     """Pair each query with every day of its series and add their ``distance``.
 
     This is for callers who want the pairs themselves. The calendar bounds a query's pairs, so the
-    output grows with the queries and not with their square.
+    output grows with the queries and not with their square. Tasks are sized by their queries,
+    because Spark's sizing by the bytes read cannot see how many pairs those give.
     """
     require_counts(keys=len(keys))
     asked = {name: f"_query_{name}" for name in features}
     queries = queries.select(*keys, query_id, *features).withColumnsRenamed(asked)
     distance = feature_distance([F.col(c) for c in asked.values()], [F.col(c) for c in asked])
-    pairs = salted_join(queries, days, keys, query_id, rows_per_salt=PAIRED_QUERIES_PER_SALT)
-    return pairs.withColumn("distance", distance).drop(*asked.values())
+    tasks = math.ceil(queries.count() / PAIRED_QUERIES_PER_TASK)
+    tasks = max(tasks, task_count(queries.sparkSession))
+    # The same salt, but never a literal: Spark would drop that from the join and shuffle again.
+    salt = F.col(SALT) + F.xxhash64(*keys) % 1
+    queries, days = (
+        side.withColumn(SALT, salt).repartition(tasks, *keys, SALT)
+        for side in salt_hot_keys(queries, days, keys, query_id, PAIRED_QUERIES_PER_SALT)
+    )
+    pairs = queries.join(days, [*keys, SALT])
+    return pairs.withColumn("distance", distance).drop(SALT, *asked.values())
 
 
 def top_k_per_query(

@@ -236,6 +236,16 @@ def test_the_top_pairs_are_the_neighbours(spark):
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_the_pairs_of_a_task_do_not_grow_with_the_queries(spark, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    queries = spark.range(40_000).selectExpr("id % 400 as key", "id as query", "1d as open")
+    days = spark.range(1_200).selectExpr("id % 400 as key", "id", "2d as open")
+    pairs = pair_distances(queries, days, ["key"], "query")
+    sizes = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 120_000 and max(sizes) <= 12_000
+
+
 @pytest.mark.parametrize("job", [market_direction_accuracy, symbol_direction_accuracy])
 def test_fewer_than_one_neighbour_is_refused(spark, odd_data, job):
     with pytest.raises(ValueError, match="k must be"):
