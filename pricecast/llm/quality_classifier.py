@@ -57,11 +57,10 @@ def fit_quality_model(
     """
     require_counts(max_labelled=max_labelled, dimensions=dimensions)
     examples = checkpoint(_examples(docs, labels, max_labelled, seed).repartition(FITTING_TASKS))
-    sums = examples.select(text_bytes()).mapInArrow(_term_sums, "sums binary").collect()
-    total = sum((np.frombuffer(row.sums) for row in sums), np.zeros(TERMS**2 + TERMS + 1))
-    products, in_texts, texts = np.split(total, [TERMS**2, -1])
-    rarity = 1 + np.log((1 + texts) / (1 + in_texts))
-    strengths, axes = np.linalg.eigh(products.reshape(TERMS, TERMS) * np.outer(rarity, rarity))
+    products, in_texts = _term_totals(examples)
+    rarity = 1 + np.log((1 + examples.count()) / (1 + in_texts))
+    products *= np.outer(rarity, rarity)
+    strengths, axes = np.linalg.eigh(products, UPLO="L")
     projection = rarity[:, None] * axes[:, strengths > 1e-9][:, -dimensions:]
 
     embedded = per_batch(
@@ -137,15 +136,43 @@ def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start : start + BLOCK_ROWS] for start in range(0, len(texts), BLOCK_ROWS))
 
 
+def _term_totals(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The lower triangle of the summed products of terms, and the number of texts with each term.
+
+    Spark adds up the tasks' sums term by term, so that only the total is collected. It adds them in
+    the order of the tasks, which keeps the last digits repeatable.
+    """
+
+    def add(total: Column, part: Column) -> Column:
+        return F.zip_with(total, part["sums"], lambda so_far, more: F.zeroifnull(so_far) + more)
+
+    parts = F.sort_array(F.collect_list(F.struct("task", "sums")))
+    totals = (
+        examples.select(text_bytes())
+        .mapInArrow(_term_sums, "term long, sums array<double>")
+        .withColumn("task", F.spark_partition_id())
+        .groupBy("term")
+        .agg(F.aggregate(parts, F.array().cast("array<double>"), add).alias("sums"))
+        .toArrow()
+    )
+    products, in_texts = np.zeros((TERMS, TERMS)), np.zeros(TERMS)
+    for term, total in zip(totals["term"].to_pylist(), totals["sums"]):
+        sums = total.values.to_numpy()
+        products[term, : term + 1], in_texts[term] = sums[:-1], sums[-1]
+    return products, in_texts
+
+
 def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's products of terms, its number of texts with each term, and its number of texts."""
-    products, in_texts, texts = np.zeros((TERMS, TERMS)), np.zeros(TERMS), 0
+    """Per term that a task meets: its products with the terms up to it, and its number of texts."""
+    products, in_texts = np.zeros((TERMS, TERMS)), np.zeros(TERMS)
     for batch in batches:
         for terms in map(_term_matrix, _blocks(batch[0])):
             products += terms.T @ terms
             in_texts += (terms > 0).sum(axis=0)
-            texts += len(terms)
-    yield pa.record_batch({"sums": [np.hstack([products.ravel(), in_texts, texts]).tobytes()]})
+    met = np.flatnonzero(in_texts)
+    if len(met):
+        sums = [np.append(products[term, : term + 1], in_texts[term]) for term in met]
+        yield pa.record_batch({"term": met, "sums": sums})
 
 
 def _score(spark: SparkSession, model: QualityModel, neighbors: int) -> Column:

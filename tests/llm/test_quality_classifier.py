@@ -2,7 +2,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricecast.llm.quality_classifier import classify_quality, embed, fit_quality_model
+from pricecast.llm.quality_classifier import (
+    TERMS,
+    classify_quality,
+    embed,
+    fit_quality_model,
+    term_frequencies,
+)
 from pricecast.sources.frames import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
@@ -45,6 +51,29 @@ def test_the_score_is_the_weighted_vote_of_the_nearest(spark, model):
     assert_rows(scored.select("doc_id", "score"), expected)
 
 
+def test_fitting_collects_less_than_one_matrix_of_term_products(spark, monkeypatch):
+    frame, collected = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def measuring(action):
+        def measure(self):
+            collected.append(to_arrow(self).nbytes)
+            return action(self)
+
+        return measure
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, measuring(getattr(frame, name)))
+    known = labels(spark, enumerate(QUALITY))
+    projection = fit_quality_model(documents(spark, TEXTS), known, dimensions=5).projection
+    assert 0 < sum(collected) < 8 * TERMS**2
+
+    terms = np.array([term_frequencies(text.encode()) for text in set(TEXTS)])
+    rarity = 1 + np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0)))
+    expected = np.linalg.svd(terms * rarity, full_matrices=False).Vh[:5] * rarity
+    assert np.allclose(projection @ projection.T, expected.T @ expected, rtol=0, atol=1e-9)
+
+
 def test_odd_rows_and_labels(spark, odd_docs):
     known = [(1, 0), (4, None), (None, 1), (5, 1), (7, 1), (7, 0), (8, 1), (404, 0)]
     model = fit_quality_model(odd_docs, labels(spark, known))
