@@ -4,6 +4,7 @@ import tracemalloc
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,18 @@ def test_a_batch_leaves_nothing_behind_in_its_buffers(dtype):
         assert reused.tolist() == gradient_sums(model, traced(model, x, x[:, 0])).tolist()
 
 
+@pytest.mark.filterwarnings("error")
+def test_many_doubles_need_no_tanh_and_saturate_quietly(monkeypatch):
+    model = plain.random_model(15, 0)
+    gates = [np.hstack([model[f"w_{gate}"], model[f"b_{gate}"]]) for gate in "figo"]
+    parameters = np.concatenate([*gates, model["w_y"], model["b_y"]], axis=None)
+    x = np.random.default_rng(0).random((60, 10)) * np.c_[[0, 1e-9, 1, -5, 1e6, -1e30] * 10]
+    with np.errstate(over="ignore"):
+        expected = [plain.forecast(model, window) for window in x]
+    monkeypatch.delattr(np, "tanh")
+    assert cell.predict(parameters, x) == pytest.approx(expected, abs=1e-13)
+
+
 def test_a_further_pass_allocates_no_states():
     model, x, buffers = Fit(Training()).single_precision, np.ones((500, 10)), cell.Buffers()
     gradient_sums(model, traced(model, x, x[:, 0], buffers))
@@ -251,6 +264,29 @@ def test_the_legacy_rule_is_followed_step_by_step(spark, odd_data):
     assert_rows(refitting.lstm_original_rule_epoch(spark, odd_data), expected)
 
 
+@pytest.mark.parametrize("rule", sequential.RULES)
+@pytest.mark.parametrize("batch_size", [1, 9])
+def test_series_side_by_side_learn_in_place_as_each_does_alone(monkeypatch, rule, batch_size):
+    random, updates = np.random.default_rng(0), sequential.Updates(0.1, rule, batch_size)
+    series = [
+        pa.record_batch({"x": list(x), "y": x[:, -1], "learn": np.arange(len(x)) < len(x) - 2})
+        for x in (random.random((count, 10)) for count in (7, 30, 2, 19))
+    ]
+    alone = random.uniform(-0.5, 0.5, (len(series), cell.parameter_count(3)))
+    together, passes, forward = alone.copy(), [], cell.forward
+    expected = [sequential._advance(m[None], [rows], updates)[0] for m, rows in zip(alone, series)]
+
+    def recorded(parameters, *arguments, **options):
+        passes.append((parameters, forward(parameters, *arguments, **options)))
+        return passes[-1][1]
+
+    monkeypatch.setattr(cell, "forward", recorded)
+    forecasts = sequential._advance(together, series, updates)
+    assert np.concatenate(forecasts) == pytest.approx(np.concatenate(expected), abs=1e-13)
+    assert together == pytest.approx(alone, abs=1e-13)
+    assert len({(m.ctypes.data, t.gates.ctypes.data) for m, t in passes if m.ndim == 2}) == 1
+
+
 def test_without_windows_nothing_moves(spark, no_data):
     unchanged = plain.to_rows(SHARED_MODEL)
     assert_rows(refitting.lstm_gradients(spark, no_data), [(*r[:3], 0.0, 0) for r in unchanged])
