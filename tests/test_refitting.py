@@ -63,6 +63,14 @@ def test_many_doubles_need_no_tanh_and_saturate_quietly(monkeypatch):
     assert cell.predict(parameters, x) == pytest.approx(expected, abs=1e-13)
 
 
+def test_no_error_is_handed_back_past_the_first_step(monkeypatch):
+    model, products, matmul = Fit(Training()).single_precision, [], np.matmul
+    trace = cell.forward(model, np.ones((40, 10)))
+    monkeypatch.setattr(np, "matmul", lambda *operands: products.append(matmul(*operands).shape))
+    cell.exact_gradient(model, trace, np.ones(40, np.float32))
+    assert products.count((15, 40)) == len(trace.gates) - 1
+
+
 def test_a_further_pass_allocates_no_states():
     model, x, buffers = Fit(Training()).single_precision, np.ones((500, 10)), cell.Buffers()
     gradient_sums(model, traced(model, x, x[:, 0], buffers))
