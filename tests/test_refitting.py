@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.operators.lstm import cell, pooled, sequential
-from pricecast.operators.lstm.optimizers import Fit, Training, gradient_sums, loss_sums, traced
+from pricecast.operators.lstm.optimizers import (
+    Fit,
+    Training,
+    gradient_sums,
+    head_moments,
+    loss_sums,
+    traced,
+)
 from pricecast.operators.lstm.weights import (
     check_models,
     load_model,
@@ -91,6 +98,23 @@ def test_a_small_pool_is_not_spread_over_every_shuffle_partition(spark, monkeypa
         assert pools._blocks.rdd.getNumPartitions() == 8
 
 
+@pytest.mark.parametrize(("count", "passes"), [(1003, 1), (513, 2)])
+def test_a_block_passes_the_cell_at_once_with_the_sums_of_its_batches(spark, count, passes):
+    def pass_count(parameters, batches):
+        return np.array([float(sum(1 for _ in batches))])
+
+    columns = "id", "'train' as split", "array(1d, sin(id), cos(id)) as x", "id / 1e3 as y"
+    windows, model = spark.range(count).selectExpr(*columns), Fit(Training(8)).single_precision
+    summands = pass_count, head_moments, gradient_sums
+    requests = [pooled.Request("train", summand, model) for summand in summands]
+    with pooled.WindowPools(windows, "split", ["id"]) as pools:
+        counted, moments, sums = (total.tolist() for total in pools.totals(requests))
+    x, y = map(np.array, zip(*rows_of(windows.select("x", "y"))))
+    assert counted == [passes]
+    assert moments == head_moments(model, traced(model, x, y)).tolist()
+    assert sums[2:] == gradient_sums(model, traced(model, x, y))[2:].tolist()
+
+
 def test_complete_models_survive_packing(spark, odd_data, tiny_limits):
     packed = pack_models(read_table(spark, odd_data, "series_weights"), ["series_id"])
     expected = [row for key, model in OWN_MODELS.items() for row in plain.to_rows(model, key)]
