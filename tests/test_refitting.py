@@ -115,6 +115,51 @@ def test_a_block_passes_the_cell_at_once_with_the_sums_of_its_batches(spark, cou
     assert sums[2:] == gradient_sums(model, traced(model, x, y))[2:].tolist()
 
 
+@pytest.mark.parametrize("count", [1003, 1025, 1060])
+def test_a_large_model_takes_a_block_in_parts_with_the_same_sums(spark, monkeypatch, count):
+    def wide_traces(parameters, batches):
+        return np.array([float(sum(len(y) > 640 for _, _, y in batches))])
+
+    monkeypatch.setattr(pooled, "BLOCK_WINDOWS", count)
+    values = "transform(sequence(1, 10), t -> sin(id + t)) as x", "id / 1e3 as y"
+    windows = spark.range(count).selectExpr("id", "'train' as split", *values)
+    model, summands = Fit(Training()).single_precision, (wide_traces, head_moments, gradient_sums)
+    requests = [pooled.Request("train", summand, model) for summand in summands]
+    with pooled.WindowPools(windows, "split", ["id"]) as pools:
+        wide, moments, sums = (total.tolist() for total in pools.totals(requests))
+    x, y = map(np.array, zip(*rows_of(windows.select("x", "y"))))
+    assert wide == [0] and sums[0] == count
+    assert moments == head_moments(model, traced(model, x, y)).tolist()
+    assert sums[2:] == gradient_sums(model, traced(model, x, y))[2:].tolist()
+
+
+def test_the_head_needs_the_memory_of_one_step_only():
+    model, x = Fit(Training()).single_precision, np.random.default_rng(0).random((500, 10))
+    whole, last = cell.forward(model, x), cell.forward(model, x, keep_steps=False)
+    assert last.head_inputs.tolist() == whole.head_inputs.tolist()
+    assert last.gates.tolist() == whole.gates[-1:].tolist()
+
+
+def test_batches_of_about_one_size_share_their_views(monkeypatch):
+    model, x = Fit(Training()).single_precision, np.random.default_rng(0).random((512, 10))
+    expected, buffers = gradient_sums(model, traced(model, x[:500], x[:500, 0])), cell.Buffers()
+    for _ in range(2):
+        gradient_sums(model, traced(model, x * NAN, x[:, 0], buffers))
+    monkeypatch.delattr(cell, "by_gate")
+    reused = gradient_sums(model, traced(model, x[:500], x[:500, 0], buffers))
+    assert reused.tolist() == expected.tolist()
+
+
+def test_the_tasks_with_the_most_blocks_start_first(spark, monkeypatch, setting):
+    setting("spark.sql.shuffle.partitions", "8")
+    monkeypatch.setattr(pooled, "BLOCK_WINDOWS", 30)
+    windows = spark.range(3000).selectExpr("id", "id % 3 as pool", "array(1d, 2d) as x", "3d as y")
+    with pooled.WindowPools(windows, "pool", ["id"]) as pools:
+        by_task = sorted(rows_of(pools._blocks.groupBy(F.spark_partition_id()).count()))
+    sizes = [blocks for _, blocks in by_task]
+    assert sum(sizes) == 102 and sizes == sorted(sizes, reverse=True) and sizes[0] > sizes[-1]
+
+
 def test_complete_models_survive_packing(spark, odd_data, tiny_limits):
     packed = pack_models(read_table(spark, odd_data, "series_weights"), ["series_id"])
     expected = [row for key, model in OWN_MODELS.items() for row in plain.to_rows(model, key)]
